@@ -18,6 +18,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
 def fold_text_value(text: str | None) -> str | None:
@@ -29,7 +30,7 @@ def fold_text_value(text: str | None) -> str | None:
     return stripped.casefold()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _fold_series(values: pd.Series) -> pd.Series:
     return values.map(fold_text_value, na_action="ignore")
 

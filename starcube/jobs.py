@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcube.operators.cleaning import preview
-from starcube.operators.keys import insert_absent, lookup_key, new_members, require_checkpoint_dir
+from starcube.operators.keys import insert_absent, lookup_key, new_members, checkpoint_root
 from starcube.plans import reports
 from starcube.plans.cube import CUBE_COLUMNS, warehouse_cube
 from starcube.plans.dimensions import (
@@ -65,7 +65,7 @@ def table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder name under the session's checkpoint folder."""
-    root = require_checkpoint_dir(spark).rstrip("/")
+    root = checkpoint_root(spark).rstrip("/")
     return f"{root}/starcube-{name}-{uuid.uuid4().hex}"
 
 

@@ -23,14 +23,23 @@ _PART = "__part"
 _POS = "__pos"
 
 
-def require_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; fails when the session has none."""
-    path = spark.sparkContext.getCheckpointDir()
+def checkpoint_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder, set on the context if it is not yet.
+
+    Taken from the context, else from ``spark.checkpoint.dir``. A session
+    naming neither uses ``_checkpoints`` under its warehouse folder
+    (``spark.sql.warehouse.dir``, where its tables live), so that checkpoints
+    never go to a machine-local temporary folder.
+    """
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir()
+    if path:
+        return path
+    path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError(
-            "no checkpoint folder: start the session with spark.checkpoint.dir set to shared storage"
-        )
-    return path
+        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    sc.setCheckpointDir(path)
+    return sc.getCheckpointDir()
 
 
 def stable(df: DataFrame) -> DataFrame:
@@ -39,7 +48,7 @@ def stable(df: DataFrame) -> DataFrame:
     The result has fixed partitions and row order, and survives the loss of
     the executors that computed it.
     """
-    require_checkpoint_dir(df.sparkSession)
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

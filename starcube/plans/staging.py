@@ -62,18 +62,22 @@ def stage_scans(
     raw: DataFrame,
     dictionary: DataFrame | None = None,
     year: int = EXCLUDED_YEAR,
+    extend: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
     """(staged rows, type dictionary used) from typed raw rows.
 
     With ``dictionary`` the labels keep its codes (labels it lacks are added
-    after its largest code); without one it is fitted on the rows. Staged
-    columns follow ``STAGED_COLUMNS``; a column ``average_price_text`` of the
-    raw rows is carried along.
+    after its largest code unless ``extend`` is False, in which case they get
+    a null code); without one it is fitted on the rows. Only a fixed
+    dictionary (``extend=False``) works on a streaming frame, since fitting or
+    extending reads the labels of the rows. Staged columns follow
+    ``STAGED_COLUMNS``; a column ``average_price_text`` of the raw rows is
+    carried along.
     """
     complete = drop_incomplete_scans(exclude_year(raw, year))
     if dictionary is None:
         dictionary = fit_type_dictionary(complete)
-    else:
+    elif extend:
         dictionary = extend_label_dictionary(dictionary, complete, "type", "type_encoded")
     typed = truncate_volumes(parse_date(complete, "week_date", "date"))
     encoded = drop_columns(encode_labels(typed, dictionary, "type", "type_encoded"), "row_no", "type", "week_date")
