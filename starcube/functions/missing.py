@@ -35,3 +35,9 @@ def null_if_missing(col: Column | str, tokens: tuple[str, ...] = MISSING_TOKENS)
     """The text of ``col``, or null when it is null or exactly one of ``tokens``."""
     c = F.col(col) if isinstance(col, str) else col
     return F.when(c.isin(*tokens), F.lit(None).cast("string")).otherwise(c)
+
+
+def is_missing(col: Column | str, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:
+    """True when ``col`` is null or exactly one of ``tokens`` (never null itself)."""
+    c = F.col(col) if isinstance(col, str) else col
+    return c.isNull() | c.isin(*tokens)

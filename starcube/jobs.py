@@ -40,7 +40,7 @@ from starcube.plans.loading import (
 )
 from starcube.plans.staging import (
     clean_scans as clean,
-    drop_incomplete_scans,
+    complete_rows,
     exclude_year as exclude,
     fit_type_dictionary,
     stage_scans,
@@ -74,7 +74,7 @@ def raw(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def staged(spark: SparkSession, input_dir: str) -> DataFrame:
-    return clean(raw(spark, input_dir))
+    return clean(table(spark, input_dir, "weekly_scans"))
 
 
 _loads: dict[tuple[str, str], LoadResult] = {}
@@ -104,12 +104,12 @@ def read_raw(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def exclude_year(spark: SparkSession, input_dir: str) -> DataFrame:
     """Typed rows without those labelled 2015 in the year column."""
-    return exclude(raw(spark, input_dir))
+    return type_raw_scans(exclude(table(spark, input_dir, "weekly_scans")))
 
 
 def drop_incomplete(spark: SparkSession, input_dir: str) -> DataFrame:
     """Non-excluded typed rows with no missing cell."""
-    return drop_incomplete_scans(exclude(raw(spark, input_dir)))
+    return complete_rows(table(spark, input_dir, "weekly_scans"))
 
 
 def parse_week_date(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -126,7 +126,7 @@ def truncate_volumes(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def label_encode_type(spark: SparkSession, input_dir: str) -> DataFrame:
     """The fitted type dictionary (type, type_encoded)."""
-    return fit_type_dictionary(drop_incomplete_scans(exclude(raw(spark, input_dir))))
+    return fit_type_dictionary(complete_rows(table(spark, input_dir, "weekly_scans")))
 
 
 def clean_scans(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -155,8 +155,7 @@ def export_staged_csv(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def coerce_measures(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each staged row's price and volume as decimal(10,2)."""
-    typed = type_raw_scans(table(spark, input_dir, "weekly_scans"), keep_price_text=True)
-    rows, _ = stage_scans(typed)
+    rows, _ = stage_scans(table(spark, input_dir, "weekly_scans"), keep_price_text=True)
     return coerce(rows).select("date", "region", "average_price", "total_volume")
 
 

@@ -29,8 +29,8 @@ from starcube.operators.keys import index_rows, next_id, stable
 from starcube.operators.quality import TableRules, check_constraints
 from starcube.plans.dimensions import DIMENSIONS, load_dimensions, read_dimensions
 from starcube.plans.fact import ID_COLUMNS, fact_columns, resolve_ids, split_facts
-from starcube.plans.staging import EXCLUDED_YEAR, stage_scans
-from starcube.sources.scans import type_raw_scans
+from starcube.operators.cleaning import extend_label_dictionary
+from starcube.plans.staging import EXCLUDED_YEAR, clean_labelled, encode_type, fit_type_dictionary
 from starcube.sources.staged_csv import STAGED_COLUMNS
 from starcube.sources.warehouse import Warehouse, create_warehouse, new_run_id
 
@@ -127,14 +127,22 @@ def load_staged(
 
 
 def stage_into(wh: Warehouse, raw_text: DataFrame, run_id: str, year: int = EXCLUDED_YEAR) -> DataFrame:
-    """Clean the raw export with the saved dictionary and write the staged rows once for this run."""
-    previous = saved_dictionary(wh)
-    typed = type_raw_scans(raw_text, keep_price_text=True)
-    staged, dictionary = stage_scans(typed, previous, year)
-    save_dictionary(wh, dictionary, previous)
+    """Clean the raw export and write the rows once for this run; returns them encoded with the saved dictionary.
+
+    The export is read in a single pass: rows are written with their type
+    label, and the dictionary is fitted (or extended) from the written
+    copy's label column alone, then applied on read as a literal lookup.
+    """
     path = wh.run_path(run_id, "staged")
-    staged.write.parquet(path)
-    return wh.spark.read.parquet(path)
+    clean_labelled(raw_text, year, keep_price_text=True).write.parquet(path)
+    written = wh.spark.read.parquet(path)
+    previous = saved_dictionary(wh)
+    if previous is None:
+        dictionary = fit_type_dictionary(written)
+    else:
+        dictionary = extend_label_dictionary(previous, written, "type", "type_encoded")
+    dictionary = save_dictionary(wh, dictionary, previous)
+    return encode_type(written, dictionary, keep_price_text=True)
 
 
 def load_warehouse(
@@ -174,17 +182,18 @@ def facts_with_members(wh: Warehouse) -> DataFrame:
 def load_reconciliation(raw_text: DataFrame, result: LoadResult, year: int = EXCLUDED_YEAR) -> DataFrame:
     """One row balancing the load: raw = excluded + incomplete + staged, staged = facts + rejected.
 
-    The raw counts come from one aggregate over the typed export; the staged
-    and fact figures from the rows this load wrote.
+    The raw counts come from one aggregate over the export's text, with the
+    same exclusion and completeness tests staging applies; the staged and
+    fact figures from the rows this load wrote.
     """
+    from starcube.functions import is_missing, null_if_missing
     from starcube.sources.scans import RAW_COLUMNS
 
-    typed = type_raw_scans(raw_text)
-    excluded = F.col("year").eqNullSafe(F.lit(year))
+    excluded = null_if_missing("year").try_cast("int").eqNullSafe(F.lit(year))
     any_missing = F.lit(False)
     for c in RAW_COLUMNS:
-        any_missing = any_missing | F.col(c).isNull()
-    raw_counts = typed.agg(
+        any_missing = any_missing | (is_missing(c) if c != "delivered_at" else F.col(c).isNull())
+    raw_counts = raw_text.agg(
         F.count(F.lit(1)).alias("raw_rows"),
         F.count_if(excluded).alias("excluded_rows"),
         F.count_if(~excluded & any_missing).alias("incomplete_rows"),

@@ -2,19 +2,23 @@
 
 Staged rows are the cleaned, typed form every later job reads:
 
-1. read the export as text with an explicit schema, null the missing tokens
-   and type the numbers (``type_raw_scans``);
-2. drop rows labelled with the excluded year (the ``year`` column, not the date;
-   a missing year stays);
-3. drop rows with a missing value in any of the 17 export columns;
+1. drop rows labelled with the excluded year (the ``year`` column, not the
+   date; a missing year stays);
+2. drop rows with a missing cell (null or a missing-value token) in any of the
+   17 export columns;
+3. type the fields of the remaining rows (``type_raw_scans``): a present
+   number that does not parse fails the job;
 4. parse the week date (a bad date fails the job), truncate the eight volumes
    toward zero;
 5. encode the type label with the type dictionary (fitted on these rows when
    none is given: 0-based codes in ascending label order) and drop the label
    and the index column.
 
-Repeated rows stay. The whole plan is narrow except the dictionary fit, which
-aggregates the distinct labels.
+Steps 1 and 2 test the export's text, so each cell is typed once, after the
+filters: Catalyst inlines a projection into a filter above it, and filtering
+typed columns would evaluate every strict cast twice. Repeated rows stay. The
+whole plan is narrow except the dictionary fit, which aggregates the distinct
+labels.
 """
 
 from __future__ import annotations
@@ -22,35 +26,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcube.functions import is_missing, null_if_missing
 from starcube.operators.cleaning import (
-    drop_columns,
-    drop_incomplete,
     encode_labels,
-    exclude_value,
     extend_label_dictionary,
     fit_label_dictionary,
     parse_date,
     truncate_columns,
 )
-from starcube.sources.scans import RAW_COLUMNS, VOLUME_COLUMNS
+from starcube.sources.scans import RAW_COLUMNS, VOLUME_COLUMNS, type_raw_scans
 from starcube.sources.staged_csv import STAGED_COLUMNS
 
 EXCLUDED_YEAR = 2015
 
 
-def exclude_year(raw: DataFrame, year: int = EXCLUDED_YEAR) -> DataFrame:
-    """Typed raw rows without those labelled ``year`` in the year column."""
-    return exclude_value(raw, "year", year)
+def exclude_year(text: DataFrame, year: int = EXCLUDED_YEAR) -> DataFrame:
+    """Raw text rows without those whose year label is ``year``; a missing year stays."""
+    label = null_if_missing("year").try_cast("int")
+    return text.where(~label.eqNullSafe(F.lit(year)))
 
 
-def drop_incomplete_scans(raw: DataFrame) -> DataFrame:
-    """Typed raw rows with no missing value in any of the 17 export columns."""
-    return drop_incomplete(raw, RAW_COLUMNS)
+def drop_incomplete_scans(text: DataFrame) -> DataFrame:
+    """Raw text rows with no missing cell in any of the 17 export columns."""
+    complete = F.lit(True)
+    for c in RAW_COLUMNS:
+        complete = complete & ~is_missing(c) if c != "delivered_at" else complete & F.col(c).isNotNull()
+    return text.where(complete)
 
 
-def truncate_volumes(raw: DataFrame) -> DataFrame:
-    """The eight volume columns truncated toward zero to bigint, row by row."""
-    return truncate_columns(raw, VOLUME_COLUMNS)
+def truncate_volumes(typed: DataFrame) -> DataFrame:
+    """The eight volume columns of typed rows truncated toward zero to bigint, row by row."""
+    return truncate_columns(typed, VOLUME_COLUMNS)
+
+
+def complete_rows(text: DataFrame, year: int = EXCLUDED_YEAR, keep_price_text: bool = False) -> DataFrame:
+    """Typed rows left after the year exclusion and the incomplete-row drop."""
+    return type_raw_scans(drop_incomplete_scans(exclude_year(text, year)), keep_price_text)
 
 
 def fit_type_dictionary(complete: DataFrame) -> DataFrame:
@@ -58,40 +69,53 @@ def fit_type_dictionary(complete: DataFrame) -> DataFrame:
     return fit_label_dictionary(complete, "type", "type_encoded")
 
 
+def clean_labelled(text: DataFrame, year: int = EXCLUDED_YEAR, keep_price_text: bool = False) -> DataFrame:
+    """Complete rows typed, dated and truncated, still carrying the ``type`` label (no index column).
+
+    Everything of staging except the label encoding; narrow, one pass.
+    """
+    complete = complete_rows(text, year, keep_price_text)
+    return truncate_volumes(parse_date(complete, "week_date", "date")).drop("row_no", "week_date")
+
+
+def encode_type(labelled: DataFrame, dictionary: DataFrame, keep_price_text: bool = False) -> DataFrame:
+    """Staged rows from ``clean_labelled`` rows: the label replaced by its code in ``dictionary``."""
+    encoded = encode_labels(labelled, dictionary, "type", "type_encoded")
+    extra = ["average_price_text"] if keep_price_text else []
+    return encoded.select(*STAGED_COLUMNS, *extra)
+
+
 def stage_scans(
-    raw: DataFrame,
+    text: DataFrame,
     dictionary: DataFrame | None = None,
     year: int = EXCLUDED_YEAR,
     extend: bool = True,
+    keep_price_text: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
-    """(staged rows, type dictionary used) from typed raw rows.
+    """(staged rows, type dictionary used) from raw text rows.
 
     With ``dictionary`` the labels keep its codes (labels it lacks are added
     after its largest code unless ``extend`` is False, in which case they get
     a null code); without one it is fitted on the rows. Only a fixed
     dictionary (``extend=False``) works on a streaming frame, since fitting or
     extending reads the labels of the rows. Staged columns follow
-    ``STAGED_COLUMNS``; a column ``average_price_text`` of the raw rows is
-    carried along.
+    ``STAGED_COLUMNS``; with ``keep_price_text`` the price's text is carried
+    along as ``average_price_text``.
     """
-    complete = drop_incomplete_scans(exclude_year(raw, year))
+    labelled = clean_labelled(text, year, keep_price_text)
     if dictionary is None:
-        dictionary = fit_type_dictionary(complete)
+        dictionary = fit_type_dictionary(labelled)
     elif extend:
-        dictionary = extend_label_dictionary(dictionary, complete, "type", "type_encoded")
-    typed = truncate_volumes(parse_date(complete, "week_date", "date"))
-    encoded = drop_columns(encode_labels(typed, dictionary, "type", "type_encoded"), "row_no", "type", "week_date")
-    extra = [c for c in ("average_price_text",) if c in raw.columns]
-    staged = encoded.select(*STAGED_COLUMNS, *extra)
-    return staged, dictionary
+        dictionary = extend_label_dictionary(dictionary, labelled, "type", "type_encoded")
+    return encode_type(labelled, dictionary, keep_price_text), dictionary
 
 
-def clean_scans(raw: DataFrame, dictionary: DataFrame | None = None, year: int = EXCLUDED_YEAR) -> DataFrame:
-    """Staged rows (``STAGED_COLUMNS``) from typed raw rows."""
-    staged, _ = stage_scans(raw, dictionary, year)
-    return staged.select(*STAGED_COLUMNS)
+def clean_scans(text: DataFrame, dictionary: DataFrame | None = None, year: int = EXCLUDED_YEAR) -> DataFrame:
+    """Staged rows (``STAGED_COLUMNS``) from raw text rows."""
+    staged, _ = stage_scans(text, dictionary, year)
+    return staged
 
 
-def week_dates(raw: DataFrame) -> DataFrame:
+def week_dates(typed: DataFrame) -> DataFrame:
     """(week_date, date) for every distinct present week-date text; a bad date fails the job."""
-    return parse_date(raw.select("week_date").where(F.col("week_date").isNotNull()).distinct(), "week_date", "date")
+    return parse_date(typed.select("week_date").where(F.col("week_date").isNotNull()).distinct(), "week_date", "date")

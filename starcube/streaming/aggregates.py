@@ -22,14 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starcube.plans.staging import stage_scans
-from starcube.sources.scans import type_raw_scans
 
 BATCH = "batch_id"
 
 
 def stage_stream(deliveries: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Staged rows of a streaming frame of raw text rows, encoded with a fixed ``dictionary``."""
-    staged, _ = stage_scans(type_raw_scans(deliveries), dictionary, extend=False)
+    staged, _ = stage_scans(deliveries, dictionary, extend=False)
     return staged
 
 
