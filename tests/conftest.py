@@ -69,8 +69,12 @@ def _norm(v):
     return v
 
 
+def normalised(row) -> tuple:
+    return tuple(_norm(v) for v in row)
+
+
 def multiset(rows) -> Counter:
-    return Counter(tuple(_norm(v) for v in r) for r in rows)
+    return Counter(normalised(r) for r in rows)
 
 
 def sql_rows(input_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
