@@ -100,3 +100,16 @@ def test_report_lists_sections_in_order(spark, small_dir):
     top = [r["line"] for r in lines if r["section_no"] == 10 and not r["line"].startswith(" ==== ")]
     ranked = jobs.top_regions(spark, small_dir).collect()
     assert [line.split(",")[0].lstrip("(") for line in top] == [r["region"] for r in ranked]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_approx_sizes_within_five_percent(spark, data_root, folder):
+    input_dir = f"{data_root}/{folder}"
+    approx = {r["dimension"]: r["members"] for r in jobs.approx_dimension_sizes(spark, input_dir).collect()}
+    exact = {r["dimension"]: r["members"] for r in jobs.dimension_member_counts(spark, input_dir).collect()}
+    assert approx.keys() == exact.keys() == {"date", "product", "type", "region", "bags", "city"}
+    for name, n in exact.items():
+        if n < 20:
+            assert approx[name] == n
+        else:
+            assert abs(approx[name] - n) <= 0.05 * n
