@@ -5,9 +5,10 @@ section becomes a title line `` ==== <title> ==== `` followed by one line per
 result row, the row's values in column order rendered as ``(v1, v2, ...)`` with
 nulls shown as ``NULL``. An empty result keeps its title.
 
-The report is never collected: sections are unioned into one DataFrame with a
-sort key, globally sorted (a range-partitioned sort) and written as a text
-folder whose part files, read in name order, give the lines in report order.
+The report is never collected: sections are unioned into one DataFrame with
+sort keys and written once as parquet; that copy is globally sorted (a
+range-partitioned sort) and written as a text folder whose part files, read in
+name order, give the lines in report order.
 """
 
 from __future__ import annotations
@@ -88,12 +89,22 @@ def report_frame(sections: list[Section]) -> DataFrame:
     return out
 
 
-def write_report(sections: list[Section], path: str) -> DataFrame:
+REPORT_ORDER: tuple[str, ...] = ("section_no", "_kind", "_k_num", "_k_text", "_k_date", "line")
+
+
+def write_report(sections: list[Section], path: str, rows_path: str | None = None) -> DataFrame:
     """Write the report as a text folder in report order; return (section_no, title, line).
 
-    The folder is overwritten. The returned DataFrame is the written report
-    read back with its section numbers, in report order.
+    The sections are computed once: their rows (with sort keys) are written as
+    parquet to ``rows_path`` (default: ``path`` + ``_rows``), and the sorted
+    text is written from that copy, so the range sort's sampling pass and the
+    returned frame read the parquet copy instead of recomputing the reports.
+    The text folder is overwritten. The returned DataFrame is the report in
+    report order, read from the parquet copy.
     """
-    frame = report_frame(sections).orderBy("section_no", "_kind", "_k_num", "_k_text", "_k_date", "line")
-    frame.select("line").write.mode("overwrite").text(path)
-    return frame.select("section_no", "title", "line")
+    rows_path = rows_path or f"{path.rstrip('/')}_rows"
+    report_frame(sections).write.mode("overwrite").parquet(rows_path)
+    rows = sections[0].result.sparkSession.read.parquet(rows_path)
+    ordered = rows.orderBy(*REPORT_ORDER)
+    ordered.select("line").write.mode("overwrite").text(path)
+    return ordered.select("section_no", "title", "line")
