@@ -83,7 +83,8 @@ _loads_lock = threading.Lock()
 
 def loaded(spark: SparkSession, input_dir: str) -> LoadResult:
     """The warehouse loaded from ``input_dir`` in this session (loaded on first use)."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(input_dir))
+    folder = input_dir.rstrip("/")
+    key = (spark.sparkContext.applicationId, folder if "://" in folder else os.path.abspath(folder))
     with _loads_lock:
         if key not in _loads:
             _loads[key] = load(spark, table(spark, input_dir, "weekly_scans"), scratch_path(spark, "warehouse"))

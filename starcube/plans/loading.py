@@ -32,7 +32,7 @@ from starcube.plans.fact import ID_COLUMNS, fact_columns, resolve_ids, split_fac
 from starcube.operators.cleaning import extend_label_dictionary
 from starcube.plans.staging import EXCLUDED_YEAR, clean_labelled, encode_type, fit_type_dictionary
 from starcube.sources.staged_csv import STAGED_COLUMNS
-from starcube.sources.warehouse import Warehouse, create_warehouse, new_run_id
+from starcube.sources.warehouse import TABLE_SCHEMAS, Warehouse, create_warehouse, new_run_id
 
 
 @dataclass
@@ -80,6 +80,39 @@ def warehouse_rules(wh: Warehouse, fact: DataFrame) -> list[TableRules]:
     return rules
 
 
+def next_load_id(wh: Warehouse) -> int:
+    """The id for a new appended load: one more than the largest logged (or written) load id."""
+    if wh.exists("load_log"):
+        return next_id(wh.read("load_log"), "load_id")
+    return next_id(wh.read("fact_sales"), "load_id")
+
+
+def next_sale_id(wh: Warehouse, load_id: int) -> int:
+    """The first sale id for load ``load_id``: above every sale id of the other loads.
+
+    Read from the load log (one row per load); only a warehouse written
+    without a log falls back to scanning the fact's sale ids.
+    """
+    if wh.exists("load_log"):
+        others = wh.read("load_log").where(F.col("load_id") != load_id)
+        top = others.agg(F.max("last_sale")).first()[0]
+        return 1 if top is None else int(top) + 1
+    return next_id(wh.read("fact_sales").where(F.col("load_id") != load_id), "sale_id")
+
+
+def log_load(
+    wh: Warehouse, replace: bool, load_id: int, run_id: str, first_sale: int, fact_rows: int, rejected_rows: int
+) -> None:
+    """Record a written load: replacing the log with it, or adding it (a re-run load keeps its latest entry)."""
+    entry = [(load_id, run_id, first_sale, first_sale + fact_rows - 1, fact_rows, rejected_rows)]
+    row = wh.spark.createDataFrame(entry, TABLE_SCHEMAS["load_log"])
+    if replace or not wh.exists("load_log"):
+        wh.write_table("load_log", row)
+        return
+    kept = stable(wh.read("load_log").where(F.col("load_id") != load_id))
+    wh.write_table("load_log", kept.unionByName(row))
+
+
 def load_staged(
     wh: Warehouse,
     staged: DataFrame,
@@ -92,7 +125,7 @@ def load_staged(
     spark = wh.spark
     run_id = run_id or new_run_id()
     if load_id is None:
-        load_id = 1 if replace else next_id(wh.read("fact_sales"), "load_id")
+        load_id = 1 if replace else next_load_id(wh)
     added = load_dimensions(wh, staged, parallel=parallel)
 
     resolved = stable(resolve_ids(staged, read_dimensions(wh)))
@@ -100,7 +133,7 @@ def load_staged(
     if replace:
         first_sale = 1
     else:
-        first_sale = next_id(wh.read("fact_sales").where(F.col("load_id") != load_id), "sale_id")
+        first_sale = next_sale_id(wh, load_id)
     # kept is a filter of a checkpoint: its partitions are fixed, so no second checkpoint.
     fact = index_rows(fact_columns(kept, load_id), "sale_id", first_sale, is_stable=True)
 
@@ -113,6 +146,8 @@ def load_staged(
                    & F.col("region_id").isNotNull() & F.col("bags_id").isNotNull() & F.col("city_id").isNotNull()).alias("kept"),
         F.count(F.lit(1)).alias("all"),
     ).first()
+    fact_rows, rejected_rows = int(counts["kept"]), int(counts["all"] - counts["kept"])
+    log_load(wh, replace, load_id, run_id, first_sale, fact_rows, rejected_rows)
     return LoadResult(
         warehouse=wh,
         run_id=run_id,
@@ -121,8 +156,8 @@ def load_staged(
         rejected=rejected_out,
         checks=checks,
         members_added=added,
-        fact_rows=int(counts["kept"]),
-        rejected_rows=int(counts["all"] - counts["kept"]),
+        fact_rows=fact_rows,
+        rejected_rows=rejected_rows,
     )
 
 

@@ -17,6 +17,9 @@ Table names and schemas:
   city_id, average_price decimal(10,2), total_volume decimal(10,2); partitions
   year, load_id)
 - ``type_dictionary`` (type, type_encoded): the saved label codes.
+- ``load_log`` (load_id, run_id, first_sale, last_sale, fact_rows,
+  rejected_rows): one row per completed load, so that the next load's ids
+  come from this small table instead of a scan of the fact table.
 """
 
 from __future__ import annotations
@@ -68,6 +71,16 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "type_dictionary": StructType(
         [StructField("type", StringType(), True), StructField("type_encoded", IntegerType(), True)]
     ),
+    "load_log": StructType(
+        [
+            StructField("load_id", IntegerType(), True),
+            StructField("run_id", StringType(), True),
+            _long("first_sale"),
+            _long("last_sale"),
+            _long("fact_rows"),
+            _long("rejected_rows"),
+        ]
+    ),
 }
 
 FACT_PARTITIONS: tuple[str, ...] = ("year", "load_id")
@@ -120,7 +133,7 @@ class Warehouse:
         writer.parquet(self.path("fact_sales"))
 
     def write_table(self, table: str, df: DataFrame) -> None:
-        """Replace a small bookkeeping table (the type dictionary)."""
+        """Replace a small bookkeeping table (the type dictionary, the load log)."""
         df.select(*TABLE_SCHEMAS[table].fieldNames()).coalesce(1).write.mode("overwrite").parquet(self.path(table))
 
     def run_path(self, run_id: str, name: str) -> str:

@@ -130,3 +130,19 @@ def test_report_keeps_section_and_row_order(spark, scratch):
     assert text[1:4] == ["(1, a)", "(2, b)", "(3, NULL)"]
     assert text[4] == " ==== Empty ==== "
     assert text[5:] == [" ==== Ranked ==== ", "(z)", "(a)", "(m)"]
+
+
+def test_load_log_gives_ids_without_scanning_facts(spark, scratch):
+    root = f"{scratch}/wh-log"
+    raw = export(spark)
+    split = F.lit("2018-01-01").cast("timestamp")
+    load_warehouse(spark, raw.where(F.col("delivered_at") < split), root)
+    second = load_warehouse(spark, raw.where(F.col("delivered_at") >= split), root, replace=False)
+    log = sorted(tuple(r)[:1] + tuple(r)[2:] for r in second.warehouse.read("load_log").collect())
+    assert log == [(1, 1, 3, 3, 0), (2, 4, 5, 2, 0)]
+    sale_ids = sorted(r["sale_id"] for r in second.warehouse.read("fact_sales").collect())
+    assert sale_ids == [1, 2, 3, 4, 5]
+    # A re-run of load 2 keeps its ids and a single log entry.
+    load_warehouse(spark, raw.where(F.col("delivered_at") >= split), root, replace=False, load_id=2)
+    assert sorted(r["sale_id"] for r in second.warehouse.read("fact_sales").collect()) == [1, 2, 3, 4, 5]
+    assert second.warehouse.read("load_log").count() == 2
