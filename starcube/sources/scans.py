@@ -78,7 +78,9 @@ def read_scan_csv(spark: SparkSession, path: str) -> DataFrame:
     Headers are mapped to our column names by ``EXPORT_HEADERS``; the index
     column is accepted under any of its names. When the file carries no landing
     path or delivery time, they come from the file's own metadata (path and
-    modification time). No whitespace is trimmed.
+    modification time). An export without a city column (the original
+    layout) names each row's city by its region text, so its rows stay
+    complete and city reports fall back to regions. No whitespace is trimmed.
     """
     df = (
         spark.read.option("header", True)
@@ -94,6 +96,8 @@ def read_scan_csv(spark: SparkSession, path: str) -> DataFrame:
         renamed = renamed.withColumn("source_file", F.col("_metadata.file_path"))
     if "delivered_at" not in cols:
         renamed = renamed.withColumn("delivered_at", F.col("_metadata.file_modification_time"))
+    if "city" not in cols and "region" in cols:
+        renamed = renamed.withColumn("city", F.col("region"))
     missing = [c for c in RAW_COLUMNS if c not in renamed.columns]
     for c in missing:
         renamed = renamed.withColumn(c, F.lit(None).cast("string"))
