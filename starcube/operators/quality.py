@@ -83,12 +83,22 @@ def table_checks(rules: TableRules) -> list[DataFrame]:
     return out
 
 
+def union_all(frames: Sequence[DataFrame]) -> DataFrame:
+    """Union frames of one schema, pairing them as a balanced tree.
+
+    Each union call analyses the plan it builds, so chaining n frames one by
+    one costs O(n^2) analysis; pairing them costs O(n log n). Row order
+    follows ``frames``.
+    """
+    level = list(frames)
+    while len(level) > 1:
+        level = [level[i].unionByName(level[i + 1]) if i + 1 < len(level) else level[i] for i in range(0, len(level), 2)]
+    return level[0]
+
+
 def check_constraints(tables: Sequence[TableRules]) -> DataFrame:
     """(table_name, rule, violations) for every rule of every table, in rule order."""
     frames = []
     for t in tables:
         frames.extend(table_checks(t))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return union_all(frames)

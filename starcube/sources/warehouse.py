@@ -25,6 +25,7 @@ Table names and schemas:
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -148,16 +149,23 @@ def new_run_id() -> str:
 def create_warehouse(spark: SparkSession, root: str) -> Warehouse:
     """Create the warehouse folder and every table that is absent, empty with its schema.
 
-    Existing tables are left untouched, so this is safe to call before every load.
+    Existing tables are left untouched, so this is safe to call before every
+    load. The absent tables are created concurrently.
     """
     wh = Warehouse(spark, root)
-    for table in (*DIMENSION_TABLES, "fact_sales"):
-        if not wh.exists(table):
-            empty = spark.createDataFrame([], TABLE_SCHEMAS[table])
-            if table == "fact_sales":
-                empty.write.mode("append").partitionBy(*FACT_PARTITIONS).parquet(wh.path(table))
-            else:
-                empty.write.mode("append").parquet(wh.path(table))
+
+    def create(table: str) -> None:
+        if wh.exists(table):
+            return
+        empty = spark.createDataFrame([], TABLE_SCHEMAS[table])
+        if table == "fact_sales":
+            empty.write.mode("append").partitionBy(*FACT_PARTITIONS).parquet(wh.path(table))
+        else:
+            empty.write.mode("append").parquet(wh.path(table))
+
+    tables = (*DIMENSION_TABLES, "fact_sales")
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        list(pool.map(create, tables))
     return wh
 
 
