@@ -261,7 +261,7 @@ def incremental_date_load(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def load_fact(spark: SparkSession, input_dir: str) -> DataFrame:
     """The fact table of the load."""
-    return loaded(spark, input_dir).warehouse.read("fact_sales").drop("load_id")
+    return loaded(spark, input_dir).warehouse.read_fact().drop("load_id")
 
 
 def load_warehouse(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -289,7 +289,7 @@ def incremental_load(spark: SparkSession, input_dir: str) -> DataFrame:
         dim = BY_NAME[name]
         seed_dimension(wh, dim.table, table(spark, input_dir, known), list(dim.members))
     load(spark, table(spark, input_dir, "weekly_scans"), wh.root)
-    fact = wh.read("fact_sales")
+    fact = wh.read_fact()
     return (
         fact.join(wh.read("dim_region"), "region_id")
         .join(wh.read("dim_date"), "date_id")

@@ -40,7 +40,7 @@ _DATE_LEVELS = {"date", "quarter", "month"}
 def warehouse_cube(wh: Warehouse, columns: Sequence[str] = CUBE_COLUMNS) -> DataFrame:
     """Fact rows with ``columns`` (from ``CUBE_COLUMNS`` plus ``load_id``), one row per fact."""
     wanted = set(columns)
-    cube = wh.read("fact_sales")
+    cube = wh.read_fact()
     if wanted & _DATE_LEVELS:
         cube = cube.join(wh.read(DATE.table), DATE.id_col)
     if "region" in wanted:

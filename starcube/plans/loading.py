@@ -10,12 +10,15 @@
 4. resolve each staged row's six ids, checkpoint the result, split kept and
    rejected rows, number the facts;
 5. run the data-quality rules over the dimensions and the new facts;
-6. write the facts partitioned by year and load id: replacing the table by
-   default, or adding one load's partitions on request.
+6. write the facts under this run's own partition folders, then commit the
+   run in the load log: by default the committed load supersedes all earlier
+   ones (the fact is replaced); on request it is added beside them.
 
 Re-running, or restarting after a stop at any point, is safe: dimensions only
 gain absent members (so ids never change), the dictionary only gains unseen
-labels, and the facts of a load are replaced, never appended twice.
+labels, and the facts of a load become visible only when its run commits, a
+re-run superseding the earlier attempt, so no fact is ever counted twice.
+Nothing is deleted: superseded runs stay on disk, unread.
 """
 
 from __future__ import annotations
@@ -32,7 +35,7 @@ from starcube.plans.fact import ID_COLUMNS, fact_columns, resolve_ids, split_fac
 from starcube.operators.cleaning import extend_label_dictionary
 from starcube.plans.staging import EXCLUDED_YEAR, clean_labelled, encode_type, fit_type_dictionary
 from starcube.sources.staged_csv import STAGED_COLUMNS
-from starcube.sources.warehouse import TABLE_SCHEMAS, Warehouse, create_warehouse, new_run_id
+from starcube.sources.warehouse import Warehouse, create_warehouse, new_run_id
 
 
 @dataclass
@@ -81,36 +84,18 @@ def warehouse_rules(wh: Warehouse, fact: DataFrame) -> list[TableRules]:
 
 
 def next_load_id(wh: Warehouse) -> int:
-    """The id for a new appended load: one more than the largest logged (or written) load id."""
-    if wh.exists("load_log"):
-        return next_id(wh.read("load_log"), "load_id")
-    return next_id(wh.read("fact_sales"), "load_id")
+    """The id for a new appended load: one more than the largest current load id."""
+    return next_id(wh.current_loads(), "load_id")
 
 
 def next_sale_id(wh: Warehouse, load_id: int) -> int:
-    """The first sale id for load ``load_id``: above every sale id of the other loads.
+    """The first sale id for load ``load_id``: above every sale id of the other current loads.
 
-    Read from the load log (one row per load); only a warehouse written
-    without a log falls back to scanning the fact's sale ids.
+    Read from the load log (one row per committed load), not from the facts.
     """
-    if wh.exists("load_log"):
-        others = wh.read("load_log").where(F.col("load_id") != load_id)
-        top = others.agg(F.max("last_sale")).first()[0]
-        return 1 if top is None else int(top) + 1
-    return next_id(wh.read("fact_sales").where(F.col("load_id") != load_id), "sale_id")
-
-
-def log_load(
-    wh: Warehouse, replace: bool, load_id: int, run_id: str, first_sale: int, fact_rows: int, rejected_rows: int
-) -> None:
-    """Record a written load: replacing the log with it, or adding it (a re-run load keeps its latest entry)."""
-    entry = [(load_id, run_id, first_sale, first_sale + fact_rows - 1, fact_rows, rejected_rows)]
-    row = wh.spark.createDataFrame(entry, TABLE_SCHEMAS["load_log"])
-    if replace or not wh.exists("load_log"):
-        wh.write_table("load_log", row)
-        return
-    kept = stable(wh.read("load_log").where(F.col("load_id") != load_id))
-    wh.write_table("load_log", kept.unionByName(row))
+    others = wh.current_loads().where(F.col("load_id") != load_id)
+    top = others.agg(F.max("last_sale")).first()[0]
+    return 1 if top is None else int(top) + 1
 
 
 def load_staged(
@@ -138,7 +123,7 @@ def load_staged(
     fact = index_rows(fact_columns(kept, load_id), "sale_id", first_sale, is_stable=True)
 
     checks = spark.createDataFrame(check_constraints(warehouse_rules(wh, fact)).collect(), "table_name string, rule string, violations bigint")
-    wh.write_fact(fact, replace=replace)
+    wh.write_fact(fact, run_id)
 
     rejected_out = rejected.select(*STAGED_COLUMNS, *ID_COLUMNS)
     counts = resolved.agg(
@@ -147,7 +132,7 @@ def load_staged(
         F.count(F.lit(1)).alias("all"),
     ).first()
     fact_rows, rejected_rows = int(counts["kept"]), int(counts["all"] - counts["kept"])
-    log_load(wh, replace, load_id, run_id, first_sale, fact_rows, rejected_rows)
+    wh.commit_load(load_id, run_id, first_sale, fact_rows, rejected_rows, replaces_all=replace)
     return LoadResult(
         warehouse=wh,
         run_id=run_id,
@@ -237,7 +222,7 @@ def load_reconciliation(raw_text: DataFrame, result: LoadResult, year: int = EXC
         F.count(F.lit(1)).alias("staged_rows"),
         F.coalesce(F.sum("total_volume"), F.lit(0)).cast("bigint").alias("staged_volume"),
     )
-    fact = result.warehouse.read("fact_sales").where(F.col("load_id") == result.load_id)
+    fact = result.warehouse.read("fact_sales").where(F.col("run_id") == result.run_id)
     fact_counts = fact.agg(
         F.count(F.lit(1)).alias("fact_rows"),
         F.coalesce(F.sum("total_volume"), F.lit(0)).cast("decimal(20,2)").alias("fact_volume"),

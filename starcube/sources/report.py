@@ -99,12 +99,12 @@ def write_report(sections: list[Section], path: str, rows_path: str | None = Non
     parquet to ``rows_path`` (default: ``path`` + ``_rows``), and the sorted
     text is written from that copy, so the range sort's sampling pass and the
     returned frame read the parquet copy instead of recomputing the reports.
-    The text folder is overwritten. The returned DataFrame is the report in
-    report order, read from the parquet copy.
+    Both folders must not exist yet (nothing is overwritten). The returned
+    DataFrame is the report in report order, read from the parquet copy.
     """
     rows_path = rows_path or f"{path.rstrip('/')}_rows"
-    report_frame(sections).write.mode("overwrite").parquet(rows_path)
+    report_frame(sections).write.parquet(rows_path)
     rows = sections[0].result.sparkSession.read.parquet(rows_path)
     ordered = rows.orderBy(*REPORT_ORDER)
-    ordered.select("line").write.mode("overwrite").text(path)
+    ordered.select("line").write.text(path)
     return ordered.select("section_no", "title", "line")

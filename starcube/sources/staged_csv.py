@@ -50,8 +50,8 @@ _CSV_OPTIONS = {
 
 
 def write_staged_csv(staged: DataFrame, path: str) -> None:
-    """Write staged rows as a headed CSV folder, overwriting it; no index column."""
-    staged.select(*STAGED_COLUMNS).write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    """Write staged rows as a new headed CSV folder (it must not exist yet); no index column."""
+    staged.select(*STAGED_COLUMNS).write.options(**_CSV_OPTIONS).csv(path)
 
 
 def read_staged_csv(spark: SparkSession, path: str) -> DataFrame:

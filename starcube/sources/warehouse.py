@@ -1,9 +1,15 @@
 """The warehouse: a folder of parquet tables forming the star schema.
 
-Each table is a parquet folder under the warehouse root. Dimensions are
-appended to (new members only); the fact table is partitioned by ``year`` (so
-year slices prune whole folders) and by ``load_id`` (the load that wrote the
-rows, so that re-running one load replaces exactly its own rows).
+Each table is a parquet folder under the warehouse root, and nothing in it is
+ever deleted or overwritten: every write appends. Dimensions gain new members
+only. The fact table is partitioned by ``year`` (so year slices prune whole
+folders), ``load_id`` and ``run_id`` (the attempt that wrote the rows). A load
+first writes its facts under its own new run folders, then commits by
+appending one row to ``load_log``; readers see only the facts of current,
+committed loads (``read_fact``). Replacing the facts commits a load that
+supersedes all earlier ones; re-running a load commits a newer attempt of the
+same load id. Either way the superseded rows stay on disk, unread, and a
+stop before the commit leaves the warehouse as it was.
 
 Table names and schemas:
 
@@ -15,11 +21,11 @@ Table names and schemas:
 - ``dim_city``     (city_id, city_name)
 - ``fact_sales``   (sale_id, date_id, product_id, type_id, region_id, bags_id,
   city_id, average_price decimal(10,2), total_volume decimal(10,2); partitions
-  year, load_id)
+  year, load_id, run_id)
 - ``type_dictionary`` (type, type_encoded): the saved label codes.
-- ``load_log`` (load_id, run_id, first_sale, last_sale, fact_rows,
-  rejected_rows): one row per completed load, so that the next load's ids
-  come from this small table instead of a scan of the fact table.
+- ``load_log`` (seq, load_id, run_id, first_sale, last_sale, fact_rows,
+  rejected_rows, replaces_all): one row per committed load attempt; it also
+  gives the next load's ids without a scan of the fact table.
 """
 
 from __future__ import annotations
@@ -30,7 +36,9 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    BooleanType,
     DateType,
     DecimalType,
     IntegerType,
@@ -67,6 +75,7 @@ TABLE_SCHEMAS: dict[str, StructType] = {
             StructField("total_volume", DecimalType(10, 2), True),
             StructField("year", IntegerType(), True),
             StructField("load_id", IntegerType(), True),
+            StructField("run_id", StringType(), True),
         ]
     ),
     "type_dictionary": StructType(
@@ -74,17 +83,22 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     ),
     "load_log": StructType(
         [
+            _long("seq"),
             StructField("load_id", IntegerType(), True),
             StructField("run_id", StringType(), True),
             _long("first_sale"),
             _long("last_sale"),
             _long("fact_rows"),
             _long("rejected_rows"),
+            StructField("replaces_all", BooleanType(), True),
         ]
     ),
 }
 
-FACT_PARTITIONS: tuple[str, ...] = ("year", "load_id")
+FACT_PARTITIONS: tuple[str, ...] = ("year", "load_id", "run_id")
+# Largest number of current loads whose runs are pruned by a literal partition filter.
+MAX_PRUNED_RUNS = 10_000
+FACT_COLUMNS: tuple[str, ...] = tuple(c for c in TABLE_SCHEMAS["fact_sales"].fieldNames() if c != "run_id")
 DIMENSION_TABLES: tuple[str, ...] = ("dim_date", "dim_product", "dim_type", "dim_region", "dim_bags", "dim_city")
 
 
@@ -113,29 +127,68 @@ class Warehouse:
         """Append rows to a dimension (or another unpartitioned table)."""
         df.select(*TABLE_SCHEMAS[table].fieldNames()).write.mode("append").parquet(self.path(table))
 
-    def write_fact(self, df: DataFrame, replace: bool) -> None:
-        """Write fact rows partitioned by year and load.
+    def write_fact(self, df: DataFrame, run_id: str) -> None:
+        """Append fact rows (with their ``load_id``) under new folders of run ``run_id``.
 
-        ``replace=True`` replaces the whole table. Otherwise only the
-        (year, load_id) partitions present in ``df`` are replaced, so appending
-        a new load adds rows and re-running the same load is idempotent.
+        The rows stay invisible to ``read_fact`` until the run is committed
+        with ``commit_load``.
         """
         # No repartition by year: that would put a whole year in one task. Each
         # task writes its own rows into the partition folders it touches.
-        writer = (
-            df.select(*TABLE_SCHEMAS["fact_sales"].fieldNames())
+        (
+            df.select(*FACT_COLUMNS)
+            .withColumn("run_id", F.lit(run_id))
             .write.partitionBy(*FACT_PARTITIONS)
-            .mode("overwrite")
+            .mode("append")
+            .parquet(self.path("fact_sales"))
+        )
+
+    def load_log(self) -> DataFrame:
+        return self.read("load_log") if self.exists("load_log") else self.spark.createDataFrame([], TABLE_SCHEMAS["load_log"])
+
+    def commit_load(
+        self,
+        load_id: int,
+        run_id: str,
+        first_sale: int,
+        fact_rows: int,
+        rejected_rows: int,
+        replaces_all: bool,
+    ) -> None:
+        """Commit a written run of a load by appending its log entry (the only step readers see)."""
+        top = self.load_log().agg(F.max("seq")).first()[0]
+        seq = 1 if top is None else int(top) + 1
+        entry = [(seq, load_id, run_id, first_sale, first_sale + fact_rows - 1, fact_rows, rejected_rows, replaces_all)]
+        self.spark.createDataFrame(entry, TABLE_SCHEMAS["load_log"]).coalesce(1).write.mode("append").parquet(
+            self.path("load_log")
         )
-        if not replace:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        else:
-            writer = writer.option("partitionOverwriteMode", "static")
-        writer.parquet(self.path("fact_sales"))
 
-    def write_table(self, table: str, df: DataFrame) -> None:
-        """Replace a small bookkeeping table (the type dictionary, the load log)."""
-        df.select(*TABLE_SCHEMAS[table].fieldNames()).coalesce(1).write.mode("overwrite").parquet(self.path(table))
+    def current_loads(self) -> DataFrame:
+        """The committed attempt of every current load: the latest per load id since the latest replacing load.
+
+        The log holds one row per committed attempt, so this is a small table.
+        """
+        log = self.load_log()
+        base = log.where(F.col("replaces_all")).agg(F.coalesce(F.max("seq"), F.lit(0)).alias("base"))
+        since = log.join(base, F.col("seq") >= F.col("base")).drop("base")
+        latest = since.groupBy("load_id").agg(F.max("seq").alias("seq"))
+        return since.join(latest, ["load_id", "seq"])
+
+    def read_fact(self) -> DataFrame:
+        """The facts of the current loads (``FACT_COLUMNS``).
+
+        The current runs' ids (one per current load, read from the small log)
+        become a filter on the ``run_id`` partition column, so superseded and
+        uncommitted runs are pruned as whole folders before any file is read.
+        Beyond ``MAX_PRUNED_RUNS`` current loads the runs are matched by a
+        semi join instead.
+        """
+        current = self.current_loads().select("run_id")
+        fact = self.read("fact_sales")
+        runs = [r["run_id"] for r in current.limit(MAX_PRUNED_RUNS + 1).collect()]
+        if len(runs) <= MAX_PRUNED_RUNS:
+            return fact.where(F.col("run_id").isin(runs)).select(*FACT_COLUMNS)
+        return fact.join(current, "run_id", "left_semi").select(*FACT_COLUMNS)
 
     def run_path(self, run_id: str, name: str) -> str:
         """Folder for intermediate output of one run; never shared between runs."""

@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import plan_text
 from starcube.plans.loading import facts_with_members, load_reconciliation, load_warehouse, seed_dimension
 from starcube.sources.report import Section, write_report
 from starcube.sources.scans import RAW_COLUMNS, RAW_TEXT_SCHEMA
@@ -67,8 +68,10 @@ def test_fresh_load_and_rerun(spark, scratch):
     again = load_warehouse(spark, export(spark), root)
     after = {t: members(again.warehouse, t) for t in before}
     assert before == after
-    assert again.warehouse.read("fact_sales").count() == 5
-    ids = [r["sale_id"] for r in again.warehouse.read("fact_sales").collect()]
+    assert again.warehouse.read_fact().count() == 5
+    # The replaced facts stay on disk, unread.
+    assert again.warehouse.read("fact_sales").count() == 10
+    ids = [r["sale_id"] for r in again.warehouse.read_fact().collect()]
     assert len(set(ids)) == len(ids)
 
 
@@ -92,11 +95,11 @@ def test_second_batch_appends_and_keeps_first_ids(spark, scratch):
     regions_after = members(second.warehouse, "dim_region")
     assert set(regions_before) <= set(regions_after)
     assert regions_after == regions_before + [(3, "Coastal Reach")]
-    counts = {r["load_id"]: r["count"] for r in second.warehouse.read("fact_sales").groupBy("load_id").count().collect()}
+    counts = {r["load_id"]: r["count"] for r in second.warehouse.read_fact().groupBy("load_id").count().collect()}
     assert counts == {1: 3, 2: 2}
     # Re-running the second batch replaces its own facts.
     load_warehouse(spark, raw.where(F.col("delivered_at") >= split), root, replace=False, load_id=2)
-    assert second.warehouse.read("fact_sales").count() == 5
+    assert second.warehouse.read_fact().count() == 5
 
 
 def test_seeded_members_keep_their_ids(spark, scratch):
@@ -138,11 +141,27 @@ def test_load_log_gives_ids_without_scanning_facts(spark, scratch):
     split = F.lit("2018-01-01").cast("timestamp")
     load_warehouse(spark, raw.where(F.col("delivered_at") < split), root)
     second = load_warehouse(spark, raw.where(F.col("delivered_at") >= split), root, replace=False)
-    log = sorted(tuple(r)[:1] + tuple(r)[2:] for r in second.warehouse.read("load_log").collect())
-    assert log == [(1, 1, 3, 3, 0), (2, 4, 5, 2, 0)]
-    sale_ids = sorted(r["sale_id"] for r in second.warehouse.read("fact_sales").collect())
-    assert sale_ids == [1, 2, 3, 4, 5]
-    # A re-run of load 2 keeps its ids and a single log entry.
+    wh = second.warehouse
+    current = sorted((r["load_id"], r["first_sale"], r["last_sale"], r["fact_rows"]) for r in wh.current_loads().collect())
+    assert current == [(1, 1, 3, 3), (2, 4, 5, 2)]
+    assert sorted(r["sale_id"] for r in wh.read_fact().collect()) == [1, 2, 3, 4, 5]
+    # A re-run of load 2 commits a new attempt that supersedes the first one.
     load_warehouse(spark, raw.where(F.col("delivered_at") >= split), root, replace=False, load_id=2)
-    assert sorted(r["sale_id"] for r in second.warehouse.read("fact_sales").collect()) == [1, 2, 3, 4, 5]
-    assert second.warehouse.read("load_log").count() == 2
+    assert sorted(r["sale_id"] for r in wh.read_fact().collect()) == [1, 2, 3, 4, 5]
+    assert wh.current_loads().count() == 2 and wh.load_log().count() == 3
+    # A replacing load hides every earlier one.
+    load_warehouse(spark, raw, root)
+    assert [r["load_id"] for r in wh.current_loads().collect()] == [1]
+    assert wh.read_fact().count() == 5
+
+
+def test_uncommitted_run_is_never_read(spark, scratch):
+    root = f"{scratch}/wh-uncommitted"
+    result = load_warehouse(spark, export(spark), root)
+    wh = result.warehouse
+    # Facts written by a run that stopped before its commit.
+    wh.write_fact(wh.read_fact().withColumn("load_id", F.lit(7)), "stopped-run")
+    assert wh.read("fact_sales").count() == 10
+    assert wh.read_fact().count() == 5
+    plan = plan_text(wh.read_fact())
+    assert "PartitionFilters" in plan and "run_id" in plan
