@@ -125,22 +125,26 @@ def dimension_member_counts(staged: DataFrame, dims: tuple[Dimension, ...] = DIM
     return _unpivot_counts(counts, [d.name for d in dims], "bigint")
 
 
+def _sketch_input(dim: Dimension):
+    """The value a dimension's key is counted by: the key itself, or a 64-bit hash of a date or triple."""
+    if len(dim.staged) == 1 and dim.staged[0] != "date":
+        return F.col(dim.staged[0])
+    return F.xxhash64(*[F.col(c) for c in dim.staged])
+
+
 def approx_dimension_sizes(
-    staged: DataFrame, dims: tuple[Dimension, ...] = DIMENSIONS, rsd: float = 0.01
+    staged: DataFrame, dims: tuple[Dimension, ...] = DIMENSIONS, lg_config_k: int = 14
 ) -> DataFrame:
-    """(dimension, members): HyperLogLog++ estimates of the distinct keys, in one scan.
+    """(dimension, members): HyperLogLog estimates of the distinct keys, in one scan.
 
-    Each estimate is a fixed-size sketch merged across tasks, so the cost is
-    one pass with no shuffle of keys; ``rsd`` is the relative standard
-    deviation of the estimate.
+    Each dimension is one Apache DataSketches HLL sketch (``hll_sketch_agg``),
+    a compact binary value merged across tasks, so the cost is one pass with
+    no shuffle of keys. With ``lg_config_k`` 14 the relative standard error
+    is about 0.8%, and small key sets (a few hundred values) are counted
+    exactly. Dates and triples are counted by a 64-bit hash of the key.
     """
     keyed = with_type_code(staged)
     sketches = keyed.agg(
-        *[
-            F.approx_count_distinct(
-                F.col(d.staged[0]) if len(d.staged) == 1 else F.struct(*[F.col(c) for c in d.staged]), rsd
-            ).alias(d.name)
-            for d in dims
-        ]
+        *[F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(d), lg_config_k)).alias(d.name) for d in dims]
     )
     return _unpivot_counts(sketches, [d.name for d in dims], "double")
