@@ -92,7 +92,8 @@ def loaded(spark: SparkSession, input_dir: str) -> LoadResult:
 
 
 def cube(spark: SparkSession, input_dir: str, columns=CUBE_COLUMNS) -> DataFrame:
-    return warehouse_cube(loaded(spark, input_dir).warehouse, columns)
+    result = loaded(spark, input_dir)
+    return warehouse_cube(result.warehouse, columns, result.current_runs)
 
 
 # Cleaning ---------------------------------------------------------------
@@ -261,12 +262,14 @@ def incremental_date_load(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def load_fact(spark: SparkSession, input_dir: str) -> DataFrame:
     """The fact table of the load."""
-    return loaded(spark, input_dir).warehouse.read_fact().drop("load_id")
+    result = loaded(spark, input_dir)
+    return result.warehouse.read_fact(result.current_runs).drop("load_id")
 
 
 def load_warehouse(spark: SparkSession, input_dir: str) -> DataFrame:
     """The loaded facts joined back to their members."""
-    return facts_with_members(loaded(spark, input_dir).warehouse).drop("load_id")
+    result = loaded(spark, input_dir)
+    return facts_with_members(result.warehouse, result.current_runs).drop("load_id")
 
 
 def check_constraints(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -305,7 +308,7 @@ def load_in_two_batches(spark: SparkSession, input_dir: str) -> DataFrame:
     root = scratch_path(spark, "warehouse")
     load(spark, export.where(F.col("delivered_at") < split), root, replace=True, load_id=1)
     result = load(spark, export.where(F.col("delivered_at") >= split), root, replace=False, load_id=2)
-    return facts_with_members(result.warehouse).select(
+    return facts_with_members(result.warehouse, result.current_runs).select(
         "date", "region", "city", "type", "average_price", "total_volume", F.col("load_id").alias("batch")
     )
 
@@ -402,9 +405,10 @@ def region_spelling_collisions(spark: SparkSession, input_dir: str) -> DataFrame
 
 
 def dice_region_year_ci(spark: SparkSession, input_dir: str) -> DataFrame:
-    wh = loaded(spark, input_dir).warehouse
+    result = loaded(spark, input_dir)
+    wh = result.warehouse
     return reports.dice_region_year_ci(
-        warehouse_cube(wh, ("region", "year", "total_volume")), wh.read("dim_region").select("region")
+        warehouse_cube(wh, ("region", "year", "total_volume"), result.current_runs), wh.read("dim_region").select("region")
     )
 
 

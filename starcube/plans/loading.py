@@ -51,6 +51,7 @@ class LoadResult:
     members_added: dict[str, int]
     fact_rows: int
     rejected_rows: int
+    current_runs: list[str] | None = None
 
 
 def saved_dictionary(wh: Warehouse) -> DataFrame | None:
@@ -143,6 +144,7 @@ def load_staged(
         members_added=added,
         fact_rows=fact_rows,
         rejected_rows=rejected_rows,
+        current_runs=wh.current_runs(),
     )
 
 
@@ -192,11 +194,12 @@ def seed_dimension(wh: Warehouse, table: str, members: DataFrame, key: list[str]
         wh.append(table, fresh)
 
 
-def facts_with_members(wh: Warehouse) -> DataFrame:
+def facts_with_members(wh: Warehouse, runs: list[str] | None = None) -> DataFrame:
     """Each fact joined back to its members: date, region, city, type, price, volume, year, load_id."""
     from starcube.plans.cube import warehouse_cube
 
-    return warehouse_cube(wh, ("date", "region", "city", "type", "average_price", "total_volume", "year", "load_id"))
+    columns = ("date", "region", "city", "type", "average_price", "total_volume", "year", "load_id")
+    return warehouse_cube(wh, columns, runs)
 
 
 def load_reconciliation(raw_text: DataFrame, result: LoadResult, year: int = EXCLUDED_YEAR) -> DataFrame:

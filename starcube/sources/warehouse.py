@@ -96,7 +96,8 @@ TABLE_SCHEMAS: dict[str, StructType] = {
 }
 
 FACT_PARTITIONS: tuple[str, ...] = ("year", "load_id", "run_id")
-# Largest number of current loads whose runs are pruned by a literal partition filter.
+# Largest load log (committed attempts) resolved on the driver, and so the
+# largest number of current runs pruned by a literal partition filter.
 MAX_PRUNED_RUNS = 10_000
 FACT_COLUMNS: tuple[str, ...] = tuple(c for c in TABLE_SCHEMAS["fact_sales"].fieldNames() if c != "run_id")
 DIMENSION_TABLES: tuple[str, ...] = ("dim_date", "dim_product", "dim_type", "dim_region", "dim_bags", "dim_city")
@@ -174,20 +175,40 @@ class Warehouse:
         latest = since.groupBy("load_id").agg(F.max("seq").alias("seq"))
         return since.join(latest, ["load_id", "seq"])
 
-    def read_fact(self) -> DataFrame:
-        """The facts of the current loads (``FACT_COLUMNS``).
+    def current_runs(self) -> list[str] | None:
+        """The run ids of the current loads, or None when there are more than ``MAX_PRUNED_RUNS``.
 
-        The current runs' ids (one per current load, read from the small log)
-        become a filter on the ``run_id`` partition column, so superseded and
-        uncommitted runs are pruned as whole folders before any file is read.
+        The log has one small row per committed attempt; it is read once and
+        resolved here (latest attempt per load since the latest replacing
+        load). A log longer than ``MAX_PRUNED_RUNS`` rows is left to
+        ``current_loads`` instead.
+        """
+        rows = self.load_log().select("seq", "load_id", "run_id", "replaces_all").limit(MAX_PRUNED_RUNS + 1).collect()
+        if len(rows) > MAX_PRUNED_RUNS:
+            return None
+        base = max((r["seq"] for r in rows if r["replaces_all"]), default=0)
+        latest: dict[int, tuple[int, str]] = {}
+        for r in rows:
+            if r["seq"] >= base and (r["load_id"] not in latest or r["seq"] > latest[r["load_id"]][0]):
+                latest[r["load_id"]] = (r["seq"], r["run_id"])
+        return sorted(run for _, run in latest.values())
+
+    def read_fact(self, runs: list[str] | None = None) -> DataFrame:
+        """The facts of the current loads, or of the committed ``runs`` given (``FACT_COLUMNS``).
+
+        The run ids become a filter on the ``run_id`` partition column, so
+        superseded and uncommitted runs are pruned as whole folders before
+        any file is read. Passing the ``runs`` of a snapshot (see
+        ``current_runs``) reads that snapshot without consulting the log.
         Beyond ``MAX_PRUNED_RUNS`` current loads the runs are matched by a
         semi join instead.
         """
-        current = self.current_loads().select("run_id")
         fact = self.read("fact_sales")
-        runs = [r["run_id"] for r in current.limit(MAX_PRUNED_RUNS + 1).collect()]
-        if len(runs) <= MAX_PRUNED_RUNS:
+        if runs is None:
+            runs = self.current_runs()
+        if runs is not None:
             return fact.where(F.col("run_id").isin(runs)).select(*FACT_COLUMNS)
+        current = self.current_loads().select("run_id")
         return fact.join(current, "run_id", "left_semi").select(*FACT_COLUMNS)
 
     def run_path(self, run_id: str, name: str) -> str:
