@@ -7,8 +7,8 @@
    and saved on the first load) and write them once to this run's folder;
 3. insert the absent members of the six dimensions (their jobs run
    concurrently);
-4. resolve each staged row's six ids, checkpoint the result, split kept and
-   rejected rows, number the facts;
+4. resolve each staged row's six ids, write the result once to the run's
+   folder, split kept and rejected rows, number the facts;
 5. run the data-quality rules over the dimensions and the new facts;
 6. write the facts under this run's own partition folders, then commit the
    run in the load log: by default the committed load supersedes all earlier
@@ -114,13 +114,18 @@ def load_staged(
         load_id = 1 if replace else next_load_id(wh)
     added = load_dimensions(wh, staged, parallel=parallel)
 
-    resolved = stable(resolve_ids(staged, read_dimensions(wh)))
+    # The resolved rows are written once to this run's folder as parquet (a
+    # compact columnar copy): the checks, the fact write and the rejects all
+    # read it, and its fixed files make the sale ids repeatable.
+    resolved_path = wh.run_path(run_id, "resolved")
+    resolve_ids(staged, read_dimensions(wh)).write.parquet(resolved_path)
+    resolved = spark.read.parquet(resolved_path)
     kept, rejected = split_facts(resolved)
     if replace:
         first_sale = 1
     else:
         first_sale = next_sale_id(wh, load_id)
-    # kept is a filter of a checkpoint: its partitions are fixed, so no second checkpoint.
+    # kept is a filter of written files: its partitions are fixed, so no checkpoint.
     fact = index_rows(fact_columns(kept, load_id), "sale_id", first_sale, is_stable=True)
 
     checks = spark.createDataFrame(check_constraints(warehouse_rules(wh, fact)).collect(), "table_name string, rule string, violations bigint")
