@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from conftest import plan_text
-from starcube.operators.olap import compare_periods, running_total, slice_range, top_k
+from starcube.operators.olap import running_total, slice_range, top_k
 from starcube.plans import reports
 
 D = dt.date
