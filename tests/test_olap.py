@@ -121,3 +121,20 @@ def test_quarters_sum_to_years(spark):
     q = reports.volume_by_quarter(c).groupBy("year").agg(F.sum("total_volume").alias("v")).collect()
     y = reports.volume_by_year(c).collect()
     assert {(r["year"], r["v"]) for r in q} == {(r["year"], r["total_volume"]) for r in y}
+
+
+def test_previous_and_next_rows_and_time_levels(spark):
+    from starcube.operators.olap import add_time_levels, compare_periods, next_period, previous_period
+
+    df = spark.createDataFrame(
+        [("A", D(2016, 2, 7), 1), ("A", D(2017, 11, 5), 2), ("A", D(2018, 4, 1), 3), ("B", D(2017, 6, 4), 9)],
+        "g string, date date, v int",
+    )
+    levels = {r["date"]: (r["year"], r["quarter"], r["month"]) for r in add_time_levels(df).collect()}
+    assert levels[D(2017, 11, 5)] == (2017, 4, 11) and levels[D(2018, 4, 1)] == (2018, 2, 4)
+    out = next_period(previous_period(df, "v", ["g"], "date", "prev"), "v", ["g"], "date", "next")
+    got = {(r["g"], r["v"]): (r["prev"], r["next"]) for r in out.collect()}
+    assert got == {("A", 1): (None, 2), ("A", 2): (1, 3), ("A", 3): (2, None), ("B", 9): (None, None)}
+    yearly = compare_periods(add_time_levels(df), F.sum("v"), "total", ["g"], "year", "before", "after")
+    rows = {(r["g"], r["year"]): (r["total"], r["before"], r["after"]) for r in yearly.collect()}
+    assert rows[("A", 2017)] == (2, 1, 3) and rows[("B", 2017)] == (9, None, None)
