@@ -44,3 +44,14 @@ def test_running_total_window_runs_on_per_day_sums(spark, small_dir):
     plan = plan_text(jobs.cumulative_volume(spark, small_dir))
     # The window's input is an aggregate per (region, date), not the raw fact rows.
     assert "Window" in plan and "HashAggregate" in plan
+
+
+def test_id_lookups_are_equi_joins(spark, small_dir):
+    from starcube.plans.dimensions import read_dimensions
+    from starcube.plans.fact import resolve_ids
+
+    wh = jobs.loaded(spark, small_dir).warehouse
+    plan = plan_text(resolve_ids(jobs.staged(spark, small_dir), read_dimensions(wh)))
+    assert plan.count("Join") >= 6
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
