@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The texts that count as a missing cell: the default NA strings of the pandas
-# CSV reader that produced the original exports. Matched exactly (case-sensitive,
-# no trimming); the empty string is one of them.
+# CSV reader, which scan exports were cleaned with. Matched exactly
+# (case-sensitive, no trimming); the empty string is one of them.
 MISSING_TOKENS: tuple[str, ...] = (
     "",
     "#N/A",

@@ -1,9 +1,9 @@
 """Accent- and case-insensitive text folding.
 
-Spark compares strings as binary UTF-8. The database the scan reports were
-first written for compared names ignoring case and accents, so 'port alden'
-and 'Port Alden' were the same region there. ``fold_text`` gives the key that
-comparison used: the text decomposed canonically (NFD), combining marks
+Spark compares strings as binary UTF-8. A relational database with an
+accent- and case-insensitive default collation treats 'port alden' and
+'Port Alden' as the same region. ``fold_text`` gives the key such a
+comparison uses: the text decomposed canonically (NFD), combining marks
 removed and case folded. Spaces and punctuation are kept.
 
 Python's ``unicodedata`` is the only exact implementation available, so this is

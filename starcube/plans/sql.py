@@ -326,7 +326,7 @@ VOLUME_BY_REGION_YEAR_QUARTER_SQL = _with(
 VOLUME_BY_YEAR_MONTH_SQL = _with(f"SELECT year, month, {_VOL} FROM cube GROUP BY year, month")
 VOLUME_BY_TYPE_YEAR_SQL = _with(f"SELECT type, year, {_VOL} FROM cube GROUP BY type, year")
 
-# Folding as the original database compared names: accents stripped, case folded.
+# Folding as an accent- and case-insensitive collation compares names: accents stripped, case folded.
 REGION_SPELLING_COLLISIONS_SQL = _with(
     """
 SELECT region, folded, spellings FROM (
