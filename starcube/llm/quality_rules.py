@@ -23,6 +23,8 @@ WINDOW = 5
 CLASSES = {"capital": "\\p{Lu}", "digit": "\\p{Nd}", "symbol": "[#*$%&|<>]", "other_sign": "[\\p{P}\\p{S}&&[^#*$%&|<>]]"}
 SHORT, COMMON = 4, 24
 MIN_CHARS, MIN_WORDS, MIN_CORPUS_WORDS = 200, 60, 5_000
+#: The least share of all words that a language needs for a reference, so there are at most 10,000 of them.
+MIN_SHARE = 1e-4
 MAX_CLASS_DISTANCE, MAX_WORD_DISTANCE = 0.3, 0.45
 
 
@@ -96,7 +98,9 @@ def language_references(measured: DataFrame) -> DataFrame:
         F.max(F.when(F.col("key") == "", F.col("n"))).alias("all_words"),
     )
     rest = F.array(F.col("all_words") - F.aggregate("w", F.lit(0).cast("long"), lambda a, x: a + x.n))
-    return one.where(F.col("all_words") >= MIN_CORPUS_WORDS).select(
+    corpus = F.broadcast(measured.agg((F.sum("n_words") * MIN_SHARE).alias("least")))
+    enough = (F.col("all_words") >= MIN_CORPUS_WORDS) & (F.col("all_words") >= F.col("least"))
+    return one.join(corpus, enough).select(
         F.col("lang").alias("ref_lang"),
         F.transform("c", lambda x: x.n).alias("ref_classes"),
         F.transform("w", lambda x: x.key).alias("common"),
@@ -129,7 +133,7 @@ def apply_rules(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
     language are compared with each other.
     """
     measured = written(measures(documents, id_col, text_col, lang_col))
-    joined = measured.join(language_references(measured), F.col("lang").eqNullSafe(F.col("ref_lang")), "left")
+    joined = measured.join(F.broadcast(language_references(measured)), F.col("lang").eqNullSafe(F.col("ref_lang")), "left")
     left = lambda w: F.octet_length(F.replace(F.col("short"), F.concat(F.lit(" "), w, F.lit(" ")), F.lit("")))
     common = F.transform("common", lambda w: ((F.octet_length("short") - left(w)) / (F.octet_length(w) + 2)).cast("int"))
     word_counts = let(common, lambda c: F.concat(c, F.array(F.col("n_words").cast("int") - F.aggregate(c, F.lit(0), lambda a, b: a + b))))
