@@ -188,9 +188,9 @@ def heavy_grams(texts: DataFrame, rows: int) -> np.ndarray:
 
     sample = texts.sample(min(1.0, SAMPLE_DOCUMENTS / max(rows, 1)), seed=1)
     counts = sample.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    total = F.broadcast(counts.where("gram = -1").select(F.col("n").alias("total")))
-    heavy = counts.where("gram >= 0 and n > 20").join(total, F.col("n") >= HEAVY_SHARE * F.col("total"))
-    return np.array([r.gram for r in heavy.select("gram").collect()], np.uint64)
+    # Gram -1 counts all grams, so it comes first and tells how many others can matter.
+    most, *rest = counts.orderBy(F.desc("n"), "gram").limit(1 + round(1 / HEAVY_SHARE)).collect() or [None]
+    return np.array([r.gram for r in rest if r.n > 20 and r.n >= HEAVY_SHARE * most.n], np.uint64)
 
 
 def repeated_windows(documents: DataFrame, window: int = 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
