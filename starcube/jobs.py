@@ -13,7 +13,6 @@ raw export.
 
 from __future__ import annotations
 
-import os
 import threading
 import uuid
 
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcube.operators.cleaning import preview
-from starcube.operators.keys import insert_absent, lookup_key, new_members, checkpoint_root
+from starcube.operators.keys import checkpoint_root, insert_absent, lookup_key, mark_rows, new_members, number_rows
 from starcube.plans import reports
 from starcube.plans.cube import CUBE_COLUMNS, warehouse_cube
 from starcube.plans.dimensions import (
@@ -30,29 +29,44 @@ from starcube.plans.dimensions import (
     approx_dimension_sizes as approx_sizes,
     dimension_member_counts as member_counts,
 )
-from starcube.plans.fact import coerce_measures as coerce
+from starcube.plans.fact import ID_COLUMNS, coerce_measures as coerce, fact_columns, resolve_ids, split_facts
 from starcube.plans.loading import (
     LoadResult,
     facts_with_members,
     load_reconciliation as reconcile,
     load_warehouse as load,
+    save_dictionary,
     seed_dimension,
 )
 from starcube.plans.staging import (
-    clean_scans as clean,
+    clean_labelled,
     complete_rows,
+    encode_type,
     exclude_year as exclude,
     fit_type_dictionary,
-    stage_scans,
     truncate_volumes as truncate,
     week_dates,
 )
 from starcube.sources.report import Section, write_report
 from starcube.sources.scans import read_scan_export, type_raw_scans
 from starcube.sources.staged_csv import STAGED_COLUMNS, read_staged_csv, write_staged_csv
-from starcube.sources.warehouse import create_warehouse
-
+from starcube.sources.warehouse import create_warehouse, new_run_id, register_views
+
+FACTS_BY_REGION_TYPE_YEAR = """
+SELECT region, type, year(date) AS year, count(*) AS facts, CAST(sum(total_volume) AS DECIMAL(20, 2)) AS total_volume
+FROM fact_sales
+JOIN dim_date USING (date_id) JOIN dim_product USING (product_id) JOIN dim_type USING (type_id)
+JOIN dim_region USING (region_id) JOIN dim_bags USING (bags_id) JOIN dim_city USING (city_id)
+GROUP BY region, type, year(date)
+"""
+#: The input tables that hold the members of an earlier load.
+KNOWN_TABLES = {
+    "date": "known_dates", "product": "known_products", "type": "known_types",
+    "region": "known_regions", "bags": "known_bags", "city": "known_cities",
+}
 BATCH_SPLIT = "2018-01-01 00:00:00"
+#: Codes that loads in several batches agree on, whatever labels a batch holds.
+TYPE_CODES = [("conventional", 0), ("organic", 1)]
 
 
 def table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
@@ -73,27 +87,46 @@ def raw(spark: SparkSession, input_dir: str) -> DataFrame:
     return type_raw_scans(table(spark, input_dir, "weekly_scans"))
 
 
-def staged(spark: SparkSession, input_dir: str) -> DataFrame:
-    return clean(table(spark, input_dir, "weekly_scans"))
+_staged: dict[tuple, DataFrame] = {}
+_loads: dict[tuple, LoadResult] = {}
+_lock = threading.RLock()
+
+
+def input_key(spark: SparkSession, export: DataFrame) -> tuple:
+    """What identifies an input within a session: its files, so that newly landed ones count as a new input."""
+    return spark.sparkContext.applicationId, *sorted(export.inputFiles())
+
+
+def staged_with_price_text(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Staged rows, cleaned and written once per session and input, with the price's text beside them."""
+    export = table(spark, input_dir, "weekly_scans")
+    with _lock:
+        key = input_key(spark, export)
+        if key not in _staged:
+            path = scratch_path(spark, "staged")
+            clean_labelled(export, keep_price_text=True).write.parquet(path)
+            rows = spark.read.parquet(path)
+            _staged[key] = encode_type(rows, fit_type_dictionary(rows), keep_price_text=True)
+        return _staged[key]
 
 
-_loads: dict[tuple[str, str], LoadResult] = {}
-_loads_lock = threading.Lock()
+def staged(spark: SparkSession, input_dir: str) -> DataFrame:
+    return staged_with_price_text(spark, input_dir).select(*STAGED_COLUMNS)
 
 
 def loaded(spark: SparkSession, input_dir: str) -> LoadResult:
-    """The warehouse loaded from ``input_dir`` in this session (loaded on first use)."""
-    folder = input_dir.rstrip("/")
-    key = (spark.sparkContext.applicationId, folder if "://" in folder else os.path.abspath(folder))
-    with _loads_lock:
+    """The warehouse loaded from ``input_dir``, once per session and input."""
+    export = table(spark, input_dir, "weekly_scans")
+    with _lock:
+        key = input_key(spark, export)
         if key not in _loads:
-            _loads[key] = load(spark, table(spark, input_dir, "weekly_scans"), scratch_path(spark, "warehouse"))
+            _loads[key] = load(spark, export, scratch_path(spark, "warehouse"))
         return _loads[key]
 
 
 def cube(spark: SparkSession, input_dir: str, columns=CUBE_COLUMNS) -> DataFrame:
     result = loaded(spark, input_dir)
-    return warehouse_cube(result.warehouse, columns, result.current_runs)
+    return warehouse_cube(result.warehouse, columns, result.commit)
 
 
 # Cleaning ---------------------------------------------------------------
@@ -127,8 +160,10 @@ def truncate_volumes(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def label_encode_type(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The fitted type dictionary (type, type_encoded)."""
-    return fit_type_dictionary(complete_rows(table(spark, input_dir, "weekly_scans")))
+    """The fitted type dictionary (type, type_encoded), saved for later batches and read back."""
+    wh = create_warehouse(spark, scratch_path(spark, "warehouse"))
+    save_dictionary(wh, fit_type_dictionary(complete_rows(table(spark, input_dir, "weekly_scans"))), None)
+    return wh.read("type_dictionary")
 
 
 def clean_scans(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -157,8 +192,7 @@ def export_staged_csv(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def coerce_measures(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each staged row's price and volume as decimal(10,2)."""
-    rows, _ = stage_scans(table(spark, input_dir, "weekly_scans"), keep_price_text=True)
-    return coerce(rows).select("date", "region", "average_price", "total_volume")
+    return coerce(staged_with_price_text(spark, input_dir)).select("date", "region", "average_price", "total_volume")
 
 
 # Dimensions ---------------------------------------------------------------
@@ -209,10 +243,10 @@ def new_product_members(spark: SparkSession, input_dir: str) -> DataFrame:
     """Product triples delivered from 2018 on that no earlier delivery held."""
     s = staged(spark, input_dir)
     split = F.lit(BATCH_SPLIT).cast("timestamp")
-    keys = BY_NAME["product"]
-    earlier = keys.keys_of(s.where(F.col("delivered_at") < split))
-    later = keys.keys_of(s.where(F.col("delivered_at") >= split))
-    return new_members(later, earlier, list(keys.members))
+    product = BY_NAME["product"]
+    keys = [F.col(c).alias(m) for c, m in zip(("plu_4046", "plu_4225", "plu_4770"), product.members)]
+    first = s.groupBy(*keys).agg(F.min("delivered_at").alias("first"))
+    return first.where(F.col("first") >= split).select(*product.members)
 
 
 def lookup_region_id(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -228,16 +262,22 @@ def lookup_date_id(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def resolve_against_known(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Staged rows with their known date, region and type ids and a kept/rejected status."""
+    """Staged rows with their known date, region and type ids and a kept/rejected status.
+
+    Kept and rejected rows are written to folders of their own.
+    """
     s = staged(spark, input_dir).withColumn("type", F.col("type_encoded").cast("string"))
     s = lookup_key(s, table(spark, input_dir, "known_dates"), ["date"], "date_id")
     s = lookup_key(s, table(spark, input_dir, "known_regions"), ["region"], "region_id")
     s = lookup_key(s, table(spark, input_dir, "known_types"), ["type"], "type_id")
     resolved = F.col("date_id").isNotNull() & F.col("region_id").isNotNull() & F.col("type_id").isNotNull()
-    return s.select(
+    out = s.select(
         "date", "region", "type_encoded", "total_volume", "date_id", "region_id", "type_id",
         F.when(resolved, F.lit("kept")).otherwise(F.lit("rejected")).alias("status"),
     )
+    path = scratch_path(spark, "resolved")
+    out.write.partitionBy("status").parquet(path)
+    return spark.read.schema(out.schema).parquet(path)
 
 
 def _incremental_dimension(spark: SparkSession, input_dir: str, name: str, known: str) -> DataFrame:
@@ -263,13 +303,13 @@ def incremental_date_load(spark: SparkSession, input_dir: str) -> DataFrame:
 def load_fact(spark: SparkSession, input_dir: str) -> DataFrame:
     """The fact table of the load."""
     result = loaded(spark, input_dir)
-    return result.warehouse.read_fact(result.current_runs).drop("load_id")
+    return result.warehouse.read_fact(result.commit).drop("load_id")
 
 
 def load_warehouse(spark: SparkSession, input_dir: str) -> DataFrame:
     """The loaded facts joined back to their members."""
     result = loaded(spark, input_dir)
-    return facts_with_members(result.warehouse, result.current_runs).drop("load_id")
+    return facts_with_members(result.warehouse, result.commit).drop("load_id")
 
 
 def check_constraints(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -306,13 +346,43 @@ def load_in_two_batches(spark: SparkSession, input_dir: str) -> DataFrame:
     export = table(spark, input_dir, "weekly_scans")
     split = F.lit(BATCH_SPLIT).cast("timestamp")
     root = scratch_path(spark, "warehouse")
+    save_dictionary(create_warehouse(spark, root), spark.createDataFrame(TYPE_CODES, "type string, type_encoded int"), None)
     load(spark, export.where(F.col("delivered_at") < split), root, replace=True, load_id=1)
     result = load(spark, export.where(F.col("delivered_at") >= split), root, replace=False, load_id=2)
-    return facts_with_members(result.warehouse, result.current_runs).select(
+    return facts_with_members(result.warehouse, result.commit).select(
         "date", "region", "city", "type", "average_price", "total_volume", F.col("load_id").alias("batch")
     )
 
 
+def load_rejects(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Staged rows that lack one of the six members of the earlier load, with the ids they do have.
+
+    No member is added. Rows with all six ids are written as facts, the others
+    as a table of rejects.
+    """
+    dims = {}
+    for d in DIMENSIONS:
+        known = table(spark, input_dir, KNOWN_TABLES[d.name])
+        dims[d.name] = known.groupBy(*d.members).agg(F.min(d.id_col).alias(d.id_col))
+    path = scratch_path(spark, "resolved")
+    mark_rows(resolve_ids(staged_with_price_text(spark, input_dir), dims)).write.parquet(path)
+    kept, rejected = split_facts(number_rows(spark.read.parquet(path), "sale_id"))
+    wh = create_warehouse(spark, scratch_path(spark, "warehouse"))
+    wh.write_fact(fact_columns(kept, load_id=1), new_run_id())
+    rejects = scratch_path(spark, "rejects")
+    rejected.select(*STAGED_COLUMNS, *ID_COLUMNS).write.parquet(rejects)
+    return spark.read.parquet(rejects)
+
+
+def sql_after_reload(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Load the export twice into one warehouse, then sum its facts by region, type and year in plain SQL."""
+    export, root = table(spark, input_dir, "weekly_scans"), scratch_path(spark, "warehouse")
+    for _ in range(2):
+        result = load(spark, export, root)
+    register_views(result.warehouse)
+    return spark.sql(FACTS_BY_REGION_TYPE_YEAR)
+
+
 # Reports ---------------------------------------------------------------
 
 
@@ -357,7 +427,7 @@ def top_regions(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def cumulative_volume(spark: SparkSession, input_dir: str) -> DataFrame:
-    return reports.cumulative_volume(cube(spark, input_dir, ("region", "date", "total_volume")))
+    return reports.cumulative_volume(cube(spark, input_dir, ("region", "date", "total_volume", "sale_id")))
 
 
 def price_vs_adjacent_years(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -408,7 +478,7 @@ def dice_region_year_ci(spark: SparkSession, input_dir: str) -> DataFrame:
     result = loaded(spark, input_dir)
     wh = result.warehouse
     return reports.dice_region_year_ci(
-        warehouse_cube(wh, ("region", "year", "total_volume"), result.current_runs), wh.read("dim_region").select("region")
+        warehouse_cube(wh, ("region", "year", "total_volume"), result.commit), wh.read("dim_region").select("region")
     )
 
 
@@ -457,3 +527,14 @@ def write_olap_report(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 ALL_DIMENSIONS = tuple(d.name for d in DIMENSIONS)
+
+
+def region_hierarchy_totals(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Volume and number of regions per region level and year; regions of no known level are 'unlisted'."""
+    return reports.region_hierarchy_totals(staged(spark, input_dir), table(spark, input_dir, "region_levels"))
+
+
+def volume_by_size(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Units sold per fruit and bag size, for each region and year."""
+    result = loaded(spark, input_dir)
+    return reports.volume_by_size(result.warehouse, result.commit)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcube.functions import strict_to_date, truncate_to_long
-from starcube.operators.keys import assign_keys
+from starcube.operators.keys import assign_keys, lookup_key, new_members
 
 
 def exclude_value(df: DataFrame, col: str, value) -> DataFrame:
@@ -44,40 +44,13 @@ def truncate_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     return df.withColumns({c: truncate_to_long(c, what=c) for c in cols})
 
 
-# Largest label set kept inline: fitted on the driver from at most this many
-# distinct labels and applied as a literal map expression (no join). Larger
-# label sets take the distributed rank and a join.
-MAX_INLINE_LABELS = 10_000
-
-
-def _small_labels(labels: DataFrame, col: str) -> list[str] | None:
-    """The distinct labels when there are at most ``MAX_INLINE_LABELS``, else None."""
-    few = labels.limit(MAX_INLINE_LABELS + 1).collect()
-    if len(few) > MAX_INLINE_LABELS:
-        return None
-    return [r[col] for r in few]
-
-
-def _dictionary_frame(df: DataFrame, col: str, code_col: str, pairs: list[tuple[str, int]]) -> DataFrame:
-    return df.sparkSession.createDataFrame(pairs, f"`{col}` string, `{code_col}` int")
-
-
 def fit_label_dictionary(df: DataFrame, col: str, code_col: str | None = None) -> DataFrame:
     """0-based codes for the distinct non-null labels of ``col`` in ascending binary order.
 
-    Returns (``col``, ``code_col``). The labels are deduplicated with a
-    map-side partial aggregate. A label set of bounded size (a categorical
-    column) is numbered on the driver: Python orders strings by code point,
-    which is the binary UTF-8 order Spark uses. Beyond ``MAX_INLINE_LABELS``
-    the labels are numbered by a distributed global rank instead.
+    Returns (``col``, ``code_col``). Labels are deduplicated before the shuffle.
     """
-    code_col = code_col or f"{col}_encoded"
-    labels = df.select(col).where(F.col(col).isNotNull()).distinct()
-    few = _small_labels(labels, col)
-    if few is not None:
-        return _dictionary_frame(df, col, code_col, [(lbl, i) for i, lbl in enumerate(sorted(few))])
-    ranked = assign_keys(labels, [col], "_code", start=0)
-    return ranked.select(F.col(col), F.col("_code").cast("int").alias(code_col))
+    empty = df.sparkSession.createDataFrame([], f"`{col}` string, `{code_col or f'{col}_encoded'}` int")
+    return extend_label_dictionary(empty, df, col, code_col or f"{col}_encoded")
 
 
 def extend_label_dictionary(dictionary: DataFrame, df: DataFrame, col: str, code_col: str) -> DataFrame:
@@ -87,40 +60,15 @@ def extend_label_dictionary(dictionary: DataFrame, df: DataFrame, col: str, code
     the first one; new labels are numbered in ascending binary order among
     themselves.
     """
+    unseen = new_members(df.where(F.col(col).isNotNull()), dictionary, [col])
     top = dictionary.agg(F.max(code_col)).first()[0]
-    start = 0 if top is None else int(top) + 1
-    unseen = (
-        df.select(col)
-        .where(F.col(col).isNotNull())
-        .distinct()
-        .join(dictionary.select(col), col, "left_anti")
-    )
-    few = _small_labels(unseen, col)
-    if few is not None:
-        if not few:
-            return dictionary.select(col, code_col)
-        added = _dictionary_frame(df, col, code_col, [(lbl, start + i) for i, lbl in enumerate(sorted(few))])
-    else:
-        added = assign_keys(unseen, [col], "_code", start=start).select(
-            F.col(col), F.col("_code").cast("int").alias(code_col)
-        )
-    return dictionary.select(col, code_col).unionByName(added)
+    added = assign_keys(unseen, [col], "_code", start=0 if top is None else int(top) + 1)
+    return dictionary.select(col, code_col).unionByName(added.select(col, F.col("_code").cast("int").alias(code_col)))
 
 
 def encode_labels(df: DataFrame, dictionary: DataFrame, col: str, code_col: str) -> DataFrame:
-    """Add ``code_col`` from ``dictionary``; a label absent from it gets null.
-
-    A dictionary of at most ``MAX_INLINE_LABELS`` labels becomes a literal map
-    lookup inside the generated code (no join, no shuffle); a larger one is
-    joined, and the planner broadcasts it only if its measured size allows.
-    """
-    pairs = dictionary.select(col, code_col).limit(MAX_INLINE_LABELS + 1).collect()
-    if len(pairs) <= MAX_INLINE_LABELS:
-        if not pairs:
-            return df.withColumn(code_col, F.lit(None).cast("int"))
-        mapping = F.create_map(*[x for p in pairs for x in (F.lit(p[0]), F.lit(int(p[1])))])
-        return df.withColumn(code_col, F.try_element_at(mapping, F.col(col)).cast("int"))
-    return df.join(dictionary.select(col, code_col), col, "left")
+    """Add ``code_col`` from ``dictionary``; a label absent from it gets null."""
+    return lookup_key(df, dictionary, [col], code_col)
 
 
 def preview(df: DataFrame, n: int = 5, order_by: Iterable[str] | None = None) -> DataFrame:

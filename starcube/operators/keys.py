@@ -27,9 +27,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, set on the context if it is not yet.
 
     Taken from the context, else from ``spark.checkpoint.dir``. A session
-    naming neither uses ``_checkpoints`` under its warehouse folder
-    (``spark.sql.warehouse.dir``, where its tables live), so that checkpoints
-    never go to a machine-local temporary folder.
+    naming neither uses ``_checkpoints`` under its warehouse folder if it runs
+    on one machine, and fails on a cluster, where that folder may be local.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir()
@@ -37,6 +36,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return path
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     sc.setCheckpointDir(path)
     return sc.getCheckpointDir()
@@ -52,26 +53,29 @@ def stable(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def index_rows(df: DataFrame, out: str, start: int = 1, is_stable: bool = False) -> DataFrame:
-    """Number rows ``start, start+1, ...`` in partition order, then row order.
+def mark_rows(df: DataFrame) -> DataFrame:
+    """Add each row's partition and position, to be written with it and numbered by ``number_rows``.
 
-    ``df`` is checkpointed first unless ``is_stable`` says it already has fixed
-    partitions (a checkpoint, or narrow transformations of one).
+    The marks only hold for the run that computes them, so they must be stored
+    with the rows and not be computed again.
     """
-    base = df if is_stable else stable(df)
-    cols = [f"`{c}`" for c in base.columns]
-    located = base.select(
-        *cols,
-        F.spark_partition_id().alias(_PART),
-        # monotonically_increasing_id is (partition index << 33) + position in partition.
-        (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)).alias(_POS),
-    )
-    counts = located.groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"))
+    # monotonically_increasing_id is (partition index << 33) + position in partition.
+    place = F.monotonically_increasing_id()
+    return df.select("*", F.shiftright(place, 33).alias(_PART), place.bitwiseAND((1 << 33) - 1).alias(_POS))
+
+
+def number_rows(marked: DataFrame, out: str, start: int = 1) -> DataFrame:
+    """Number stored rows of ``mark_rows`` ``start, start+1, ...`` in partition order, then row order."""
+    counts = marked.groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_PART, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
-    return located.join(F.broadcast(offsets), _PART).select(
-        *cols, (F.lit(start).cast("bigint") + F.col("__offset") + F.col(_POS)).alias(out)
-    )
+    number = F.lit(start).cast("bigint") + F.col("__offset") + F.col(_POS)
+    return marked.join(F.broadcast(offsets), _PART).withColumn(out, number).drop(_PART, _POS, "__offset")
+
+
+def index_rows(df: DataFrame, out: str, start: int = 1) -> DataFrame:
+    """Number the rows of ``df``, which is checkpointed with its marks first."""
+    return number_rows(stable(mark_rows(df)), out, start)
 
 
 def assign_keys(members: DataFrame, keys: Sequence[str], id_col: str, start: int = 1) -> DataFrame:

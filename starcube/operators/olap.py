@@ -10,6 +10,8 @@ or over pre-aggregated peers, never over one unbounded group in one task.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,8 +47,12 @@ def sum_of(col: str, alias: str | None = None) -> Column:
 
 
 def mean_of(col: str, alias: str) -> Column:
-    """Unweighted mean of a decimal(10,2) measure, rounded half up to decimal(14,6)."""
-    return F.avg(col).cast("decimal(14,6)").alias(alias)
+    """Unweighted mean of a decimal(10,2) measure, rounded half up to decimal(14,6).
+
+    The exact sum is divided by the count: an average would go through a double.
+    """
+    mean = F.sum(col).cast("decimal(20,2)") / F.count(col).cast("decimal(12,0)")
+    return F.round(mean, 6).cast("decimal(14,6)").alias(alias)
 
 
 def aggregate(cube: DataFrame, levels: Sequence[str], measures: Sequence[Column]) -> DataFrame:
@@ -74,8 +80,10 @@ def running_total(
     keys = [*by, order]
     per_value = df.groupBy(*keys).agg(F.sum(measure).alias("__value_sum"))
     w = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = per_value.select(*keys, F.sum("__value_sum").over(w).cast(out_type).alias(out))
-    return df.join(running, keys, "inner")
+    total = F.sum("__value_sum").over(w).cast(out_type).alias(out)
+    running = per_value.select(*[F.col(k).alias(f"__{k}") for k in keys], total)
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys])
+    return df.join(running, same).drop(*[f"__{k}" for k in keys])
 
 
 def previous_period(df: DataFrame, measure: str, by: Sequence[str], order: str, out: str) -> DataFrame:

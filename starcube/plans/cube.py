@@ -37,14 +37,13 @@ CUBE_COLUMNS: tuple[str, ...] = (
 _DATE_LEVELS = {"date", "quarter", "month"}
 
 
-def warehouse_cube(wh: Warehouse, columns: Sequence[str] = CUBE_COLUMNS, runs: list[str] | None = None) -> DataFrame:
-    """Fact rows with ``columns`` (from ``CUBE_COLUMNS`` plus ``load_id``), one row per fact.
+def warehouse_cube(wh: Warehouse, columns: Sequence[str] = CUBE_COLUMNS, as_of: int | None = None) -> DataFrame:
+    """Fact rows with ``columns`` (from ``CUBE_COLUMNS`` plus ``load_id`` and ``sale_id``), one row per fact.
 
-    ``runs`` pins the committed runs to read (a snapshot); by default the
-    warehouse's current loads are read.
+    ``as_of`` pins the commit to read; by default the warehouse's current loads are read.
     """
     wanted = set(columns)
-    cube = wh.read_fact(runs)
+    cube = wh.read_fact(as_of)
     if wanted & _DATE_LEVELS:
         cube = cube.join(wh.read(DATE.table), DATE.id_col)
     if "region" in wanted:

@@ -54,9 +54,10 @@ def split_facts(resolved: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def fact_columns(resolved: DataFrame, load_id: int) -> DataFrame:
-    """Fact columns of resolved rows: ids, decimal measures, calendar year of the date, load id."""
+    """Fact columns of numbered, resolved rows: ids, decimal measures, calendar year of the date, load id."""
     measured = coerce_measures(resolved)
     return measured.select(
+        "sale_id",
         *ID_COLUMNS,
         "average_price",
         "total_volume",

@@ -28,7 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcube.operators.keys import index_rows, next_id, stable
+from starcube.operators.keys import mark_rows, next_id, number_rows, stable
 from starcube.operators.quality import TableRules, check_constraints
 from starcube.plans.dimensions import DIMENSIONS, load_dimensions, read_dimensions
 from starcube.plans.fact import ID_COLUMNS, fact_columns, resolve_ids, split_facts
@@ -51,7 +51,7 @@ class LoadResult:
     members_added: dict[str, int]
     fact_rows: int
     rejected_rows: int
-    current_runs: list[str] | None = None
+    commit: int
 
 
 def saved_dictionary(wh: Warehouse) -> DataFrame | None:
@@ -89,6 +89,12 @@ def next_load_id(wh: Warehouse) -> int:
     return next_id(wh.current_loads(), "load_id")
 
 
+def load_id_of(wh: Warehouse, source: str | None) -> int:
+    """The id under which ``source`` was loaded before, else a new one."""
+    before = wh.current_loads().where(F.col("source") == source).agg(F.max("load_id")).first()[0]
+    return next_load_id(wh) if before is None else int(before)
+
+
 def next_sale_id(wh: Warehouse, load_id: int) -> int:
     """The first sale id for load ``load_id``: above every sale id of the other current loads.
 
@@ -106,39 +112,47 @@ def load_staged(
     load_id: int | None = None,
     run_id: str | None = None,
     parallel: bool = True,
+    source: str | None = None,
 ) -> LoadResult:
-    """Load staged rows (already written once) into the dimensions and the fact."""
+    """Load staged rows (already written once) into the dimensions and the fact.
+
+    ``source`` names what the rows came from. A load from a source that was
+    loaded before takes the place of the earlier one.
+    """
     spark = wh.spark
     run_id = run_id or new_run_id()
     if load_id is None:
-        load_id = 1 if replace else next_load_id(wh)
+        load_id = 1 if replace else load_id_of(wh, source)
     added = load_dimensions(wh, staged, parallel=parallel)
 
     # The resolved rows are written once to this run's folder as parquet (a
     # compact columnar copy): the checks, the fact write and the rejects all
-    # read it, and its fixed files make the sale ids repeatable.
+    # read it. Each row's place is stored with it, so its sale id can't change.
     resolved_path = wh.run_path(run_id, "resolved")
-    resolve_ids(staged, read_dimensions(wh)).write.parquet(resolved_path)
-    resolved = spark.read.parquet(resolved_path)
-    kept, rejected = split_facts(resolved)
+    mark_rows(resolve_ids(staged, read_dimensions(wh))).write.parquet(resolved_path)
     if replace:
         first_sale = 1
     else:
         first_sale = next_sale_id(wh, load_id)
-    # kept is a filter of written files: its partitions are fixed, so no checkpoint.
-    fact = index_rows(fact_columns(kept, load_id), "sale_id", first_sale, is_stable=True)
+    resolved = number_rows(spark.read.parquet(resolved_path), "sale_id", first_sale)
+    kept, rejected = split_facts(resolved)
+    fact = fact_columns(kept, load_id)
 
     checks = spark.createDataFrame(check_constraints(warehouse_rules(wh, fact)).collect(), "table_name string, rule string, violations bigint")
     wh.write_fact(fact, run_id)
 
     rejected_out = rejected.select(*STAGED_COLUMNS, *ID_COLUMNS)
-    counts = resolved.agg(
+    written = wh.read("fact_sales").where(F.col("run_id") == run_id).count()
+    counts = spark.read.parquet(resolved_path).agg(
         F.count_if(F.col("date_id").isNotNull() & F.col("product_id").isNotNull() & F.col("type_id").isNotNull()
                    & F.col("region_id").isNotNull() & F.col("bags_id").isNotNull() & F.col("city_id").isNotNull()).alias("kept"),
         F.count(F.lit(1)).alias("all"),
     ).first()
     fact_rows, rejected_rows = int(counts["kept"]), int(counts["all"] - counts["kept"])
-    wh.commit_load(load_id, run_id, first_sale, fact_rows, rejected_rows, replaces_all=replace)
+    if written != fact_rows:
+        raise RuntimeError(f"{written} facts were written for {fact_rows} resolved rows; nothing was committed")
+    last_sale = first_sale + fact_rows + rejected_rows - 1
+    commit = wh.commit_load(load_id, run_id, first_sale, last_sale, fact_rows, rejected_rows, replace, source)
     return LoadResult(
         warehouse=wh,
         run_id=run_id,
@@ -149,7 +163,7 @@ def load_staged(
         members_added=added,
         fact_rows=fact_rows,
         rejected_rows=rejected_rows,
-        current_runs=wh.current_runs(),
+        commit=commit,
     )
 
 
@@ -199,12 +213,12 @@ def seed_dimension(wh: Warehouse, table: str, members: DataFrame, key: list[str]
         wh.append(table, fresh)
 
 
-def facts_with_members(wh: Warehouse, runs: list[str] | None = None) -> DataFrame:
+def facts_with_members(wh: Warehouse, as_of: int | None = None) -> DataFrame:
     """Each fact joined back to its members: date, region, city, type, price, volume, year, load_id."""
     from starcube.plans.cube import warehouse_cube
 
     columns = ("date", "region", "city", "type", "average_price", "total_volume", "year", "load_id")
-    return warehouse_cube(wh, columns, runs)
+    return warehouse_cube(wh, columns, as_of)
 
 
 def load_reconciliation(raw_text: DataFrame, result: LoadResult, year: int = EXCLUDED_YEAR) -> DataFrame:

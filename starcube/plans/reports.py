@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcube.functions import fold_text, fold_text_value
+from starcube.sources.warehouse import Warehouse
 from starcube.operators.olap import (
     aggregate,
     compare_periods,
@@ -91,9 +92,10 @@ def cumulative_volume(cube: DataFrame) -> DataFrame:
     Peers (same region and date) all show the total including every one of
     them; the total never resets. See ``running_total`` for the skew-safe plan.
     """
-    rows = cube.select("region", "date", VOLUME)
-    with_total = running_total(rows, VOLUME, ["region"], "date", "cumulative_volume")
-    return with_total.select("region", "date", "cumulative_volume").orderBy("region", "date")
+    with_total = running_total(cube, VOLUME, ["region"], "date", "cumulative_volume")
+    # The sale id parts the facts of a region's week, so that they can be sorted in several tasks.
+    spread = ["sale_id"] if "sale_id" in cube.columns else []
+    return with_total.orderBy("region", "date", *spread).select("region", "date", "cumulative_volume")
 
 
 def price_vs_adjacent_years(cube: DataFrame, focus: int = 2017, lo: int = 2016, hi: int = 2018) -> DataFrame:
@@ -154,7 +156,7 @@ def yearly_price_with_neighbours(cube: DataFrame) -> DataFrame:
     """
     return compare_periods(
         cube,
-        F.avg("average_price").cast("decimal(14,6)"),
+        mean_of("average_price", "avg_price"),
         "avg_price",
         ["region"],
         "year",
@@ -190,3 +192,25 @@ def dice_region_year_ci(
     return aggregate(picked, ["year"], [_volume()]).select(
         F.lit(region).alias("region"), F.col("year"), F.col(VOLUME)
     )
+
+
+def region_hierarchy_totals(staged: DataFrame, levels: DataFrame) -> DataFrame:
+    """(level, year, regions, total_volume): totals that never add a region to one that contains it.
+
+    Rows are summed per region and year before the levels are joined.
+    """
+    per_region = staged.groupBy("region", F.year("date").alias("year")).agg(F.sum("total_volume").alias("volume"))
+    named = per_region.join(levels, "region", "left").withColumn("level", F.coalesce("level", F.lit("unlisted")))
+    return named.groupBy("level", "year").agg(
+        F.count_distinct("region").alias("regions"), F.sum("volume").cast("decimal(20,2)").alias(VOLUME)
+    )
+
+
+SIZES = ("plu_code_4046", "plu_code_4225", "plu_code_4770", "small_bags", "large_bags", "xlarge_bags")
+
+
+def volume_by_size(wh: Warehouse, as_of: int | None = None) -> DataFrame:
+    """(region, year, size, units): units of each fruit and bag size over the facts, zero included."""
+    facts = wh.read_fact(as_of).join(wh.read("dim_product"), "product_id").join(wh.read("dim_bags"), "bags_id")
+    sums = facts.groupBy("region_id", "year").agg(*[F.sum(c).alias(c) for c in SIZES])
+    return sums.join(wh.read("dim_region"), "region_id").unpivot(["region", "year"], list(SIZES), "size", "units")

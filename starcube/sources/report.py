@@ -89,7 +89,7 @@ def report_frame(sections: list[Section]) -> DataFrame:
     return out
 
 
-REPORT_ORDER: tuple[str, ...] = ("section_no", "_kind", "_k_num", "_k_text", "_k_date", "line")
+REPORT_ORDER: tuple[str, ...] = ("section_no", "_kind", "_k_num", "_k_text", "_k_date", "line", "_row")
 
 
 def write_report(sections: list[Section], path: str, rows_path: str | None = None) -> DataFrame:
@@ -103,7 +103,7 @@ def write_report(sections: list[Section], path: str, rows_path: str | None = Non
     DataFrame is the report in report order, read from the parquet copy.
     """
     rows_path = rows_path or f"{path.rstrip('/')}_rows"
-    report_frame(sections).write.parquet(rows_path)
+    report_frame(sections).withColumn("_row", F.monotonically_increasing_id()).write.parquet(rows_path)
     rows = sections[0].result.sparkSession.read.parquet(rows_path)
     ordered = rows.orderBy(*REPORT_ORDER)
     ordered.select("line").write.text(path)

@@ -80,7 +80,9 @@ def read_scan_csv(spark: SparkSession, path: str) -> DataFrame:
     path or delivery time, they come from the file's own metadata (path and
     modification time). An export without a city column (the original
     layout) names each row's city by its region text, so its rows stay
-    complete and city reports fall back to regions. No whitespace is trimmed.
+    complete and city reports fall back to regions. No whitespace is trimmed, and
+    a doubled quote inside a quoted field is one quote. An export that lacks any
+    other column is an error.
     """
     df = (
         spark.read.option("header", True)
@@ -88,6 +90,7 @@ def read_scan_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")
+        .option("escape", '"')
         .csv(path)
     )
     renamed = df.select([F.col(f"`{c}`").alias(EXPORT_HEADERS.get(c, c)) for c in df.columns])
@@ -99,8 +102,8 @@ def read_scan_csv(spark: SparkSession, path: str) -> DataFrame:
     if "city" not in cols and "region" in cols:
         renamed = renamed.withColumn("city", F.col("region"))
     missing = [c for c in RAW_COLUMNS if c not in renamed.columns]
-    for c in missing:
-        renamed = renamed.withColumn(c, F.lit(None).cast("string"))
+    if missing:
+        raise ValueError(f"{path} lacks the export columns {missing}")
     return renamed.select(
         *[F.col(c).cast("string") if c != "delivered_at" else F.col(c).cast("timestamp") for c in RAW_COLUMNS]
     )

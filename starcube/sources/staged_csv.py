@@ -8,7 +8,8 @@ and reading back uses the staged schema rather than inference.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
     DoubleType,
@@ -49,17 +50,35 @@ _CSV_OPTIONS = {
 }
 
 
+_LINE_BREAKS = [("%", "%25"), ("\n", "%0A"), ("\r", "%0D")]
+
+
+def _replaced(field: StructField, pairs: list[tuple[str, str]]) -> Column:
+    """A column with each pair's first text replaced by its second; only text columns change."""
+    value = F.col(field.name)
+    if isinstance(field.dataType, StringType):
+        for old, new in pairs:
+            value = F.replace(value, F.lit(old), F.lit(new))
+    return value.alias(field.name)
+
+
 def write_staged_csv(staged: DataFrame, path: str) -> None:
-    """Write staged rows as a new headed CSV folder (it must not exist yet); no index column."""
-    staged.select(*STAGED_COLUMNS).write.options(**_CSV_OPTIONS).csv(path)
+    """Write staged rows as a new headed CSV folder (it must not exist yet); no index column.
+
+    Line breaks inside a text are written as %0A and %0D, and % itself as %25,
+    so that every row is one line and large files can be read in parts.
+    """
+    staged.select(*(_replaced(f, _LINE_BREAKS) for f in STAGED_SCHEMA)).write.options(**_CSV_OPTIONS).csv(path)
 
 
 def read_staged_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a staged CSV folder by column name with the staged schema."""
-    return (
+    rows = (
         spark.read.options(**_CSV_OPTIONS)
         .option("enforceSchema", "false")
         .option("mode", "FAILFAST")
         .schema(STAGED_SCHEMA)
         .csv(path)
     )
+    back = [(new, old) for old, new in reversed(_LINE_BREAKS)]
+    return rows.select(*(_replaced(f, back) for f in STAGED_SCHEMA))

@@ -38,7 +38,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    BooleanType,
     DateType,
     DecimalType,
     IntegerType,
@@ -90,15 +89,13 @@ TABLE_SCHEMAS: dict[str, StructType] = {
             _long("last_sale"),
             _long("fact_rows"),
             _long("rejected_rows"),
-            StructField("replaces_all", BooleanType(), True),
+            _long("generation"),
+            StructField("source", StringType(), True),
         ]
     ),
 }
 
 FACT_PARTITIONS: tuple[str, ...] = ("year", "load_id", "run_id")
-# Largest load log (committed attempts) resolved on the driver, and so the
-# largest number of current runs pruned by a literal partition filter.
-MAX_PRUNED_RUNS = 10_000
 FACT_COLUMNS: tuple[str, ...] = tuple(c for c in TABLE_SCHEMAS["fact_sales"].fieldNames() if c != "run_id")
 DIMENSION_TABLES: tuple[str, ...] = ("dim_date", "dim_product", "dim_type", "dim_region", "dim_bags", "dim_city")
 
@@ -148,68 +145,39 @@ class Warehouse:
         return self.read("load_log") if self.exists("load_log") else self.spark.createDataFrame([], TABLE_SCHEMAS["load_log"])
 
     def commit_load(
-        self,
-        load_id: int,
-        run_id: str,
-        first_sale: int,
-        fact_rows: int,
-        rejected_rows: int,
-        replaces_all: bool,
-    ) -> None:
-        """Commit a written run of a load by appending its log entry (the only step readers see)."""
-        top = self.load_log().agg(F.max("seq")).first()[0]
-        seq = 1 if top is None else int(top) + 1
-        entry = [(seq, load_id, run_id, first_sale, first_sale + fact_rows - 1, fact_rows, rejected_rows, replaces_all)]
+        self, load_id: int, run_id: str, first_sale: int, last_sale: int, fact_rows: int, rejected_rows: int,
+        replaces_all: bool, source: str | None = None,
+    ) -> int:
+        """Commit a written run by appending its log entry, the only step readers see; returns its number.
+
+        One load at a time may commit to a warehouse.
+        """
+        top = self.load_log().agg(F.coalesce(F.max("seq"), F.lit(0)).alias("seq"), F.coalesce(F.max("generation"), F.lit(0)).alias("generation")).first()
+        seq, generation = top.seq + 1, top.generation + replaces_all
+        entry = [(seq, load_id, run_id, first_sale, last_sale, fact_rows, rejected_rows, generation, source)]
         self.spark.createDataFrame(entry, TABLE_SCHEMAS["load_log"]).coalesce(1).write.mode("append").parquet(
             self.path("load_log")
         )
+        return seq
 
-    def current_loads(self) -> DataFrame:
-        """The committed attempt of every current load: the latest per load id since the latest replacing load.
+    def current_loads(self, as_of: int | None = None) -> DataFrame:
+        """The latest committed attempt of every load of the latest generation; a replacing load begins a new one.
 
-        The log holds one row per committed attempt, so this is a small table.
+        ``as_of`` leaves out later commits. The log has one row per commit.
         """
-        log = self.load_log()
-        base = log.where(F.col("replaces_all")).agg(F.coalesce(F.max("seq"), F.lit(0)).alias("base"))
-        since = log.join(base, F.col("seq") >= F.col("base")).drop("base")
+        log = self.load_log() if as_of is None else self.load_log().where(F.col("seq") <= as_of)
+        since = log.join(log.agg(F.max("generation").alias("generation")), "generation")
         latest = since.groupBy("load_id").agg(F.max("seq").alias("seq"))
         return since.join(latest, ["load_id", "seq"])
 
-    def current_runs(self) -> list[str] | None:
-        """The run ids of the current loads, or None when there are more than ``MAX_PRUNED_RUNS``.
+    def read_fact(self, as_of: int | None = None) -> DataFrame:
+        """The facts of the current loads, or of those current at commit ``as_of`` (``FACT_COLUMNS``).
 
-        The log has one small row per committed attempt; it is read once and
-        resolved here (latest attempt per load since the latest replacing
-        load). A log longer than ``MAX_PRUNED_RUNS`` rows is left to
-        ``current_loads`` instead.
-        """
-        rows = self.load_log().select("seq", "load_id", "run_id", "replaces_all").limit(MAX_PRUNED_RUNS + 1).collect()
-        if len(rows) > MAX_PRUNED_RUNS:
-            return None
-        base = max((r["seq"] for r in rows if r["replaces_all"]), default=0)
-        latest: dict[int, tuple[int, str]] = {}
-        for r in rows:
-            if r["seq"] >= base and (r["load_id"] not in latest or r["seq"] > latest[r["load_id"]][0]):
-                latest[r["load_id"]] = (r["seq"], r["run_id"])
-        return sorted(run for _, run in latest.values())
-
-    def read_fact(self, runs: list[str] | None = None) -> DataFrame:
-        """The facts of the current loads, or of the committed ``runs`` given (``FACT_COLUMNS``).
-
-        The run ids become a filter on the ``run_id`` partition column, so
-        superseded and uncommitted runs are pruned as whole folders before
-        any file is read. Passing the ``runs`` of a snapshot (see
-        ``current_runs``) reads that snapshot without consulting the log.
-        Beyond ``MAX_PRUNED_RUNS`` current loads the runs are matched by a
-        semi join instead.
+        A semi join on the partition column ``run_id``: Spark prunes the
+        folders of superseded and uncommitted runs before it reads them.
         """
-        fact = self.read("fact_sales")
-        if runs is None:
-            runs = self.current_runs()
-        if runs is not None:
-            return fact.where(F.col("run_id").isin(runs)).select(*FACT_COLUMNS)
-        current = self.current_loads().select("run_id")
-        return fact.join(current, "run_id", "left_semi").select(*FACT_COLUMNS)
+        current = self.current_loads(as_of).select("run_id")
+        return self.read("fact_sales").join(current, "run_id", "left_semi").select(*FACT_COLUMNS)
 
     def run_path(self, run_id: str, name: str) -> str:
         """Folder for intermediate output of one run; never shared between runs."""
@@ -249,10 +217,11 @@ def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
 
 
 def register_views(wh: Warehouse, prefix: str = "") -> list[str]:
-    """Register every existing table as a temporary view for SQL users."""
+    """Register every existing table as a temporary view for SQL users; fact_sales shows the current loads."""
     names = []
     for table in (*DIMENSION_TABLES, "fact_sales"):
         if wh.exists(table):
-            wh.read(table).createOrReplaceTempView(prefix + table)
+            rows = wh.read_fact() if table == "fact_sales" else wh.read(table)
+            rows.createOrReplaceTempView(prefix + table)
             names.append(prefix + table)
     return names

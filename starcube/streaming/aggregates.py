@@ -28,6 +28,11 @@ from pyspark.sql.streaming import StreamingQuery
 from starcube.plans.staging import stage_scans
 
 BATCH = "batch_id"
+ROWS_TOGETHER = 10_000
+
+
+#: Types of the columns that the aggregates publish; an update without rows has no file to tell them.
+UPDATE_TYPES = {"region": "string", "date": "date", "year": "int", "quarter": "int", "volume": "bigint", "rows": "bigint"}
 
 
 def stage_stream(deliveries: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -73,7 +78,9 @@ def latest(spark: SparkSession, sink: str, keys: Sequence[str], values: Sequence
     the number of micro-batches, not with the rows).
     """
     commits = spark.read.parquet(f"{sink}/commits").dropDuplicates([BATCH])
-    published = spark.read.parquet(f"{sink}/updates").join(commits, [BATCH, "attempt"], "left_semi")
+    kinds = ", ".join(f"{c} {UPDATE_TYPES[c]}" for c in (*keys, *values))
+    updates = spark.read.schema(f"{kinds}, {BATCH} bigint, attempt string").parquet(f"{sink}/updates")
+    published = updates.join(commits, [BATCH, "attempt"], "left_semi")
     return published.groupBy(*keys).agg(*[F.max_by(v, BATCH).alias(v) for v in values])
 
 
@@ -104,9 +111,11 @@ def running_volume(spark: SparkSession, sink: str) -> DataFrame:
     running = weeks.select(
         "region", "date", "rows", F.sum("volume").over(w).cast("decimal(20,2)").alias("cumulative_volume")
     )
-    return running.select(
-        "region", "date", "cumulative_volume", F.explode(F.array_repeat(F.lit(1), F.col("rows").cast("int")))
-    ).drop("col")
+    # A week's rows are made in portions of ROWS_TOGETHER, which are dealt out before they are filled.
+    portion = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("rows") - 1, F.lit(ROWS_TOGETHER).cast("bigint"))).alias("from")
+    portions = running.select("*", portion).repartition("region", "date", "from")
+    here = F.least(F.col("rows") - F.col("from"), F.lit(ROWS_TOGETHER)).cast("int")
+    return portions.select("region", "date", "cumulative_volume", F.explode(F.array_repeat(F.lit(1), here))).drop("col")
 
 
 def quarter_volume_stream(

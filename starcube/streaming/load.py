@@ -3,9 +3,10 @@
 Each micro-batch runs the batch load on its own rows: the rows are cleaned
 with the warehouse's saved type dictionary and written once, absent members
 are inserted into the six dimensions, and the facts are added as a load of
-their own (load id = micro-batch id + 1). A micro-batch replayed after a stop
-finds its members already present and replaces its own fact partitions, so
-no member or fact is ever doubled and ids never change.
+their own. The load is known by the stream's checkpoint folder and the
+micro-batch's number, so several streams and batch loads can share a warehouse.
+A micro-batch replayed after a stop finds its members already present and takes
+the place of its earlier load, so no member or fact is ever doubled.
 """
 
 from __future__ import annotations
@@ -22,11 +23,11 @@ def seed_dictionary(wh: Warehouse, dictionary: DataFrame) -> None:
     save_dictionary(wh, dictionary, saved_dictionary(wh))
 
 
-def load_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    """Load one micro-batch of raw deliveries as load ``batch_id + 1``."""
+def load_batch(wh: Warehouse, batch: DataFrame, batch_id: int, stream: str) -> None:
+    """Load one micro-batch of raw deliveries of ``stream``."""
     run_id = f"stream-{batch_id}-{new_run_id()}"
     staged = stage_into(wh, batch, run_id)
-    load_staged(wh, staged, replace=False, load_id=batch_id + 1, run_id=run_id)
+    load_staged(wh, staged, replace=False, run_id=run_id, source=f"{stream}#{batch_id}")
 
 
 def load_stream(
@@ -50,7 +51,7 @@ def load_stream(
         seed_dictionary(wh, dictionary)
     writer = (
         deliveries.writeStream.queryName("scan_load")
-        .foreachBatch(lambda batch, batch_id: load_batch(wh, batch, batch_id))
+        .foreachBatch(lambda batch, batch_id: load_batch(wh, batch, batch_id, checkpoint))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
