@@ -338,3 +338,24 @@ DICE_REGION_YEAR_CI_SQL = _with(
     f"SELECT 'Port Alden' AS region, year, {_VOL} FROM cube"
     " WHERE lower(strip_accents(region)) = 'port alden' AND year = 2017 GROUP BY year"
 )
+
+REGION_HIERARCHY_TOTALS_SQL = _with(f"""
+SELECT coalesce(level, 'unlisted') AS level, CAST(year(date) AS INT) AS year, COUNT(DISTINCT region) AS regions, {_VOL}
+FROM staged LEFT JOIN region_levels USING (region) GROUP BY 1, 2
+""")
+
+VOLUME_BY_SIZE_SQL = _with("""
+SELECT region, CAST(year(date) AS INT) AS year, size, CAST(SUM(units) AS BIGINT) AS units
+FROM (
+    SELECT region, date, plu_4046 AS plu_code_4046, plu_4225 AS plu_code_4225, plu_4770 AS plu_code_4770,
+        small_bags, large_bags, xlarge_bags
+    FROM staged
+)
+UNPIVOT (units FOR size IN (plu_code_4046, plu_code_4225, plu_code_4770, small_bags, large_bags, xlarge_bags))
+GROUP BY ALL
+""")
+
+SQL_AFTER_RELOAD_SQL = _with(f"""
+SELECT region, CAST(type_encoded AS VARCHAR) AS type, CAST(year(date) AS INT) AS year, COUNT(*) AS facts, {_VOL}
+FROM staged GROUP BY 1, 2, 3
+""")

@@ -12,7 +12,8 @@ from starcube.plans.loading import facts_with_members, load_reconciliation, load
 from starcube.sources.report import Section, write_report
 from starcube.sources.scans import RAW_COLUMNS, RAW_TEXT_SCHEMA
 from starcube.sources.staged_csv import read_staged_csv, write_staged_csv
-from starcube.sources.warehouse import create_warehouse
+from starcube.sources.warehouse import create_warehouse, register_views
+from starcube.streaming.load import load_batch
 from starcube.plans.staging import clean_scans
 
 
@@ -164,3 +165,50 @@ def test_uncommitted_run_is_never_read(spark, scratch):
     assert wh.read_fact().count() == 5
     plan = plan_text(wh.read_fact())
     assert "PartitionFilters" in plan and "run_id" in plan
+
+
+def test_mean_prices_round_the_exact_quotient(spark):
+    from starcube.operators.olap import mean_of
+
+    prices = spark.range(160).selectExpr("cast(if(id = 0, 0.93, 0.90) as decimal(10,2)) as price")
+    assert prices.agg(mean_of("price", "mean")).first()["mean"] == Decimal("0.900188")
+
+
+def test_streams_and_batch_loads_share_a_warehouse(spark, scratch):
+    root = f"{scratch}/wh-shared"
+    wh = load_warehouse(spark, export(spark), root).warehouse
+    one = export(spark).limit(1)
+    for stream in ("first", "second", "second"):  # the last is a replay
+        load_batch(wh, one, 0, stream)
+    assert wh.read_fact().count() == 7
+    register_views(wh, "shared_")
+    assert spark.sql("SELECT count(*), count(DISTINCT sale_id) FROM shared_fact_sales").first()[:] == (7, 7)
+
+
+def test_stored_marks_number_all_rows(spark, scratch):
+    from starcube.operators.keys import mark_rows, number_rows
+
+    path = f"{scratch}/marked"
+    mark_rows(spark.range(0, 1600, 1, 7)).write.parquet(path)
+    spark.conf.set("spark.sql.files.minPartitionNum", "23")
+    try:
+        ids = [r["n"] for r in number_rows(spark.read.parquet(path), "n").collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert sorted(ids) == list(range(1, 1601))
+
+
+def test_line_breaks_survive_the_csv_export(spark, scratch):
+    d = dt.datetime(2017, 1, 10)
+    names = ["two\nlines", "50%0A", "cr\rlf\r\n", 'a "quoted", name']
+    rows = clean_scans(spark.createDataFrame([scan("2017-01-08", n, "c", "organic", "1", "1", d) for n in names], RAW_TEXT_SCHEMA))
+    write_staged_csv(rows, f"{scratch}/csv-breaks")
+    assert sorted(r["region"] for r in read_staged_csv(spark, f"{scratch}/csv-breaks").collect()) == sorted(names)
+
+
+def test_running_total_keeps_rows_without_a_key(spark):
+    from starcube.operators.olap import running_total
+
+    rows = spark.createDataFrame([(None, 1, 5), (None, 2, 6), ("a", 1, 7)], "k string, o int, v int")
+    got = running_total(rows, "v", ["k"], "o", "total", "bigint").collect()
+    assert sorted(r["total"] for r in got) == [5, 7, 11]
