@@ -15,25 +15,6 @@ from starcube.functions import strict_to_date, truncate_to_long
 from starcube.operators.keys import assign_keys, lookup_key, new_members
 
 
-def exclude_value(df: DataFrame, col: str, value) -> DataFrame:
-    """Remove rows whose ``col`` equals ``value``; rows where it is null stay."""
-    return df.where(~F.col(col).eqNullSafe(F.lit(value)))
-
-
-def drop_incomplete(df: DataFrame, cols: Iterable[str] | None = None) -> DataFrame:
-    """Keep rows with no null (and no NaN) in ``cols`` (default: every column)."""
-    subset = list(cols) if cols is not None else None
-    return df.dropna(how="any", subset=subset)
-
-
-def drop_columns(df: DataFrame, *cols: str) -> DataFrame:
-    """Drop columns, failing on a name the frame does not have."""
-    unknown = [c for c in cols if c not in df.columns]
-    if unknown:
-        raise KeyError(f"unknown columns: {unknown}")
-    return df.drop(*cols)
-
-
 def parse_date(df: DataFrame, col: str, out: str | None = None, fmt: str = "yyyy-MM-dd") -> DataFrame:
     """Parse text ``col`` to a date column ``out``; a present bad value fails the job."""
     return df.withColumn(out or col, strict_to_date(col, fmt, what=col))

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -104,25 +105,19 @@ def read_dimensions(wh: Warehouse, dims: tuple[Dimension, ...] = DIMENSIONS) ->
     return {d.name: wh.read(d.table) for d in dims}
 
 
-def build_dimension(staged: DataFrame, dim: Dimension, existing: DataFrame | None = None) -> DataFrame:
-    """The dimension after loading ``staged`` into ``existing`` (empty when None), without writing."""
-    from starcube.sources.warehouse import TABLE_SCHEMAS
-
-    if existing is None:
-        existing = staged.sparkSession.createDataFrame([], TABLE_SCHEMAS[dim.table])
-    return existing.unionByName(members_to_add(staged, existing, dim))
-
-
 def _unpivot_counts(row_df: DataFrame, names: list[str], value_type: str) -> DataFrame:
     pairs = ", ".join(f"'{n}', cast(`{n}` as {value_type})" for n in names)
     return row_df.selectExpr(f"stack({len(names)}, {pairs}) as (dimension, members)")
 
 
 def dimension_member_counts(staged: DataFrame, dims: tuple[Dimension, ...] = DIMENSIONS) -> DataFrame:
-    """(dimension, members): exact distinct natural keys per dimension, in one scan."""
+    """(dimension, members): exact distinct natural keys per dimension.
+
+    Each key set is counted on its own columns; one pass for all would copy every row six times.
+    """
     keyed = with_type_code(staged)
-    counts = keyed.agg(*[F.count_distinct(*[F.col(c) for c in d.staged]).alias(d.name) for d in dims])
-    return _unpivot_counts(counts, [d.name for d in dims], "bigint")
+    counts = [keyed.agg(F.lit(d.name).alias("dimension"), F.count_distinct(*d.staged).alias("members")) for d in dims]
+    return reduce(DataFrame.union, counts)
 
 
 def _sketch_input(dim: Dimension):
