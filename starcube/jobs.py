@@ -38,6 +38,7 @@ from starcube.plans.loading import (
     save_dictionary,
     seed_dimension,
 )
+from starcube.plans.rollups import materialize_rollups as store_rollups
 from starcube.plans.staging import (
     clean_labelled,
     complete_rows,
@@ -48,7 +49,7 @@ from starcube.plans.staging import (
     week_dates,
 )
 from starcube.sources.report import Section, write_report
-from starcube.sources.scans import read_scan_export, type_raw_scans
+from starcube.sources.scans import read_scan_csv, read_scan_export, type_raw_scans
 from starcube.sources.staged_csv import STAGED_COLUMNS, read_staged_csv, write_staged_csv
 from starcube.sources.warehouse import create_warehouse, new_run_id, register_views
 
@@ -171,6 +172,14 @@ def clean_scans(spark: SparkSession, input_dir: str) -> DataFrame:
     return staged(spark, input_dir)
 
 
+def clean_csv_export(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Staged rows from a folder of headed CSV files, written once and read back."""
+    path = scratch_path(spark, "staged")
+    clean_labelled(read_scan_csv(spark, csv_dir, every_column=True)).write.parquet(path)
+    rows = spark.read.parquet(path)
+    return encode_type(rows, fit_type_dictionary(rows))
+
+
 def distinct_type_codes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Distinct type codes of the staged rows."""
     return staged(spark, input_dir).select("type_encoded").distinct()
@@ -538,3 +547,9 @@ def volume_by_size(spark: SparkSession, input_dir: str) -> DataFrame:
     """Units sold per fruit and bag size, for each region and year."""
     result = loaded(spark, input_dir)
     return reports.volume_by_size(result.warehouse, result.commit)
+
+
+def materialize_rollups(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Sales per time level, region and type in all combinations, stored in the warehouse."""
+    result = loaded(spark, input_dir)
+    return store_rollups(result.warehouse, result.commit)

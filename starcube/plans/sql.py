@@ -359,3 +359,9 @@ SQL_AFTER_RELOAD_SQL = _with(f"""
 SELECT region, CAST(type_encoded AS VARCHAR) AS type, CAST(year(date) AS INT) AS year, COUNT(*) AS facts, {_VOL}
 FROM staged GROUP BY 1, 2, 3
 """)
+
+MATERIALIZE_ROLLUPS_SQL = _with(f"""
+SELECT year, quarter, month, region, type, COUNT(*) AS facts, {_VOL}, {_MEAN_PRICE} AS avg_price
+FROM cube
+GROUP BY GROUPING SETS ((), (year), (year, quarter), (year, quarter, month)), CUBE (region, type)
+""")

@@ -72,7 +72,7 @@ def read_scan_export(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW_TEXT_SCHEMA).parquet(path)
 
 
-def read_scan_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_scan_csv(spark: SparkSession, path: str, every_column: bool = False) -> DataFrame:
     """Read exports in the original headed CSV layout, all fields as text.
 
     Headers are mapped to our column names by ``EXPORT_HEADERS``; the index
@@ -81,8 +81,10 @@ def read_scan_csv(spark: SparkSession, path: str) -> DataFrame:
     modification time). An export without a city column (the original
     layout) names each row's city by its region text, so its rows stay
     complete and city reports fall back to regions. No whitespace is trimmed, and
-    a doubled quote inside a quoted field is one quote. An export that lacks any
-    other column is an error.
+    a doubled quote inside a quoted field is one quote, and a quoted field may
+    hold line breaks. An export that lacks any other column is an error; with
+    ``every_column`` the city, path and time must be there too. The files of one
+    folder share one header.
     """
     df = (
         spark.read.option("header", True)
@@ -91,10 +93,11 @@ def read_scan_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")
         .option("escape", '"')
+        .option("multiLine", True)
         .csv(path)
     )
     renamed = df.select([F.col(f"`{c}`").alias(EXPORT_HEADERS.get(c, c)) for c in df.columns])
-    cols = set(renamed.columns)
+    cols = set(RAW_COLUMNS) if every_column else set(renamed.columns)
     if "source_file" not in cols:
         renamed = renamed.withColumn("source_file", F.col("_metadata.file_path"))
     if "delivered_at" not in cols:

@@ -23,6 +23,7 @@ Table names and schemas:
   city_id, average_price decimal(10,2), total_volume decimal(10,2); partitions
   year, load_id, run_id)
 - ``type_dictionary`` (type, type_encoded): the saved label codes.
+- ``sales_rollups``: precomputed sums per time level, region and type, as of a commit.
 - ``load_log`` (seq, load_id, run_id, first_sale, last_sale, fact_rows,
   rejected_rows, replaces_all): one row per committed load attempt; it also
   gives the next load's ids without a scan of the fact table.
@@ -80,6 +81,19 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "type_dictionary": StructType(
         [StructField("type", StringType(), True), StructField("type_encoded", IntegerType(), True)]
     ),
+    "sales_rollups": StructType(
+        [
+            StructField("year", IntegerType(), True),
+            StructField("quarter", IntegerType(), True),
+            StructField("month", IntegerType(), True),
+            StructField("region", StringType(), True),
+            StructField("type", StringType(), True),
+            _long("facts"),
+            StructField("total_volume", DecimalType(20, 2), True),
+            StructField("avg_price", DecimalType(14, 6), True),
+            _long("commit"),
+        ]
+    ),
     "load_log": StructType(
         [
             _long("seq"),

@@ -3,12 +3,8 @@
 Deliveries are cleaned as staged rows (with a fixed type dictionary, which is
 all a streaming frame allows) and folded into a Structured Streaming
 aggregate whose state lives in the checkpoint. Each micro-batch emits the
-groups it changed (update mode); they are appended under folders named for
-the micro-batch and the attempt, and the attempt is then committed by
-appending one row to the sink's commit table. A group's current value is the
-one of its latest committed micro-batch, so a replayed micro-batch changes
-nothing and an attempt stopped before its commit is never read. Nothing is
-deleted.
+groups it changed (update mode) to a sink (see ``starcube.streaming.sink``). A
+group's current value is the one of its latest committed micro-batch.
 
 Late and restated rows add to the group of their own week whenever they
 arrive; nothing is dropped for lateness. The state holds one row per group
@@ -18,7 +14,6 @@ the region list, not by the number of rows.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -26,8 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starcube.plans.staging import stage_scans
+from starcube.streaming.sink import BATCH, publish, published
 
-BATCH = "batch_id"
 ROWS_TOGETHER = 10_000
 
 
@@ -41,29 +36,13 @@ def stage_stream(deliveries: DataFrame, dictionary: DataFrame) -> DataFrame:
     return staged
 
 
-def _publish(sink: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        attempt = uuid.uuid4().hex
-        (
-            batch.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-            .withColumn("attempt", F.lit(attempt))
-            .write.mode("append")
-            .partitionBy(BATCH, "attempt")
-            .parquet(f"{sink}/updates")
-        )
-        commit = batch.sparkSession.createDataFrame([(batch_id, attempt)], f"{BATCH} bigint, attempt string")
-        commit.coalesce(1).write.mode("append").parquet(f"{sink}/commits")
-
-    return write
-
-
 def _start(
     aggregated: DataFrame, name: str, sink: str, checkpoint: str, available_now: bool, interval: str
 ) -> StreamingQuery:
     writer = (
         aggregated.writeStream.queryName(name)
         .outputMode("update")
-        .foreachBatch(_publish(sink))
+        .foreachBatch(lambda batch, batch_id: publish(batch, batch_id, sink))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
@@ -71,17 +50,9 @@ def _start(
 
 
 def latest(spark: SparkSession, sink: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Each group's values as of its latest committed micro-batch (one row per group).
-
-    Only committed attempts are read (one per micro-batch; the commit table
-    has one row per micro-batch, so the semi join's small side grows with
-    the number of micro-batches, not with the rows).
-    """
-    commits = spark.read.parquet(f"{sink}/commits").dropDuplicates([BATCH])
+    """Each group's values as of its latest committed micro-batch (one row per group)."""
     kinds = ", ".join(f"{c} {UPDATE_TYPES[c]}" for c in (*keys, *values))
-    updates = spark.read.schema(f"{kinds}, {BATCH} bigint, attempt string").parquet(f"{sink}/updates")
-    published = updates.join(commits, [BATCH, "attempt"], "left_semi")
-    return published.groupBy(*keys).agg(*[F.max_by(v, BATCH).alias(v) for v in values])
+    return published(spark, sink, kinds).groupBy(*keys).agg(*[F.max_by(v, BATCH).alias(v) for v in values])
 
 
 def running_volume_stream(

@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from starcube.sources.scans import RAW_TEXT_SCHEMA
 
 
-def read_deliveries(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Stream the parquet delivery files of ``landing_dir`` with the export's explicit all-text schema.
+def read_deliveries(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1, schema: StructType = RAW_TEXT_SCHEMA) -> DataFrame:
+    """Stream the parquet delivery files of ``landing_dir``, by default with the export's all-text schema.
 
     Files are taken in landing order (file modification time), at most
     ``files_per_trigger`` per micro-batch, so each micro-batch is one or a few
     deliveries. The schema is never inferred.
     """
     return (
-        spark.readStream.schema(RAW_TEXT_SCHEMA)
+        spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(landing_dir)
     )

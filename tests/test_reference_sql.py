@@ -12,6 +12,7 @@ from starcube.plans import sql
 
 JOBS_WITH_SQL = {
     "region_hierarchy_totals": (jobs.region_hierarchy_totals, sql.REGION_HIERARCHY_TOTALS_SQL),
+    "materialize_rollups": (jobs.materialize_rollups, sql.MATERIALIZE_ROLLUPS_SQL),
     "volume_by_size": (jobs.volume_by_size, sql.VOLUME_BY_SIZE_SQL),
     "sql_after_reload": (jobs.sql_after_reload, sql.SQL_AFTER_RELOAD_SQL),
     "clean_scans": (jobs.clean_scans, sql.CLEAN_SCANS_SQL),

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from starcube.plans.staging import clean_scans
 from starcube.sources.scans import RAW_COLUMNS, read_scan_csv
 from starcube.sources.warehouse import TABLE_SCHEMAS, create_warehouse, register_views
@@ -48,3 +50,16 @@ def test_warehouse_tables_and_views(spark, scratch):
     wh.append("dim_region", spark.createDataFrame([(1, "Port Alden")], TABLE_SCHEMAS["dim_region"]))
     create_warehouse(spark, wh.root)
     assert wh.read("dim_region").count() == 1
+
+
+def test_csv_with_quotes_and_line_breaks_needs_every_column(spark, scratch):
+    import os
+
+    folder = f"{scratch}/quoted-export"
+    os.makedirs(folder)
+    head, first = CSV_TEXT.splitlines()[:2]
+    with open(f"{folder}/export.csv", "w", encoding="utf-8") as fh:
+        fh.write(f'{head},city\n{first},"North, ""Old""\nTown\\"\n')
+    assert [r["city"] for r in read_scan_csv(spark, folder).collect()] == ['North, "Old"\nTown\\']
+    with pytest.raises(ValueError, match="delivered_at"):
+        read_scan_csv(spark, folder, every_column=True)
