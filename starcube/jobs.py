@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from starcube.operators.cleaning import preview
 from starcube.operators.keys import checkpoint_root, insert_absent, lookup_key, mark_rows, new_members, number_rows
-from starcube.plans import reports
+from starcube.plans import delivered_files, reports
 from starcube.plans.cube import CUBE_COLUMNS, warehouse_cube
 from starcube.plans.dimensions import (
     BY_NAME,
@@ -38,6 +38,7 @@ from starcube.plans.loading import (
     save_dictionary,
     seed_dimension,
 )
+from starcube.plans.merging import merge_regions
 from starcube.plans.rollups import materialize_rollups as store_rollups
 from starcube.plans.staging import (
     clean_labelled,
@@ -392,6 +393,20 @@ def sql_after_reload(spark: SparkSession, input_dir: str) -> DataFrame:
     return spark.sql(FACTS_BY_REGION_TYPE_YEAR)
 
 
+def load_resent_files(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Facts of the landed files' newest deliveries, each delivery loaded in its turn."""
+    wh = create_warehouse(spark, scratch_path(spark, "warehouse"))
+    save_dictionary(wh, spark.createDataFrame(TYPE_CODES, "type string, type_encoded int"), None)
+    delivered_files.load_in_turn(wh, table(spark, input_dir, "landed_scans"))
+    return delivered_files.facts_with_lines(wh)
+
+
+def merge_region_members(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The surviving spelling of each region name, after a fresh warehouse was merged accordingly."""
+    result = load(spark, table(spark, input_dir, "weekly_scans"), scratch_path(spark, "warehouse"))
+    return merge_regions(result.warehouse, result.staged)
+
+
 # Reports ---------------------------------------------------------------
 
 

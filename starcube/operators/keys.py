@@ -102,14 +102,14 @@ def new_members(incoming: DataFrame, existing: DataFrame, keys: Sequence[str]) -
     return incoming.select(*keys).distinct().join(existing.select(*keys), list(keys), "left_anti")
 
 
-def insert_absent(incoming: DataFrame, existing: DataFrame, keys: Sequence[str], id_col: str) -> DataFrame:
-    """The rows to append to a dimension: absent members with ids above the current maximum.
+def insert_absent(incoming: DataFrame, existing: DataFrame, keys: Sequence[str], id_col: str, start: int | None = None) -> DataFrame:
+    """The rows to append to a dimension: absent members with ids from ``start``, by default above the current maximum.
 
     Existing members and ids are never touched; running it again after the
     append yields nothing. The result is checkpointed, so it can be appended
     to the table ``existing`` was read from.
     """
-    return assign_keys(new_members(incoming, existing, keys), keys, id_col, next_id(existing, id_col))
+    return assign_keys(new_members(incoming, existing, keys), keys, id_col, start or next_id(existing, id_col))
 
 
 def lookup_key(df: DataFrame, dim: DataFrame, keys: Sequence[str], id_col: str) -> DataFrame:

@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcube.operators.keys import insert_absent
+from starcube.operators.keys import insert_absent, next_id
 from starcube.sources.warehouse import Warehouse
 
 
@@ -71,14 +71,15 @@ def with_type_code(staged: DataFrame) -> DataFrame:
     return staged.withColumn("type_code", F.col("type_encoded").cast("string"))
 
 
-def members_to_add(staged: DataFrame, existing: DataFrame, dim: Dimension) -> DataFrame:
+def members_to_add(staged: DataFrame, existing: DataFrame, dim: Dimension, start: int | None = None) -> DataFrame:
     """Rows to append to ``dim``: its absent members with new ids (checkpointed)."""
-    return insert_absent(dim.keys_of(with_type_code(staged)), existing, dim.members, dim.id_col)
+    return insert_absent(dim.keys_of(with_type_code(staged)), existing, dim.members, dim.id_col, start)
 
 
 def load_dimension(wh: Warehouse, staged: DataFrame, dim: Dimension) -> int:
     """Insert the absent members of ``dim`` into its table; returns how many were added."""
-    added = members_to_add(staged, wh.read(dim.table), dim)
+    # Ids of merged members are not given again.
+    added = members_to_add(staged, wh.read(dim.table), dim, next_id(wh.stored(dim.table), dim.id_col))
     n = added.count()
     if n:
         wh.append(dim.table, added)

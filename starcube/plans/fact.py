@@ -53,7 +53,7 @@ def split_facts(resolved: DataFrame) -> tuple[DataFrame, DataFrame]:
     return split_resolved(resolved, ID_COLUMNS)
 
 
-def fact_columns(resolved: DataFrame, load_id: int) -> DataFrame:
+def fact_columns(resolved: DataFrame, load_id: int | Column) -> DataFrame:
     """Fact columns of numbered, resolved rows: ids, decimal measures, calendar year of the date, load id."""
     measured = coerce_measures(resolved)
     return measured.select(

@@ -365,3 +365,35 @@ SELECT year, quarter, month, region, type, COUNT(*) AS facts, {_VOL}, {_MEAN_PRI
 FROM cube
 GROUP BY GROUPING SETS ((), (year), (year, quarter), (year, quarter, month)), CUBE (region, type)
 """)
+
+MERGE_REGION_MEMBERS_SQL = _with(f"""
+SELECT region, first_value(region) OVER (PARTITION BY lower(strip_accents(region)) ORDER BY first, region) AS survivor, facts, total_volume
+FROM (SELECT region, MIN(delivered_at) AS first, COUNT(*) AS facts, {_VOL} FROM staged GROUP BY region)
+""")
+
+_GOOD_CELLS = {
+    "week_date": "regexp_full_match(week_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(week_date AS DATE) IS NOT NULL",
+    **{
+        c: f"regexp_full_match({c}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')"
+        f" AND coalesce(abs(TRY_CAST({c} AS DOUBLE)) < 99999999.995, false)"
+        for c in ("average_price", *VOLUME_COLUMNS)
+    },
+    "type": "type IN ('conventional', 'organic')",
+    "year": "regexp_full_match(year, '[0-9]{4}')",
+}
+_BAD_CELLS = ", ".join(f"CASE WHEN NOT ({good}) THEN '{c}' END" for c, good in _GOOD_CELLS.items())
+_COMPLETE_LINE = " AND ".join(f"{c} IS NOT NULL AND CAST({c} AS VARCHAR) NOT IN ({_TOKENS})" for c in _RAW_COLUMNS.split(", "))
+
+# Complete landed lines outside the excluded year, with the names of their malformed cells.
+JUDGED_LINES_SQL = f"""
+SELECT *, list_filter([{_BAD_CELLS}], lambda x: x IS NOT NULL) AS bad_columns
+FROM landed_scans WHERE year IS DISTINCT FROM '2015' AND {_COMPLETE_LINE}"""
+
+LOAD_RESENT_FILES_SQL = f"""
+SELECT line_id, source_file, CAST(week_date AS DATE) AS date, region, city,
+  CASE type WHEN 'organic' THEN '1' ELSE '0' END AS type, CAST(average_price AS DECIMAL(10,2)) AS average_price,
+  CAST(trunc(CAST(total_volume AS DOUBLE)) AS DECIMAL(10,2)) AS total_volume,
+  CAST(year(CAST(week_date AS DATE)) AS INTEGER) AS year
+FROM ({JUDGED_LINES_SQL})
+JOIN (SELECT source_file, MAX(delivered_at) AS delivered_at FROM landed_scans GROUP BY source_file) USING (source_file, delivered_at)
+WHERE len(bad_columns) = 0"""

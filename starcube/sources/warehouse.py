@@ -24,9 +24,12 @@ Table names and schemas:
   year, load_id, run_id)
 - ``type_dictionary`` (type, type_encoded): the saved label codes.
 - ``sales_rollups``: precomputed sums per time level, region and type, as of a commit.
+- ``merged_regions`` (region_id, survivor_id): members taken out of
+  ``dim_region`` and the ones that their facts point at now.
 - ``load_log`` (seq, load_id, run_id, first_sale, last_sale, fact_rows,
-  rejected_rows, replaces_all): one row per committed load attempt; it also
-  gives the next load's ids without a scan of the fact table.
+  rejected_rows, generation, source, delivered_at): one row per load and
+  committed attempt; it also gives the next load's ids without a scan of the
+  fact table.
 """
 
 from __future__ import annotations
@@ -46,6 +49,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampType,
 )
 
 
@@ -105,8 +109,10 @@ TABLE_SCHEMAS: dict[str, StructType] = {
             _long("rejected_rows"),
             _long("generation"),
             StructField("source", StringType(), True),
+            StructField("delivered_at", TimestampType(), True),
         ]
     ),
+    "merged_regions": StructType([_long("region_id"), _long("survivor_id")]),
 }
 
 FACT_PARTITIONS: tuple[str, ...] = ("year", "load_id", "run_id")
@@ -131,10 +137,17 @@ class Warehouse:
         except AnalysisException:
             return False
 
-    def read(self, table: str) -> DataFrame:
-        """Scan a table with its declared schema."""
+    def stored(self, table: str) -> DataFrame:
+        """Scan a table with its declared schema, merged region members included."""
         return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.path(table))
 
+    def read(self, table: str) -> DataFrame:
+        """The rows of a table; ``dim_region`` comes without the members merged into others."""
+        rows = self.stored(table)
+        if table == "dim_region" and self.exists("merged_regions"):
+            rows = rows.join(self.stored("merged_regions"), "region_id", "left_anti")
+        return rows
+
     def append(self, table: str, df: DataFrame) -> None:
         """Append rows to a dimension (or another unpartitioned table)."""
         df.select(*TABLE_SCHEMAS[table].fieldNames()).write.mode("append").parquet(self.path(table))
@@ -162,17 +175,24 @@ class Warehouse:
         self, load_id: int, run_id: str, first_sale: int, last_sale: int, fact_rows: int, rejected_rows: int,
         replaces_all: bool, source: str | None = None,
     ) -> int:
-        """Commit a written run by appending its log entry, the only step readers see; returns its number.
+        """Commit a written run as one load; returns the commit's number."""
+        load = [(load_id, first_sale, last_sale, fact_rows, rejected_rows, source)]
+        kinds = "load_id int, first_sale bigint, last_sale bigint, fact_rows bigint, rejected_rows bigint, source string"
+        return self.commit_loads(self.spark.createDataFrame(load, kinds).withColumn("delivered_at", F.lit(None)), run_id, replaces_all)
 
-        One load at a time may commit to a warehouse.
+    def commit_loads(self, loads: DataFrame, run_id: str, replaces_all: bool = False) -> int:
+        """Commit the loads that a run has written, all at once, by one file in the load log.
+
+        This is the only step that readers see. ``loads`` has the log's columns
+        but for ``seq``, ``run_id`` and ``generation``. One run at a time may
+        commit to a warehouse. Returns the commit's number.
         """
         top = self.load_log().agg(F.coalesce(F.max("seq"), F.lit(0)).alias("seq"), F.coalesce(F.max("generation"), F.lit(0)).alias("generation")).first()
-        seq, generation = top.seq + 1, top.generation + replaces_all
-        entry = [(seq, load_id, run_id, first_sale, last_sale, fact_rows, rejected_rows, generation, source)]
-        self.spark.createDataFrame(entry, TABLE_SCHEMAS["load_log"]).coalesce(1).write.mode("append").parquet(
-            self.path("load_log")
-        )
-        return seq
+        marks = {"seq": top.seq + 1, "run_id": run_id, "generation": top.generation + replaces_all}
+        entries = loads.withColumns({name: F.lit(value) for name, value in marks.items()})
+        typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in TABLE_SCHEMAS["load_log"].fields]
+        entries.select(*typed).coalesce(1).write.mode("append").parquet(self.path("load_log"))
+        return marks["seq"]
 
     def current_loads(self, as_of: int | None = None) -> DataFrame:
         """The latest committed attempt of every load of the latest generation; a replacing load begins a new one.
@@ -187,11 +207,11 @@ class Warehouse:
     def read_fact(self, as_of: int | None = None) -> DataFrame:
         """The facts of the current loads, or of those current at commit ``as_of`` (``FACT_COLUMNS``).
 
-        A semi join on the partition column ``run_id``: Spark prunes the
-        folders of superseded and uncommitted runs before it reads them.
+        A semi join on the partition columns ``load_id`` and ``run_id``: Spark
+        prunes the folders of superseded and uncommitted runs before it reads them.
         """
-        current = self.current_loads(as_of).select("run_id")
-        return self.read("fact_sales").join(current, "run_id", "left_semi").select(*FACT_COLUMNS)
+        current = self.current_loads(as_of).select("load_id", "run_id")
+        return self.read("fact_sales").join(current, ["load_id", "run_id"], "left_semi").select(*FACT_COLUMNS)
 
     def run_path(self, run_id: str, name: str) -> str:
         """Folder for intermediate output of one run; never shared between runs."""

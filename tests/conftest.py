@@ -13,7 +13,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-INPUT_TABLES = ("weekly_scans", "known_regions", "known_dates", "known_types", "region_levels")
+INPUT_TABLES = ("weekly_scans", "known_regions", "known_dates", "known_types", "region_levels", "landed_scans")
 
 
 @pytest.fixture(scope="session")

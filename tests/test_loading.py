@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from conftest import plan_text
 from starcube.plans.loading import facts_with_members, load_reconciliation, load_warehouse, seed_dimension
@@ -212,3 +213,40 @@ def test_running_total_keeps_rows_without_a_key(spark):
     rows = spark.createDataFrame([(None, 1, 5), (None, 2, 6), ("a", 1, 7)], "k string, o int, v int")
     got = running_total(rows, "v", ["k"], "o", "total", "bigint").collect()
     assert sorted(r["total"] for r in got) == [5, 7, 11]
+
+
+def test_a_file_delivered_again_replaces_only_its_own_facts(spark, scratch):
+    from starcube.plans.delivered_files import facts_with_lines, load_files
+    from starcube.plans.loading import save_dictionary
+
+    def delivery(file, day, *lines):
+        d = dt.datetime(2017, 2, day)
+        rows = [(*scan("2017-01-08", region, "c", "organic", "1", "5", d)[:-2], file, d, line) for line, region in lines]
+        return spark.createDataFrame(rows, StructType([*RAW_TEXT_SCHEMA.fields, StructField("line_id", LongType())]))
+
+    wh = create_warehouse(spark, f"{scratch}/wh-files")
+    save_dictionary(wh, spark.createDataFrame([("organic", 1)], "type string, type_encoded int"), None)
+    first = delivery("a", 1, (1, "x"), (2, "y")).union(delivery("b", 1, (3, "x")))
+    again = delivery("a", 3, (4, "z"))
+    assert [load_files(wh, lines) for lines in (first, again, again, first)] == [2, 1, 0, 0]
+    got = sorted((r["line_id"], r["source_file"], r["region"]) for r in facts_with_lines(wh).collect())
+    assert got == [(3, "b", "x"), (4, "a", "z")]
+
+
+def test_merged_regions_leave_no_fact_without_a_member(spark, scratch):
+    from starcube.plans.merging import merge_regions
+
+    days = {"port alden": 2, "Port Alden": 1, "Port Alden ": 3, "Elsewhere": 1}
+    rows = [scan("2017-01-08", name, "c", "organic", "1", "5", dt.datetime(2017, 1, day)) for name, day in days.items()]
+    raw_rows = spark.createDataFrame(rows, RAW_TEXT_SCHEMA)
+    result = load_warehouse(spark, raw_rows, f"{scratch}/wh-merged")
+    wh = result.warehouse
+    survivors = {r["region"]: (r["survivor"], r["facts"]) for r in merge_regions(wh, result.staged).collect()}
+    assert survivors == {name: ("Port Alden" if name == "port alden" else name, 1) for name in days}
+    merged = lambda: sorted(r["region"] for r in wh.read_fact().join(wh.read("dim_region"), "region_id").collect())
+    assert merged() == ["Elsewhere", "Port Alden", "Port Alden", "Port Alden "]
+    commit = wh.current_loads().agg({"seq": "max"}).first()[0]
+    merge_regions(wh, result.staged)
+    assert wh.current_loads().agg({"seq": "max"}).first()[0] == commit
+    load_warehouse(spark, raw_rows, wh.root)
+    assert merged() == sorted(days)

@@ -11,6 +11,8 @@ from starcube import jobs
 from starcube.plans import sql
 
 JOBS_WITH_SQL = {
+    "load_resent_files": (jobs.load_resent_files, sql.LOAD_RESENT_FILES_SQL),
+    "merge_region_members": (jobs.merge_region_members, sql.MERGE_REGION_MEMBERS_SQL),
     "region_hierarchy_totals": (jobs.region_hierarchy_totals, sql.REGION_HIERARCHY_TOTALS_SQL),
     "materialize_rollups": (jobs.materialize_rollups, sql.MATERIALIZE_ROLLUPS_SQL),
     "volume_by_size": (jobs.volume_by_size, sql.VOLUME_BY_SIZE_SQL),
