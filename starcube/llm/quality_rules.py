@@ -23,8 +23,8 @@ WINDOW = 5
 CLASSES = {"capital": "\\p{Lu}", "digit": "\\p{Nd}", "symbol": "[#*$%&|<>]", "other_sign": "[\\p{P}\\p{S}&&[^#*$%&|<>]]"}
 SHORT, COMMON = 4, 24
 MIN_CHARS, MIN_WORDS, MIN_CORPUS_WORDS = 200, 60, 5_000
-#: The least share of all words that a language needs for a reference, so there are at most 10,000 of them.
-MIN_SHARE = 1e-4
+#: The share of all words or documents that makes a language frequent, so there are at most 20,000 such.
+FREQUENT_SHARE = 1e-4
 MAX_CLASS_DISTANCE, MAX_WORD_DISTANCE = 0.3, 0.45
 
 
@@ -80,34 +80,43 @@ def measures(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 
 def language_references(measured: DataFrame) -> DataFrame:
-    """(lang, classes, common, shares) of each language with enough text.
+    """(ref_lang, frequent, ref_classes, common, ref_words) of each language.
 
-    ``classes`` and ``shares`` count characters by class and the ``common``
-    words, followed by all other words. One pass sums both over all documents.
+    ``ref_classes`` counts characters by class, ``ref_words`` the ``common``
+    words, followed by all other words. All three are null for a language with
+    little text. ``frequent`` languages hold ``FREQUENT_SHARE`` of all words or
+    documents.
     """
-    class_counts = F.transform(F.col("classes"), lambda n, i: F.struct(i.cast("string").alias("key"), n.cast("long").alias("n"), F.lit(True).alias("is_class")))
-    word_counts = F.transform(words(F.col("short")), lambda w: F.struct(w.alias("key"), F.lit(1).cast("long").alias("n"), F.lit(False).alias("is_class")))
-    total = F.array(F.struct(F.lit("").alias("key"), F.col("n_words").alias("n"), F.lit(False).alias("is_class")))
-    entries = measured.select("lang", F.explode(F.concat(class_counts, word_counts, total)).alias("e"))
-    sums = entries.groupBy("lang", "e.is_class", "e.key").agg(F.sum("e.n").alias("n"))
-    rank = F.row_number().over(Window.partitionBy("lang", "is_class").orderBy(F.desc("n"), "key"))
-    top = sums.withColumn("rank", F.when(F.col("is_class") | (F.col("key") == ""), 0).otherwise(rank)).where(F.col("rank") <= COMMON + 1)
-    one = top.groupBy("lang").agg(
-        F.array_sort(F.collect_list(F.when(F.col("is_class"), F.struct(F.col("key").cast("int").alias("i"), "n")))).alias("c"),
-        F.array_sort(F.collect_list(F.when(~F.col("is_class") & (F.col("key") != ""), F.struct("key", "n")))).alias("w"),
-        F.max(F.when(F.col("key") == "", F.col("n"))).alias("all_words"),
-    )
+    totals = measured.agg((F.sum("n_words") * FREQUENT_SHARE).alias("least_words"), (F.count(F.lit(1)) * FREQUENT_SHARE).alias("least_documents"))
+    classes = F.array(*(F.sum(F.col("classes")[i]) for i in range(len(CLASSES) + 2)))
+    sums = measured.groupBy(F.col("lang").alias("ref_lang")).agg(F.sum("n_words").alias("all_words"), F.count(F.lit(1)).alias("documents"), classes.alias("sums"))
+    counts = measured.select("lang", F.explode(words(F.col("short"))).alias("word")).groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    top = counts.withColumn("rank", rank).where(F.col("rank") <= COMMON).groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("word", "n"))).alias("w"))
     rest = F.array(F.col("all_words") - F.aggregate("w", F.lit(0).cast("long"), lambda a, x: a + x.n))
-    corpus = F.broadcast(measured.agg((F.sum("n_words") * MIN_SHARE).alias("least")))
-    enough = (F.col("all_words") >= MIN_CORPUS_WORDS) & (F.col("all_words") >= F.col("least"))
-    return one.join(corpus, enough).select(
-        F.col("lang").alias("ref_lang"),
-        F.transform("c", lambda x: x.n).alias("ref_classes"),
-        F.transform("w", lambda x: x.key).alias("common"),
-        F.concat(F.transform("w", lambda x: x.n), rest).alias("ref_words"),
+    enough = lambda value: F.when(F.col("all_words") >= MIN_CORPUS_WORDS, value)
+    return sums.join(top, F.col("ref_lang").eqNullSafe(F.col("lang")), "left").join(F.broadcast(totals)).select(
+        "ref_lang",
+        ((F.col("all_words") >= F.col("least_words")) | (F.col("documents") >= F.col("least_documents"))).alias("frequent"),
+        enough(F.col("sums")).alias("ref_classes"),
+        enough(F.transform("w", lambda x: x.word)).alias("common"),
+        enough(F.concat(F.transform("w", lambda x: x.n), rest)).alias("ref_words"),
     )
 
 
+def with_references(measured: DataFrame) -> DataFrame:
+    """``measured`` with the reference of each document's language.
+
+    Frequent languages are few, so theirs are broadcast. All others may be
+    many, but none has many documents, so these meet in a shuffle.
+    """
+    references = written(language_references(measured))
+    same = F.col("lang").eqNullSafe(F.col("ref_lang"))
+    frequent = F.broadcast(references.where("frequent"))
+    rare = measured.join(frequent, same, "left_anti").join(references.where("not frequent"), same)
+    return measured.join(frequent, same).unionByName(rare)
+
+
 def shannon_distance(a: Column, b: Column) -> Column:
     """The Jensen-Shannon distance of two histograms of equal length, between 0 and 1; null if either is empty."""
 
@@ -133,7 +142,7 @@ def apply_rules(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
     language are compared with each other.
     """
     measured = written(measures(documents, id_col, text_col, lang_col))
-    joined = measured.join(F.broadcast(language_references(measured)), F.col("lang").eqNullSafe(F.col("ref_lang")), "left")
+    joined = with_references(measured)
     left = lambda w: F.octet_length(F.replace(F.col("short"), F.concat(F.lit(" "), w, F.lit(" ")), F.lit("")))
     common = F.transform("common", lambda w: ((F.octet_length("short") - left(w)) / (F.octet_length(w) + 2)).cast("int"))
     word_counts = let(common, lambda c: F.concat(c, F.array(F.col("n_words").cast("int") - F.aggregate(c, F.lit(0), lambda a, b: a + b))))

@@ -7,7 +7,9 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
+from starcube.llm import quality_rules
 from starcube.llm.components import connected_components
 from starcube.llm.quality_rules import apply_rules
 from starcube.llm.simhash_dedup import close_links, linked_fingerprints, near_duplicates, star
@@ -121,6 +123,20 @@ def test_text_unlike_its_language_is_rejected(spark):
     assert [r.doc_id for r in rejected] == [len(words)]
 
 
+@pytest.mark.parametrize("share", [1e-4, 0.9])
+def test_small_language_is_judged_in_a_large_corpus(spark, monkeypatch, share):
+    # Texts and symbol noise made up for the test, as are the word counts of the large language.
+    small = [(i, " ".join(f"word{(i * j) % 97}x" for j in range(100)), "xx") for i in range(1, 61)]
+    noise = (0, " ".join(f"w{i}&&&$$$***" for i in range(80)), "xx")
+    large = [(i, "a few words", "en") for i in range(1000, 1100)]
+    plain = quality_rules.measures
+    counted = lambda *a: plain(*a).withColumn("n_words", F.when(F.col("lang") == "en", 1_000_000).otherwise(F.col("n_words")).cast("long"))
+    monkeypatch.setattr(quality_rules, "measures", counted)
+    monkeypatch.setattr(quality_rules, "FREQUENT_SHARE", share, raising=False)
+    found = {r.doc_id: r for r in apply_rules(spark.createDataFrame([*small, noise, *large], "doc_id long, text string, lang string")).collect()}
+    assert len(found) == 161 and found[0].class_distance > 0.3 and not found[0].kept
+
+
 @pytest.mark.parametrize("operator", [remove_repeated_passages, near_duplicates, apply_rules])
 def test_empty_tables_give_empty_results(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
