@@ -2,9 +2,10 @@
 
 Base rules count words and repeated passages. The verdict on what is left
 compares distributions: a document's shares of character classes and of its
-language's commonest short words, each against the shares in the whole corpus
+language's commonest words, each against the shares in the whole corpus
 of that language, by Jensen-Shannon distance (0 for equal shares, 1 for
-disjoint ones). Short texts have erratic shares, so minimum lengths guard both.
+disjoint ones). Short texts have erratic shares, so minimum lengths guard both,
+and the distance allowed between words rises as a text gets shorter.
 
 Everything is a DataFrame expression, and nothing but sums leaves a document's
 own row.
@@ -21,11 +22,14 @@ from starcube.llm.storage import written
 WINDOW = 5
 #: Patterns of the character classes beside white space; the rest is mostly small letters.
 CLASSES = {"capital": "\\p{Lu}", "digit": "\\p{Nd}", "symbol": "[#*$%&|<>]", "other_sign": "[\\p{P}\\p{S}&&[^#*$%&|<>]]"}
-SHORT, COMMON = 4, 24
+COMMON = 24
 MIN_CHARS, MIN_WORDS, MIN_CORPUS_WORDS = 200, 60, 5_000
 #: The share of all words or documents that makes a language frequent, so there are at most 20,000 such.
 FREQUENT_SHARE = 1e-4
-MAX_CLASS_DISTANCE, MAX_WORD_DISTANCE = 0.3, 0.45
+MAX_CLASS_DISTANCE = 0.3
+#: A text of n words may be as far as the root of MAX_WORD_DISTANCE² + WORD_NOISE / n. A text of 60 words or more
+#: without any common word is further away if these make up 24% of its language.
+MAX_WORD_DISTANCE, WORD_NOISE = 0.2, 5
 
 
 def window_hashes(tokens: Column, width: int = WINDOW) -> Column:
@@ -53,8 +57,8 @@ def measures(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """What the rules need of each document, from one pass over the texts.
 
     Returns doc_id, lang, n_words, word_chars, n_symbols, n_dup_lines,
-    n_repeat_words, classes (characters of each class) and short (the words of
-    up to ``SHORT`` characters, each between two spaces of its own).
+    n_repeat_words, classes (characters of each class) and lowered (the words in
+    lower case, parted by single spaces).
     """
     base = documents.select(F.col(id_col).alias("doc_id"), F.col(lang_col).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     split = base.withColumn("words", words(F.col("text")))
@@ -66,7 +70,7 @@ def measures(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text
         F.char_length("text").cast("long").alias("n_chars"),
         repeated_lines(F.col("text")).cast("long").alias("n_dup_lines"),
         window_hashes(F.col("words")).alias("hashes"),
-        F.array_join(F.transform(F.filter("words", lambda w: F.char_length(w) <= SHORT), lambda w: F.concat(F.lit(" "), w, F.lit(" "))), "").alias("short"),
+        F.lower(F.array_join("words", " ")).alias("lowered"),
         *(F.regexp_count("text", F.lit(pattern)).cast("long").alias(name) for name, pattern in CLASSES.items()),
     )
     named = [F.col(name) for name in CLASSES]
@@ -75,7 +79,7 @@ def measures(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text
         "doc_id", "lang", "n_words", "word_chars", F.col("symbol").alias("n_symbols"), "n_dup_lines",
         repeated_window_words(F.col("hashes")).cast("long").alias("n_repeat_words"),
         F.array(white, *named, F.col("word_chars") - sum(named[1:], named[0])).alias("classes"),
-        "short",
+        "lowered",
     )
 
 
@@ -90,7 +94,7 @@ def language_references(measured: DataFrame) -> DataFrame:
     totals = measured.agg((F.sum("n_words") * FREQUENT_SHARE).alias("least_words"), (F.count(F.lit(1)) * FREQUENT_SHARE).alias("least_documents"))
     classes = F.array(*(F.sum(F.col("classes")[i]) for i in range(len(CLASSES) + 2)))
     sums = measured.groupBy(F.col("lang").alias("ref_lang")).agg(F.sum("n_words").alias("all_words"), F.count(F.lit(1)).alias("documents"), classes.alias("sums"))
-    counts = measured.select("lang", F.explode(words(F.col("short"))).alias("word")).groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
+    counts = measured.select("lang", F.explode(F.split("lowered", " ")).alias("word")).where("word != ''").groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
     top = counts.withColumn("rank", rank).where(F.col("rank") <= COMMON).groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("word", "n"))).alias("w"))
     rest = F.array(F.col("all_words") - F.aggregate("w", F.lit(0).cast("long"), lambda a, x: a + x.n))
@@ -143,8 +147,10 @@ def apply_rules(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     measured = written(measures(documents, id_col, text_col, lang_col))
     joined = with_references(measured)
-    left = lambda w: F.octet_length(F.replace(F.col("short"), F.concat(F.lit(" "), w, F.lit(" ")), F.lit("")))
-    common = F.transform("common", lambda w: ((F.octet_length("short") - left(w)) / (F.octet_length(w) + 2)).cast("int"))
+    # Each word stands between two spaces of its own, so equal neighbours both count.
+    spaced = F.concat(F.lit(" "), F.replace(F.col("lowered"), F.lit(" "), F.lit("  ")), F.lit(" "))
+    left = lambda text, w: F.octet_length(F.replace(text, F.concat(F.lit(" "), w, F.lit(" ")), F.lit("")))
+    common = let(spaced, lambda text: F.transform("common", lambda w: ((F.octet_length(text) - left(text, w)) / (F.octet_length(w) + 2)).cast("int")))
     word_counts = let(common, lambda c: F.concat(c, F.array(F.col("n_words").cast("int") - F.aggregate(c, F.lit(0), lambda a, b: a + b))))
     counted = joined.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
@@ -152,5 +158,6 @@ def apply_rules(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
         F.when(F.col("n_words") >= MIN_WORDS, shannon_distance(word_counts, F.col("ref_words"))).alias("word_distance"),
     )
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    far = F.coalesce(F.col("class_distance") > MAX_CLASS_DISTANCE, F.lit(False)) | F.coalesce(F.col("word_distance") > MAX_WORD_DISTANCE, F.lit(False))
+    allowed = F.sqrt(MAX_WORD_DISTANCE**2 + WORD_NOISE / F.col("n_words"))
+    far = F.coalesce(F.col("class_distance") > MAX_CLASS_DISTANCE, F.lit(False)) | F.coalesce(F.col("word_distance") > allowed, F.lit(False))
     return counted.withColumn("base_failed", failed).withColumn("kept", ~failed & ~far)

@@ -123,6 +123,19 @@ def test_text_unlike_its_language_is_rejected(spark):
     assert [r.doc_id for r in rejected] == [len(words)]
 
 
+def test_text_without_its_languages_common_words_is_rejected(spark):
+    # Two languages made up for the test, whose 24 common words make up a quarter of each.
+    rng = np.random.default_rng(5)
+
+    def text(language, common=0.25, n=300):
+        return " ".join(f"{language}Common{rng.integers(24)}" if rng.random() < common else f"w{rng.integers(10**6)}" for _ in range(n))
+
+    clean = [(i, text("ab"[i % 2]), "ab"[i % 2]) for i in range(200)]
+    wrong = [(1000, text("b"), "a"), (1001, text("a"), "b"), (1002, text("a", 0), "a"), (1003, text("a", 0, 80), "a")]
+    rejected = apply_rules(spark.createDataFrame([*clean, *wrong], "doc_id long, text string, lang string")).where("not kept").collect()
+    assert sorted(r.doc_id for r in rejected) == [1000, 1001, 1002, 1003]
+
+
 @pytest.mark.parametrize("share", [1e-4, 0.9])
 def test_small_language_is_judged_in_a_large_corpus(spark, monkeypatch, share):
     # Texts and symbol noise made up for the test, as are the word counts of the large language.
