@@ -15,9 +15,25 @@ from starcube.llm.storage import written
 from starcube.operators.keys import stable
 
 
+ROW = "__row"
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique number ``ROW`` for each row, in the order of ids; rows without an id come last.
+
+    Unique ids are taken as they are. Otherwise the rows are sorted and
+    numbered, and written so that the numbers stay.
+    """
+    rows, ids = docs.agg(F.count(F.lit(1)), F.count_distinct("doc_id")).first()
+    if rows == ids:
+        return docs.withColumn(ROW, F.col("doc_id").cast("long"))
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"), F.rand(1))
+    return written(ordered.withColumn(ROW, F.monotonically_increasing_id()))
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` except those whose id is in ``rejected``; documents without an id stay."""
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` except the rows whose number is a ``doc_id`` of ``rejected``."""
+    return docs.join(rejected.select(F.col("doc_id").alias(ROW)), ROW, "left_anti").drop(ROW)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,17 +44,19 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_malformed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that pass the quality rules."""
-    return without(docs, quality_rules.apply_rules(docs).where("not kept"))
+    rows = keyed(docs)
+    return without(rows, quality_rules.apply_rules(rows, ROW).where("not kept")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    return without(docs, simhash_dedup.near_duplicates(docs).where("doc_id != component_id"))
+    """Keep one row of each group of near duplicates, one with the smallest id."""
+    rows = keyed(docs)
+    return without(rows, simhash_dedup.near_duplicates(rows, id_col=ROW).where("doc_id != component_id")).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document or place holds already."""
-    kept = substring_dedup.remove_repeated_passages(docs)
+    kept = substring_dedup.remove_repeated_passages(keyed(docs), id_col=ROW)
     return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 

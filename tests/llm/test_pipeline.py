@@ -1,4 +1,4 @@
-"""The whole pipeline over the smallest input."""
+"""The whole pipeline over the smallest input, and its stages on rows with repeated or missing ids."""
 
 import corpus_pipeline
 
@@ -8,3 +8,17 @@ def test_each_stage_keeps_the_columns_and_drops_no_unrejected_row(spark, small_d
     documents = spark.read.parquet(f"{small_dir}/documents.parquet")
     assert 0.5 * documents.count() < packed.count() <= documents.count()
     assert packed.select("doc_id").distinct().count() == packed.count()
+
+
+def test_rows_with_repeated_or_missing_ids_are_judged_one_by_one(spark):
+    # Texts made up for the test.
+    text = lambda name, n=60: " ".join(f"{name}{i}" for i in range(n))
+    frame = lambda *rows: spark.createDataFrame([(i, t, "xx", len(t)) for i, t in rows], "doc_id long, text string, lang string, n_chars long")
+    rows = lambda docs: sorted((r.doc_id or 0, r.text) for r in docs.collect())
+    mixed = frame((1, text("a")), (1, "too short"), (None, "short too"), (None, text("b")))
+    assert rows(corpus_pipeline.drop_malformed(spark, mixed, "")) == [(0, text("b")), (1, text("a"))]
+    copies = frame((None, text("a")), (2, text("a")), (2, text("a")), (3, text("a")), (None, text("b")), (None, text("b")))
+    assert rows(corpus_pipeline.drop_near_duplicates(spark, copies, "")) == [(0, text("b")), (2, text("a"))]
+    shared = frame((None, "x " + text("a")), (5, "y " + text("a")), (5, "z " + text("a")))
+    cut = rows(corpus_pipeline.cut_repeated_passages(spark, shared, ""))
+    assert [i for i, _ in cut] == [0, 5, 5] and sum("a30" in t for _, t in cut) == 1 and cut[0] == (0, "x")
