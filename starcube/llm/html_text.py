@@ -93,6 +93,7 @@ def close(stack: list[Element]) -> None:
             table.rows += [*it.rows, []]
             around.parts += it.parts
             return
+        it.parts = [_LINE, *it.parts, _LINE, aligned([row for row in it.rows if row]), _LINE]
     if it.tag == "table":
         it.parts += [_LINE, aligned([row for row in it.rows if row])]
     if it.tag == "li":

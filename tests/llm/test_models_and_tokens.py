@@ -144,6 +144,8 @@ def test_preferences_share_the_prompt(spark):
         ("<p>One<p>Two <b>bold</b><br>x", "One\n\nTwo bold\nx"),
         ("<ul><li>a<li>b<ol start=3><li>c<li>d</ol></ul>", "- a\n- b\n  3. c\n  4. d"),
         ("<table><tr><th>Name<th>No<tr><td>Kiwi<td>12</table>", "Name  No\nKiwi  12"),
+        ("a<tr><td>Kiwi<td>12</tr>b", "a\nKiwi  12\nb"),
+        ("<table><tr><td>x</table><tr><td>Kiwi</td><td>12</td></tr><tr><td>Fig<td>3", "x\n\nKiwi  12\nFig  3"),
         ("<title>t</title><script>'<p>'</script><div hidden>x</div><i style='display: none'>y</i>seen", "seen"),
         ("<pre>a  b\n c</pre>&lt;d&gt; &amp; e", "a  b\n c\n\n<d> & e"),
         ("a < b </i> <a title='x>y'>z", "a < b z"),
