@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcube.llm import byte_bpe, exact_topk, html_text, length_buckets, quality_classifier, quality_rules, simhash_dedup, substring_dedup
+from starcube.llm import byte_bpe, exact_topk, html_text, length_buckets, quality_classifier, quality_rules, simhash_dedup, substring_dedup, word_bpe
 from starcube.operators.keys import stable
 
 
@@ -72,6 +72,14 @@ def encode_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(packed, 256).alias("ids_sha256"), F.sha2(decoded, 256).alias("decoded_sha256"))
 
 
+def encode_words(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Digests of each document's ids under the lower-case word vocabulary and of the text they decode to."""
+    words = word_bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoded = word_bpe.encode(table(spark, input_dir, "documents").select("doc_id", "text"), words).select("doc_id", "ids")
+    digests = F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256")
+    return word_bpe.decode(encoded, words).select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), *digests)
+
+
 def apply_quality_rules(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's counts, distances to its language and verdict."""
     return quality_rules.apply_rules(table(spark, input_dir, "documents"))
