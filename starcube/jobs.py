@@ -5,7 +5,7 @@ export) and, for incremental loads, ``known_regions``, ``known_dates`` and
 ``known_types`` (members of an earlier load).
 
 Jobs that need the loaded warehouse load it once per session and input
-folder, into a fresh folder under the session's checkpoint folder
+folder, into a database of the catalog whose files lie under the session's checkpoint folder
 (``spark.checkpoint.dir``, shared storage on a cluster), and then read it:
 the OLAP reports run over the fact table and its dimensions, not over the
 raw export.
@@ -39,7 +39,7 @@ from starcube.plans.loading import (
     seed_dimension,
 )
 from starcube.plans.merging import merge_regions
-from starcube.plans.rollups import materialize_rollups as store_rollups
+from starcube.plans.rollups import materialize_rollups as store_rollups, read_rollups
 from starcube.plans.staging import (
     clean_labelled,
     complete_rows,
@@ -51,8 +51,8 @@ from starcube.plans.staging import (
 )
 from starcube.sources.report import Section, write_report
 from starcube.sources.scans import read_scan_csv, read_scan_export, type_raw_scans
-from starcube.sources.staged_csv import STAGED_COLUMNS, read_staged_csv, write_staged_csv
-from starcube.sources.warehouse import create_warehouse, new_run_id, register_views
+from starcube.sources.staged_csv import STAGED_COLUMNS, export_staged, read_export
+from starcube.sources.warehouse import PARTITIONS, Warehouse, create_warehouse, name_tables
 
 FACTS_BY_REGION_TYPE_YEAR = """
 SELECT region, type, year(date) AS year, count(*) AS facts, CAST(sum(total_volume) AS DECIMAL(20, 2)) AS total_volume
@@ -85,6 +85,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/starcube-{name}-{uuid.uuid4().hex}"
 
 
+def new_warehouse(spark: SparkSession) -> Warehouse:
+    """An empty warehouse in a database of its own."""
+    return create_warehouse(spark, f"scans_{uuid.uuid4().hex[:12]}", scratch_path(spark, "warehouse"))
+
+
+def type_codes(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame(TYPE_CODES, "type string, type_encoded int")
+
+
 def raw(spark: SparkSession, input_dir: str) -> DataFrame:
     return type_raw_scans(table(spark, input_dir, "weekly_scans"))
 
@@ -122,13 +131,12 @@ def loaded(spark: SparkSession, input_dir: str) -> LoadResult:
     with _lock:
         key = input_key(spark, export)
         if key not in _loads:
-            _loads[key] = load(spark, export, scratch_path(spark, "warehouse"))
+            _loads[key] = load(new_warehouse(spark), export)
         return _loads[key]
 
 
 def cube(spark: SparkSession, input_dir: str, columns=CUBE_COLUMNS) -> DataFrame:
-    result = loaded(spark, input_dir)
-    return warehouse_cube(result.warehouse, columns, result.commit)
+    return warehouse_cube(loaded(spark, input_dir).warehouse, columns)
 
 
 # Cleaning ---------------------------------------------------------------
@@ -163,9 +171,7 @@ def truncate_volumes(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def label_encode_type(spark: SparkSession, input_dir: str) -> DataFrame:
     """The fitted type dictionary (type, type_encoded), saved for later batches and read back."""
-    wh = create_warehouse(spark, scratch_path(spark, "warehouse"))
-    save_dictionary(wh, fit_type_dictionary(complete_rows(table(spark, input_dir, "weekly_scans"))), None)
-    return wh.read("type_dictionary")
+    return save_dictionary(new_warehouse(spark), fit_type_dictionary(complete_rows(table(spark, input_dir, "weekly_scans"))))
 
 
 def clean_scans(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -174,10 +180,10 @@ def clean_scans(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def clean_csv_export(spark: SparkSession, csv_dir: str) -> DataFrame:
-    """Staged rows from a folder of headed CSV files, written once and read back."""
-    path = scratch_path(spark, "staged")
-    clean_labelled(read_scan_csv(spark, csv_dir, every_column=True)).write.parquet(path)
-    rows = spark.read.parquet(path)
+    """Staged rows from a folder of headed CSV files, written as the table ``staged_scans`` and read back."""
+    wh = new_warehouse(spark)
+    wh.replace("staged_scans", clean_labelled(read_scan_csv(spark, csv_dir, every_column=True)))
+    rows = wh.read("staged_scans")
     return encode_type(rows, fit_type_dictionary(rows))
 
 
@@ -195,9 +201,9 @@ def preview_rows(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def export_staged_csv(spark: SparkSession, input_dir: str) -> DataFrame:
     """Staged rows written as a headed CSV folder and read back with the staged schema."""
-    path = scratch_path(spark, "staged-csv")
-    write_staged_csv(staged(spark, input_dir), path)
-    return read_staged_csv(spark, path)
+    wh = new_warehouse(spark)
+    export_staged(wh, staged(spark, input_dir))
+    return read_export(wh)
 
 
 def coerce_measures(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -292,7 +298,7 @@ def resolve_against_known(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def _incremental_dimension(spark: SparkSession, input_dir: str, name: str, known: str) -> DataFrame:
     dim = BY_NAME[name]
-    wh = create_warehouse(spark, scratch_path(spark, "warehouse"))
+    wh = new_warehouse(spark)
     seed_dimension(wh, dim.table, table(spark, input_dir, known), list(dim.members))
     added = insert_absent(dim.keys_of(staged(spark, input_dir)), wh.read(dim.table), dim.members, dim.id_col)
     wh.append(dim.table, added)
@@ -312,14 +318,12 @@ def incremental_date_load(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def load_fact(spark: SparkSession, input_dir: str) -> DataFrame:
     """The fact table of the load."""
-    result = loaded(spark, input_dir)
-    return result.warehouse.read_fact(result.commit).drop("load_id")
+    return loaded(spark, input_dir).warehouse.read("fact_sales").drop("load_id")
 
 
 def load_warehouse(spark: SparkSession, input_dir: str) -> DataFrame:
     """The loaded facts joined back to their members."""
-    result = loaded(spark, input_dir)
-    return facts_with_members(result.warehouse, result.commit).drop("load_id")
+    return facts_with_members(loaded(spark, input_dir).warehouse).drop("load_id")
 
 
 def check_constraints(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -337,12 +341,12 @@ def build_cube(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def incremental_load(spark: SparkSession, input_dir: str) -> DataFrame:
     """Load into a warehouse whose region, date and type dimensions hold the earlier members."""
-    wh = create_warehouse(spark, scratch_path(spark, "warehouse"))
+    wh = new_warehouse(spark)
     for name, known in (("region", "known_regions"), ("date", "known_dates"), ("type", "known_types")):
         dim = BY_NAME[name]
         seed_dimension(wh, dim.table, table(spark, input_dir, known), list(dim.members))
-    load(spark, table(spark, input_dir, "weekly_scans"), wh.root)
-    fact = wh.read_fact()
+    load(wh, table(spark, input_dir, "weekly_scans"))
+    fact = wh.read("fact_sales")
     return (
         fact.join(wh.read("dim_region"), "region_id")
         .join(wh.read("dim_date"), "date_id")
@@ -355,13 +359,12 @@ def load_in_two_batches(spark: SparkSession, input_dir: str) -> DataFrame:
     """Deliveries before 2018 loaded fresh, later ones appended; each fact with its batch."""
     export = table(spark, input_dir, "weekly_scans")
     split = F.lit(BATCH_SPLIT).cast("timestamp")
-    root = scratch_path(spark, "warehouse")
-    save_dictionary(create_warehouse(spark, root), spark.createDataFrame(TYPE_CODES, "type string, type_encoded int"), None)
-    load(spark, export.where(F.col("delivered_at") < split), root, replace=True, load_id=1)
-    result = load(spark, export.where(F.col("delivered_at") >= split), root, replace=False, load_id=2)
-    return facts_with_members(result.warehouse, result.commit).select(
-        "date", "region", "city", "type", "average_price", "total_volume", F.col("load_id").alias("batch")
-    )
+    wh = new_warehouse(spark)
+    save_dictionary(wh, type_codes(spark))
+    load(wh, export.where(F.col("delivered_at") < split))
+    second = load(wh, export.where(F.col("delivered_at") >= split), replace=False)
+    batch = F.when(F.col("load_id") == second.load_id, 2).otherwise(1).alias("batch")
+    return facts_with_members(wh).select("date", "region", "city", "type", "average_price", "total_volume", batch)
 
 
 def load_rejects(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -377,8 +380,7 @@ def load_rejects(spark: SparkSession, input_dir: str) -> DataFrame:
     path = scratch_path(spark, "resolved")
     mark_rows(resolve_ids(staged_with_price_text(spark, input_dir), dims)).write.parquet(path)
     kept, rejected = split_facts(number_rows(spark.read.parquet(path), "sale_id"))
-    wh = create_warehouse(spark, scratch_path(spark, "warehouse"))
-    wh.write_fact(fact_columns(kept, load_id=1), new_run_id())
+    new_warehouse(spark).replace("fact_sales", fact_columns(kept, load_id=1), PARTITIONS["fact_sales"])
     rejects = scratch_path(spark, "rejects")
     rejected.select(*STAGED_COLUMNS, *ID_COLUMNS).write.parquet(rejects)
     return spark.read.parquet(rejects)
@@ -386,24 +388,24 @@ def load_rejects(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def sql_after_reload(spark: SparkSession, input_dir: str) -> DataFrame:
     """Load the export twice into one warehouse, then sum its facts by region, type and year in plain SQL."""
-    export, root = table(spark, input_dir, "weekly_scans"), scratch_path(spark, "warehouse")
+    wh = new_warehouse(spark)
     for _ in range(2):
-        result = load(spark, export, root)
-    register_views(result.warehouse)
+        load(wh, table(spark, input_dir, "weekly_scans"))
+    name_tables(wh)
     return spark.sql(FACTS_BY_REGION_TYPE_YEAR)
 
 
 def load_resent_files(spark: SparkSession, input_dir: str) -> DataFrame:
     """Facts of the landed files' newest deliveries, each delivery loaded in its turn."""
-    wh = create_warehouse(spark, scratch_path(spark, "warehouse"))
-    save_dictionary(wh, spark.createDataFrame(TYPE_CODES, "type string, type_encoded int"), None)
+    wh = new_warehouse(spark)
+    save_dictionary(wh, type_codes(spark))
     delivered_files.load_in_turn(wh, table(spark, input_dir, "landed_scans"))
     return delivered_files.facts_with_lines(wh)
 
 
 def merge_region_members(spark: SparkSession, input_dir: str) -> DataFrame:
     """The surviving spelling of each region name, after a fresh warehouse was merged accordingly."""
-    result = load(spark, table(spark, input_dir, "weekly_scans"), scratch_path(spark, "warehouse"))
+    result = load(new_warehouse(spark), table(spark, input_dir, "weekly_scans"))
     return merge_regions(result.warehouse, result.staged)
 
 
@@ -451,7 +453,7 @@ def top_regions(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def cumulative_volume(spark: SparkSession, input_dir: str) -> DataFrame:
-    return reports.cumulative_volume(cube(spark, input_dir, ("region", "date", "total_volume", "sale_id")))
+    return reports.cumulative_volume_of(loaded(spark, input_dir).warehouse)
 
 
 def price_vs_adjacent_years(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -499,11 +501,8 @@ def region_spelling_collisions(spark: SparkSession, input_dir: str) -> DataFrame
 
 
 def dice_region_year_ci(spark: SparkSession, input_dir: str) -> DataFrame:
-    result = loaded(spark, input_dir)
-    wh = result.warehouse
-    return reports.dice_region_year_ci(
-        warehouse_cube(wh, ("region", "year", "total_volume"), result.commit), wh.read("dim_region").select("region")
-    )
+    wh = loaded(spark, input_dir).warehouse
+    return reports.dice_region_year_ci(warehouse_cube(wh, ("region", "year", "total_volume")), wh.read("dim_region").select("region"))
 
 
 # Report sink ---------------------------------------------------------------
@@ -560,11 +559,18 @@ def region_hierarchy_totals(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def volume_by_size(spark: SparkSession, input_dir: str) -> DataFrame:
     """Units sold per fruit and bag size, for each region and year."""
-    result = loaded(spark, input_dir)
-    return reports.volume_by_size(result.warehouse, result.commit)
+    return reports.volume_by_size(loaded(spark, input_dir).warehouse)
 
 
 def materialize_rollups(spark: SparkSession, input_dir: str) -> DataFrame:
     """Sales per time level, region and type in all combinations, stored in the warehouse."""
-    result = loaded(spark, input_dir)
-    return store_rollups(result.warehouse, result.commit)
+    return store_rollups(loaded(spark, input_dir).warehouse)
+
+
+def refresh_rollups(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The stored roll-ups after the landed deliveries were loaded in their turn, each of which kept them current."""
+    wh = new_warehouse(spark)
+    save_dictionary(wh, type_codes(spark))
+    store_rollups(wh)
+    delivered_files.load_in_turn(wh, table(spark, input_dir, "landed_scans"))
+    return read_rollups(wh)

@@ -37,13 +37,10 @@ CUBE_COLUMNS: tuple[str, ...] = (
 _DATE_LEVELS = {"date", "quarter", "month"}
 
 
-def warehouse_cube(wh: Warehouse, columns: Sequence[str] = CUBE_COLUMNS, as_of: int | None = None) -> DataFrame:
-    """Fact rows with ``columns`` (from ``CUBE_COLUMNS`` plus ``load_id`` and ``sale_id``), one row per fact.
-
-    ``as_of`` pins the commit to read; by default the warehouse's current loads are read.
-    """
+def warehouse_cube(wh: Warehouse, columns: Sequence[str] = CUBE_COLUMNS) -> DataFrame:
+    """Fact rows with ``columns`` (from ``CUBE_COLUMNS`` plus ``load_id`` and ``sale_id``), one row per fact."""
     wanted = set(columns)
-    cube = wh.read_fact(as_of)
+    cube = wh.read("fact_sales")
     if wanted & _DATE_LEVELS:
         cube = cube.join(wh.read(DATE.table), DATE.id_col)
     if "region" in wanted:

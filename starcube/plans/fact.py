@@ -61,6 +61,6 @@ def fact_columns(resolved: DataFrame, load_id: int | Column) -> DataFrame:
         *ID_COLUMNS,
         "average_price",
         "total_volume",
+        F.lit(load_id).cast("bigint").alias("load_id"),
         F.year("date").alias("year"),
-        F.lit(load_id).cast("int").alias("load_id"),
     )

@@ -2,75 +2,68 @@
 
 ``load_warehouse`` is the entry point: raw export in, seven tables out.
 
-1. create the warehouse folder and any absent table;
-2. clean the export into staged rows with the saved type dictionary (fitted
-   and saved on the first load) and write them once to this run's folder;
-3. insert the absent members of the six dimensions (their jobs run
+1. clean the export into staged rows with the saved type dictionary (fitted
+   and saved on the first load) and write them once;
+2. insert the absent members of the six dimensions (their jobs run
    concurrently);
-4. resolve each staged row's six ids, write the result once to the run's
-   folder, split kept and rejected rows, number the facts;
-5. run the data-quality rules over the dimensions and the new facts;
-6. write the facts under this run's own partition folders, then commit the
-   run in the load log: by default the committed load supersedes all earlier
-   ones (the fact is replaced); on request it is added beside them.
+3. resolve each staged row's six ids, write the result once, split kept and
+   rejected rows, number the facts;
+4. run the data-quality rules over the dimensions and the new facts;
+5. publish the facts: by default they replace the fact table; on request they
+   are added as a load of their own.
 
 Re-running, or restarting after a stop at any point, is safe: dimensions only
 gain absent members (so ids never change), the dictionary only gains unseen
-labels, and the facts of a load become visible only when its run commits, a
-re-run superseding the earlier attempt, so no fact is ever counted twice.
-Nothing is deleted: superseded runs stay on disk, unread.
+labels, and facts appear only once they are all written. A source that is
+loaded again takes the place of its earlier facts, so none is counted twice.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcube.functions import is_missing, null_if_missing
+from starcube.operators.cleaning import extend_label_dictionary
 from starcube.operators.keys import mark_rows, next_id, number_rows, stable
 from starcube.operators.quality import TableRules, check_constraints
+from starcube.plans.cube import warehouse_cube
 from starcube.plans.dimensions import DIMENSIONS, load_dimensions, read_dimensions
 from starcube.plans.fact import ID_COLUMNS, fact_columns, resolve_ids, split_facts
-from starcube.operators.cleaning import extend_label_dictionary
+from starcube.plans.rollups import materialize_rollups, refresh_rollups
 from starcube.plans.staging import EXCLUDED_YEAR, clean_labelled, encode_type, fit_type_dictionary
+from starcube.sources.scans import RAW_COLUMNS
 from starcube.sources.staged_csv import STAGED_COLUMNS
-from starcube.sources.warehouse import Warehouse, create_warehouse, new_run_id
+from starcube.sources.warehouse import PARTITIONS, Warehouse
+
+#: A load numbers its facts from its own multiple of this, so no load has to look at another's facts.
+SALES_PER_LOAD = 1 << 40
 
 
 @dataclass
 class LoadResult:
-    """What one load did. ``staged`` and ``rejected`` read this run's written rows."""
+    """What one load did. ``staged`` and ``rejected`` read the rows it has written."""
 
     warehouse: Warehouse
-    run_id: str
     load_id: int
     staged: DataFrame
     rejected: DataFrame
     checks: DataFrame
     members_added: dict[str, int]
-    fact_rows: int
-    rejected_rows: int
-    commit: int
-
-
-def saved_dictionary(wh: Warehouse) -> DataFrame | None:
-    """The type dictionary of earlier loads, or None before the first load."""
-    if not wh.exists("type_dictionary"):
-        return None
-    return wh.read("type_dictionary")
 
 
-def save_dictionary(wh: Warehouse, dictionary: DataFrame, previous: DataFrame | None) -> DataFrame:
-    """Append the labels ``previous`` lacked to the saved dictionary; returns the dictionary in use.
+def save_dictionary(wh: Warehouse, dictionary: DataFrame) -> DataFrame:
+    """Add the labels that the saved dictionary lacks; returns the dictionary in use.
 
-    The dictionary is append-only: codes once saved never change.
+    Codes once saved never change.
     """
-    fixed = stable(dictionary)
-    added = fixed if previous is None else fixed.join(previous.select("type"), "type", "left_anti")
+    added = stable(dictionary.join(wh.read("type_dictionary").select("type"), "type", "left_anti"))
     if added.take(1):
         wh.append("type_dictionary", added)
-    return fixed
+    return wh.read("type_dictionary")
 
 
 def warehouse_rules(wh: Warehouse, fact: DataFrame) -> list[TableRules]:
@@ -84,141 +77,82 @@ def warehouse_rules(wh: Warehouse, fact: DataFrame) -> list[TableRules]:
     return rules
 
 
-def next_load_id(wh: Warehouse) -> int:
-    """The id for a new appended load: one more than the largest current load id."""
-    return next_id(wh.current_loads(), "load_id")
-
-
-def load_id_of(wh: Warehouse, source: str | None) -> int:
-    """The id under which ``source`` was loaded before, else a new one."""
-    before = wh.current_loads().where(F.col("source") == source).agg(F.max("load_id")).first()[0]
-    return next_load_id(wh) if before is None else int(before)
-
+def load_key(wh: Warehouse, source: str) -> int:
+    """The number of the load from ``source``: the one it had before, or a new one."""
+    loads = wh.read("loads")
+    known = loads.where(F.col("source") == source).agg(F.min("load_id")).first()[0]
+    if known is not None:
+        return known
+    new = next_id(loads, "load_id")
+    wh.append("loads", wh.spark.createDataFrame([(new, source)], "load_id bigint, source string"))
+    return new
 
-def next_sale_id(wh: Warehouse, load_id: int) -> int:
-    """The first sale id for load ``load_id``: above every sale id of the other current loads.
 
-    Read from the load log (one row per committed load), not from the facts.
-    """
-    others = wh.current_loads().where(F.col("load_id") != load_id)
-    top = others.agg(F.max("last_sale")).first()[0]
-    return 1 if top is None else int(top) + 1
-
-
-def load_staged(
-    wh: Warehouse,
-    staged: DataFrame,
-    replace: bool = True,
-    load_id: int | None = None,
-    run_id: str | None = None,
-    parallel: bool = True,
-    source: str | None = None,
-) -> LoadResult:
+def load_staged(wh: Warehouse, staged: DataFrame, replace: bool = True, source: str | None = None, parallel: bool = True) -> LoadResult:
     """Load staged rows (already written once) into the dimensions and the fact.
 
-    ``source`` names what the rows came from. A load from a source that was
-    loaded before takes the place of the earlier one.
+    ``source`` names what the rows came from. An added load takes the place of
+    an earlier one from the same source; without a name it is always a new one.
     """
-    spark = wh.spark
-    run_id = run_id or new_run_id()
-    if load_id is None:
-        load_id = 1 if replace else load_id_of(wh, source)
     added = load_dimensions(wh, staged, parallel=parallel)
+    load_id = load_key(wh, source or ("whole export" if replace else f"unnamed {uuid.uuid4().hex}"))
 
-    # The resolved rows are written once to this run's folder as parquet (a
-    # compact columnar copy): the checks, the fact write and the rejects all
-    # read it. Each row's place is stored with it, so its sale id can't change.
-    resolved_path = wh.run_path(run_id, "resolved")
+    # The checks, the fact table and the rejects all read this one copy. Each
+    # row's place is stored with it, so its sale id can't change.
+    resolved_path = wh.new_folder("resolved")
     mark_rows(resolve_ids(staged, read_dimensions(wh))).write.parquet(resolved_path)
+    resolved = number_rows(wh.spark.read.parquet(resolved_path), "sale_id", (load_id - 1) * SALES_PER_LOAD + 1)
+    kept, rejected = split_facts(resolved)
+    facts = fact_columns(kept, load_id)
+
+    checks = wh.spark.createDataFrame(check_constraints(warehouse_rules(wh, facts)).collect(), "table_name string, rule string, violations bigint")
     if replace:
-        first_sale = 1
+        wh.replace("fact_sales", facts, PARTITIONS["fact_sales"])
+        if wh.exists("sales_rollups"):
+            materialize_rollups(wh)
     else:
-        first_sale = next_sale_id(wh, load_id)
-    resolved = number_rows(spark.read.parquet(resolved_path), "sale_id", first_sale)
-    kept, rejected = split_facts(resolved)
-    fact = fact_columns(kept, load_id)
-
-    checks = spark.createDataFrame(check_constraints(warehouse_rules(wh, fact)).collect(), "table_name string, rule string, violations bigint")
-    wh.write_fact(fact, run_id)
-
-    rejected_out = rejected.select(*STAGED_COLUMNS, *ID_COLUMNS)
-    written = wh.read("fact_sales").where(F.col("run_id") == run_id).count()
-    counts = spark.read.parquet(resolved_path).agg(
-        F.count_if(F.col("date_id").isNotNull() & F.col("product_id").isNotNull() & F.col("type_id").isNotNull()
-                   & F.col("region_id").isNotNull() & F.col("bags_id").isNotNull() & F.col("city_id").isNotNull()).alias("kept"),
-        F.count(F.lit(1)).alias("all"),
-    ).first()
-    fact_rows, rejected_rows = int(counts["kept"]), int(counts["all"] - counts["kept"])
-    if written != fact_rows:
-        raise RuntimeError(f"{written} facts were written for {fact_rows} resolved rows; nothing was committed")
-    last_sale = first_sale + fact_rows + rejected_rows - 1
-    commit = wh.commit_load(load_id, run_id, first_sale, last_sale, fact_rows, rejected_rows, replace, source)
-    return LoadResult(
-        warehouse=wh,
-        run_id=run_id,
-        load_id=load_id,
-        staged=staged,
-        rejected=rejected_out,
-        checks=checks,
-        members_added=added,
-        fact_rows=fact_rows,
-        rejected_rows=rejected_rows,
-        commit=commit,
-    )
+        wh.put("fact_sales", facts, [load_id])
+        refresh_rollups(wh, [load_id])
+    return LoadResult(wh, load_id, staged, rejected.select(*STAGED_COLUMNS, *ID_COLUMNS), checks, added)
 
 
-def stage_into(wh: Warehouse, raw_text: DataFrame, run_id: str, year: int = EXCLUDED_YEAR) -> DataFrame:
-    """Clean the raw export and write the rows once for this run; returns them encoded with the saved dictionary.
+def stage_into(wh: Warehouse, raw_text: DataFrame, year: int = EXCLUDED_YEAR) -> DataFrame:
+    """Clean the raw export and write the rows once; returns them encoded with the saved dictionary.
 
     The export is read in a single pass: rows are written with their type
     label, and the dictionary is fitted (or extended) from the written
     copy's label column alone, then applied on read as a literal lookup.
     """
-    path = wh.run_path(run_id, "staged")
+    path = wh.new_folder("staged")
     clean_labelled(raw_text, year, keep_price_text=True).write.parquet(path)
     written = wh.spark.read.parquet(path)
-    previous = saved_dictionary(wh)
-    if previous is None:
-        dictionary = fit_type_dictionary(written)
+    saved = wh.read("type_dictionary")
+    if saved.take(1):
+        dictionary = extend_label_dictionary(saved, written, "type", "type_encoded")
     else:
-        dictionary = extend_label_dictionary(previous, written, "type", "type_encoded")
-    dictionary = save_dictionary(wh, dictionary, previous)
-    return encode_type(written, dictionary, keep_price_text=True)
+        dictionary = fit_type_dictionary(written)
+    return encode_type(written, save_dictionary(wh, dictionary), keep_price_text=True)
 
 
-def load_warehouse(
-    spark: SparkSession,
-    raw_text: DataFrame,
-    root: str,
-    replace: bool = True,
-    load_id: int | None = None,
-    parallel: bool = True,
-) -> LoadResult:
-    """Clean ``raw_text`` (the export as read, all text) and load it into the warehouse at ``root``.
+def load_warehouse(wh: Warehouse, raw_text: DataFrame, replace: bool = True, source: str | None = None, parallel: bool = True) -> LoadResult:
+    """Clean ``raw_text`` (the export as read, all text) and load it into the warehouse.
 
     ``replace=True`` (the default) replaces the fact table; ``replace=False``
-    appends this load's facts as a new load id.
+    adds the facts as the load of ``source``.
     """
-    wh = create_warehouse(spark, root)
-    run_id = new_run_id()
-    staged = stage_into(wh, raw_text, run_id)
-    return load_staged(wh, staged, replace=replace, load_id=load_id, run_id=run_id, parallel=parallel)
+    return load_staged(wh, stage_into(wh, raw_text), replace, source, parallel)
 
 
 def seed_dimension(wh: Warehouse, table: str, members: DataFrame, key: list[str]) -> None:
     """Add earlier members (with their own ids) to a dimension, skipping keys it already has."""
-    existing = wh.read(table)
-    fresh = stable(members.join(existing.select(*key), key, "left_anti"))
+    fresh = stable(members.join(wh.read(table).select(*key), key, "left_anti"))
     if fresh.take(1):
         wh.append(table, fresh)
 
 
-def facts_with_members(wh: Warehouse, as_of: int | None = None) -> DataFrame:
+def facts_with_members(wh: Warehouse) -> DataFrame:
     """Each fact joined back to its members: date, region, city, type, price, volume, year, load_id."""
-    from starcube.plans.cube import warehouse_cube
-
-    columns = ("date", "region", "city", "type", "average_price", "total_volume", "year", "load_id")
-    return warehouse_cube(wh, columns, as_of)
+    return warehouse_cube(wh, ("date", "region", "city", "type", "average_price", "total_volume", "year", "load_id"))
 
 
 def load_reconciliation(raw_text: DataFrame, result: LoadResult, year: int = EXCLUDED_YEAR) -> DataFrame:
@@ -228,9 +162,6 @@ def load_reconciliation(raw_text: DataFrame, result: LoadResult, year: int = EXC
     same exclusion and completeness tests staging applies; the staged and
     fact figures from the rows this load wrote.
     """
-    from starcube.functions import is_missing, null_if_missing
-    from starcube.sources.scans import RAW_COLUMNS
-
     excluded = null_if_missing("year").try_cast("int").eqNullSafe(F.lit(year))
     any_missing = F.lit(False)
     for c in RAW_COLUMNS:
@@ -244,7 +175,7 @@ def load_reconciliation(raw_text: DataFrame, result: LoadResult, year: int = EXC
         F.count(F.lit(1)).alias("staged_rows"),
         F.coalesce(F.sum("total_volume"), F.lit(0)).cast("bigint").alias("staged_volume"),
     )
-    fact = result.warehouse.read("fact_sales").where(F.col("run_id") == result.run_id)
+    fact = result.warehouse.read("fact_sales").where(F.col("load_id") == result.load_id)
     fact_counts = fact.agg(
         F.count(F.lit(1)).alias("fact_rows"),
         F.coalesce(F.sum("total_volume"), F.lit(0)).cast("decimal(20,2)").alias("fact_volume"),

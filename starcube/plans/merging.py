@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from starcube.functions.text import fold_text
 from starcube.operators.keys import stable
-from starcube.sources.warehouse import Warehouse, new_run_id
+from starcube.plans.rollups import refresh_rollups
+from starcube.sources.warehouse import Warehouse
 
 
 def surviving_regions(members: DataFrame, staged: DataFrame) -> DataFrame:
@@ -26,33 +27,26 @@ def merge_regions(wh: Warehouse, staged: DataFrame) -> DataFrame:
     """Point all facts of region spellings that fold alike at one member and take the others out of ``dim_region``.
 
     ``staged`` tells when each spelling was first delivered. Only loads with a
-    fact to change are written anew. The facts are committed before the members
-    go, so a merge that was stopped can be run again; merging again changes
-    nothing. Returns (region, survivor, facts, total_volume) for each member
-    and its facts before the merge.
+    fact to change are written anew. The facts change before the members go, so
+    a merge that was stopped can be run again; merging again changes nothing.
+    Returns (region, survivor, facts, total_volume) for each member and its
+    facts before the merge.
     """
     regions = stable(surviving_regions(wh.read("dim_region"), staged))
     merged = regions.where("region_id != survivor_id").select("region_id", "survivor_id")
-    facts = wh.read_fact()
+    facts = wh.read("fact_sales")
     sums = facts.groupBy("region_id").agg(F.count("*").alias("facts"), F.sum("total_volume").alias("total_volume"))
-    report = regions.join(sums, "region_id", "left").select(
+    report = stable(regions.join(sums, "region_id", "left").select(
         "region", "survivor", F.coalesce("facts", F.lit(0)).alias("facts"),
         F.coalesce("total_volume", F.lit(0)).cast("decimal(20,2)").alias("total_volume"),
-    )
-    report = stable(report)
+    ))
     if not merged.take(1):
         return report
 
-    touched = stable(facts.join(merged, "region_id", "left_semi").select("load_id").distinct())
-    if touched.take(1):
-        run_id = new_run_id()
-        moved = facts.join(touched, "load_id", "left_semi").join(merged, "region_id", "left")
-        wh.write_fact(moved.withColumn("region_id", F.coalesce("survivor_id", "region_id")), run_id)
-        loads = stable(wh.current_loads().join(touched, "load_id", "left_semi"))
-        written = wh.read("fact_sales").where(F.col("run_id") == run_id).count()
-        expected = loads.agg(F.sum("fact_rows")).first()[0]
-        if written != expected:
-            raise RuntimeError(f"{written} facts were written for {expected}; nothing was committed")
-        wh.commit_loads(loads, run_id)
-    wh.append("merged_regions", merged)
+    loads = [r["load_id"] for r in facts.join(merged, "region_id", "left_semi").select("load_id").distinct().collect()]
+    if loads:
+        moved = facts.where(F.col("load_id").isin(loads)).join(merged, "region_id", "left")
+        wh.put("fact_sales", moved.withColumn("region_id", F.coalesce("survivor_id", "region_id")), loads)
+        refresh_rollups(wh, loads)
+    wh.replace("dim_region", wh.read("dim_region").join(merged, "region_id", "left_anti"))
     return report

@@ -98,6 +98,20 @@ def cumulative_volume(cube: DataFrame) -> DataFrame:
     return with_total.orderBy("region", "date", *spread).select("region", "date", "cumulative_volume")
 
 
+def cumulative_volume_of(wh: Warehouse) -> DataFrame:
+    """``cumulative_volume`` over a warehouse's facts.
+
+    The facts are summed by their ids. Names and dates join these few sums only,
+    and the totals go back to the facts by id.
+    """
+    facts, ids = wh.read("fact_sales"), ["region_id", "date_id"]
+    sums = facts.groupBy(*ids).agg(F.sum(VOLUME).alias(VOLUME))
+    named = sums.join(wh.read("dim_region"), "region_id").join(wh.read("dim_date"), "date_id")
+    totals = running_total(named, VOLUME, ["region"], "date", "cumulative_volume")
+    with_total = facts.select("sale_id", *ids).join(totals.select(*ids, "region", "date", "cumulative_volume"), ids)
+    return with_total.orderBy("region", "date", "sale_id").select("region", "date", "cumulative_volume")
+
+
 def price_vs_adjacent_years(cube: DataFrame, focus: int = 2017, lo: int = 2016, hi: int = 2018) -> DataFrame:
     """(region, year, avg_price, avg_price_prev_year, avg_price_next_year) for the focus year.
 
@@ -209,8 +223,8 @@ def region_hierarchy_totals(staged: DataFrame, levels: DataFrame) -> DataFrame:
 SIZES = ("plu_code_4046", "plu_code_4225", "plu_code_4770", "small_bags", "large_bags", "xlarge_bags")
 
 
-def volume_by_size(wh: Warehouse, as_of: int | None = None) -> DataFrame:
+def volume_by_size(wh: Warehouse) -> DataFrame:
     """(region, year, size, units): units of each fruit and bag size over the facts, zero included."""
-    facts = wh.read_fact(as_of).join(wh.read("dim_product"), "product_id").join(wh.read("dim_bags"), "bags_id")
+    facts = wh.read("fact_sales").join(wh.read("dim_product"), "product_id").join(wh.read("dim_bags"), "bags_id")
     sums = facts.groupBy("region_id", "year").agg(*[F.sum(c).alias(c) for c in SIZES])
     return sums.join(wh.read("dim_region"), "region_id").unpivot(["region", "year"], list(SIZES), "size", "units")

@@ -397,3 +397,9 @@ SELECT line_id, source_file, CAST(week_date AS DATE) AS date, region, city,
 FROM ({JUDGED_LINES_SQL})
 JOIN (SELECT source_file, MAX(delivered_at) AS delivered_at FROM landed_scans GROUP BY source_file) USING (source_file, delivered_at)
 WHERE len(bad_columns) = 0"""
+
+
+REFRESH_ROLLUPS_SQL = f"""
+SELECT year, quarter, month, region, type, COUNT(*) AS facts, {_VOL}, {_MEAN_PRICE} AS avg_price
+FROM (SELECT *, CAST(quarter(date) AS INTEGER) AS quarter, CAST(month(date) AS INTEGER) AS month FROM ({LOAD_RESENT_FILES_SQL}))
+GROUP BY GROUPING SETS ((), (year), (year, quarter), (year, quarter, month)), CUBE (region, type)"""

@@ -8,6 +8,9 @@ numeric fields their types.
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
@@ -45,10 +48,9 @@ RAW_TEXT_SCHEMA = StructType(
 )
 
 # Header names of the original CSV layout mapped to our column names. The index
-# column has a blank header, which pandas calls 'Unnamed: 0' and Spark '_c0'.
+# column has a blank header, which pandas calls 'Unnamed: 0'.
 EXPORT_HEADERS: dict[str, str] = {
     "": "row_no",
-    "_c0": "row_no",
     "Unnamed: 0": "row_no",
     "Date": "week_date",
     "AveragePrice": "average_price",
@@ -72,31 +74,44 @@ def read_scan_export(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW_TEXT_SCHEMA).parquet(path)
 
 
-def read_scan_csv(spark: SparkSession, path: str, every_column: bool = False) -> DataFrame:
+CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8", "escape": '"'}
+
+
+def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files under ``path``, those with the same header line together."""
+    lines = spark.read.text(path).select("_metadata.file_path", "_metadata.file_block_start", "value", F.monotonically_increasing_id().alias("at"))
+    headers = lines.where("file_block_start = 0").groupBy("file_path").agg(F.min_by("value", "at").alias("header"))
+    return [r["files"] for r in headers.groupBy("header").agg(F.collect_list("file_path").alias("files")).collect()]
+
+
+def read_scan_csv(spark: SparkSession, path: str, every_column: bool = False, line_breaks: bool = True) -> DataFrame:
     """Read exports in the original headed CSV layout, all fields as text.
 
-    Headers are mapped to our column names by ``EXPORT_HEADERS``; the index
-    column is accepted under any of its names. When the file carries no landing
-    path or delivery time, they come from the file's own metadata (path and
+    Each file's own header tells which column is which, by ``EXPORT_HEADERS``;
+    the index column is accepted under any of its names. When a file carries no
+    landing path or delivery time, they come from its metadata (path and
     modification time). An export without a city column (the original
     layout) names each row's city by its region text, so its rows stay
     complete and city reports fall back to regions. No whitespace is trimmed, and
-    a doubled quote inside a quoted field is one quote, and a quoted field may
-    hold line breaks. An export that lacks any other column is an error; with
-    ``every_column`` the city, path and time must be there too. The files of one
-    folder share one header.
+    a doubled quote inside a quoted field is one quote. A file that lacks any
+    other column is an error; with ``every_column`` the city, path and time
+    must be there too.
+
+    A quoted field may hold line breaks, so one task reads a whole file. Turn
+    ``line_breaks`` off where none does, and large files are read in parts.
     """
-    df = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("encoding", "UTF-8")
-        .option("escape", '"')
-        .option("multiLine", True)
-        .csv(path)
-    )
-    renamed = df.select([F.col(f"`{c}`").alias(EXPORT_HEADERS.get(c, c)) for c in df.columns])
+    exports = [_read_with_header(spark, files, every_column, line_breaks) for files in files_by_header(spark, path)]
+    if not exports:
+        raise ValueError(f"{path} holds no export")
+    return reduce(DataFrame.unionByName, exports)
+
+
+def _read_with_header(spark: SparkSession, files: list[str], every_column: bool, line_breaks: bool) -> DataFrame:
+    """The rows of files that share one header."""
+    df = spark.read.options(**CSV_OPTIONS, multiLine=line_breaks).csv(files)
+    # Spark names a column with a blank header after its place: _c0, _c1, ...
+    headers = ["" if re.fullmatch(r"_c\d+", c) else c for c in df.columns]
+    renamed = df.select([F.col(f"`{c}`").alias(EXPORT_HEADERS.get(header, header)) for c, header in zip(df.columns, headers)])
     cols = set(RAW_COLUMNS) if every_column else set(renamed.columns)
     if "source_file" not in cols:
         renamed = renamed.withColumn("source_file", F.col("_metadata.file_path"))
@@ -106,7 +121,7 @@ def read_scan_csv(spark: SparkSession, path: str, every_column: bool = False) ->
         renamed = renamed.withColumn("city", F.col("region"))
     missing = [c for c in RAW_COLUMNS if c not in renamed.columns]
     if missing:
-        raise ValueError(f"{path} lacks the export columns {missing}")
+        raise ValueError(f"{files[0]} lacks the export columns {missing}")
     return renamed.select(
         *[F.col(c).cast("string") if c != "delivered_at" else F.col(c).cast("timestamp") for c in RAW_COLUMNS]
     )

@@ -22,6 +22,7 @@ from pyspark.sql.types import (
 )
 
 from starcube.sources.scans import VOLUME_COLUMNS
+from starcube.sources.warehouse import Warehouse, ddl
 
 STAGED_SCHEMA = StructType(
     [
@@ -48,6 +49,8 @@ _CSV_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "escape": '"',
 }
+# A header that differs from the schema, or a value of another type, fails.
+_STRICT = {"enforceSchema": "false", "mode": "FAILFAST"}
 
 
 _LINE_BREAKS = [("%", "%25"), ("\n", "%0A"), ("\r", "%0D")]
@@ -63,7 +66,7 @@ def _replaced(field: StructField, pairs: list[tuple[str, str]]) -> Column:
 
 
 def write_staged_csv(staged: DataFrame, path: str) -> None:
-    """Write staged rows as a new headed CSV folder (it must not exist yet); no index column.
+    """Write staged rows as a new headed CSV folder (which must not exist yet); no index column.
 
     Line breaks inside a text are written as %0A and %0D, and % itself as %25,
     so that every row is one line and large files can be read in parts.
@@ -71,14 +74,24 @@ def write_staged_csv(staged: DataFrame, path: str) -> None:
     staged.select(*(_replaced(f, _LINE_BREAKS) for f in STAGED_SCHEMA)).write.options(**_CSV_OPTIONS).csv(path)
 
 
-def read_staged_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a staged CSV folder by column name with the staged schema."""
-    rows = (
-        spark.read.options(**_CSV_OPTIONS)
-        .option("enforceSchema", "false")
-        .option("mode", "FAILFAST")
-        .schema(STAGED_SCHEMA)
-        .csv(path)
-    )
+def with_line_breaks(rows: DataFrame) -> DataFrame:
+    """Rows as they were before ``write_staged_csv``."""
     back = [(new, old) for old, new in reversed(_LINE_BREAKS)]
     return rows.select(*(_replaced(f, back) for f in STAGED_SCHEMA))
+
+
+def read_staged_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a staged CSV folder by column name with the staged schema."""
+    return with_line_breaks(spark.read.options(**_CSV_OPTIONS, **_STRICT).schema(STAGED_SCHEMA).csv(path))
+
+
+def export_staged(wh: Warehouse, staged: DataFrame, table: str = "staged_csv") -> None:
+    """Write staged rows as CSV files and make them the content of a catalog table, in place of an earlier export."""
+    path = wh.new_folder(table)
+    write_staged_csv(staged, path)
+    wh.publish(table, ddl(staged.select(*STAGED_COLUMNS)), path, using="csv", options=_CSV_OPTIONS | _STRICT)
+
+
+def read_export(wh: Warehouse, table: str = "staged_csv") -> DataFrame:
+    """The staged rows of the newest export."""
+    return with_line_breaks(wh.read(table))

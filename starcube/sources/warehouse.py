@@ -1,261 +1,146 @@
-"""The warehouse: a folder of parquet tables forming the star schema.
-
-Each table is a parquet folder under the warehouse root, and nothing in it is
-ever deleted or overwritten: every write appends. Dimensions gain new members
-only. The fact table is partitioned by ``year`` (so year slices prune whole
-folders), ``load_id`` and ``run_id`` (the attempt that wrote the rows). A load
-first writes its facts under its own new run folders, then commits by
-appending one row to ``load_log``; readers see only the facts of current,
-committed loads (``read_fact``). Replacing the facts commits a load that
-supersedes all earlier ones; re-running a load commits a newer attempt of the
-same load id. Either way the superseded rows stay on disk, unread, and a
-stop before the commit leaves the warehouse as it was.
-
-Table names and schemas:
-
-- ``dim_date``     (date_id, date)
-- ``dim_product``  (product_id, plu_code_4046, plu_code_4225, plu_code_4770)
-- ``dim_type``     (type_id, type)  -- the type code as text, at most 20 characters
-- ``dim_region``   (region_id, region)  -- at most 50 characters
-- ``dim_bags``     (bags_id, small_bags, large_bags, xlarge_bags)
-- ``dim_city``     (city_id, city_name)
-- ``fact_sales``   (sale_id, date_id, product_id, type_id, region_id, bags_id,
-  city_id, average_price decimal(10,2), total_volume decimal(10,2); partitions
-  year, load_id, run_id)
-- ``type_dictionary`` (type, type_encoded): the saved label codes.
-- ``sales_rollups``: precomputed sums per time level, region and type, as of a commit.
-- ``merged_regions`` (region_id, survivor_id): members taken out of
-  ``dim_region`` and the ones that their facts point at now.
-- ``load_log`` (seq, load_id, run_id, first_sale, last_sale, fact_rows,
-  rejected_rows, generation, source, delivered_at): one row per load and
-  committed attempt; it also gives the next load's ids without a scan of the
-  fact table.
+"""The warehouse: the tables of the star schema, in one database of Spark's catalog.
+
+Every table can be read by its name from any session that shares the catalog,
+for example ``SELECT * FROM scans.fact_sales``. The names are views. Behind each
+lies a stored table with a name of its own, so replacing a table means writing
+a new one and moving the view to it, in one step that readers never see half
+done. Facts are partitioned by load and year; loading a source again points the
+load's partitions to its new files. Files that are no longer read stay where
+they are: the library deletes none.
+
+A catalog that outlives the application, such as a Hive metastore, keeps the
+warehouse between applications. Spark's in-memory catalog keeps it as long as
+the application runs. One load at a time may write to a warehouse.
 """
 
 from __future__ import annotations
 
 import uuid
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DateType,
-    DecimalType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
-
-
-def _long(name: str) -> StructField:
-    return StructField(name, LongType(), True)
 
-
-TABLE_SCHEMAS: dict[str, StructType] = {
-    "dim_date": StructType([_long("date_id"), StructField("date", DateType(), True)]),
-    "dim_product": StructType(
-        [_long("product_id"), _long("plu_code_4046"), _long("plu_code_4225"), _long("plu_code_4770")]
-    ),
-    "dim_type": StructType([_long("type_id"), StructField("type", StringType(), True)]),
-    "dim_region": StructType([_long("region_id"), StructField("region", StringType(), True)]),
-    "dim_bags": StructType([_long("bags_id"), _long("small_bags"), _long("large_bags"), _long("xlarge_bags")]),
-    "dim_city": StructType([_long("city_id"), StructField("city_name", StringType(), True)]),
-    "fact_sales": StructType(
-        [
-            _long("sale_id"),
-            _long("date_id"),
-            _long("product_id"),
-            _long("type_id"),
-            _long("region_id"),
-            _long("bags_id"),
-            _long("city_id"),
-            StructField("average_price", DecimalType(10, 2), True),
-            StructField("total_volume", DecimalType(10, 2), True),
-            StructField("year", IntegerType(), True),
-            StructField("load_id", IntegerType(), True),
-            StructField("run_id", StringType(), True),
-        ]
-    ),
-    "type_dictionary": StructType(
-        [StructField("type", StringType(), True), StructField("type_encoded", IntegerType(), True)]
-    ),
-    "sales_rollups": StructType(
-        [
-            StructField("year", IntegerType(), True),
-            StructField("quarter", IntegerType(), True),
-            StructField("month", IntegerType(), True),
-            StructField("region", StringType(), True),
-            StructField("type", StringType(), True),
-            _long("facts"),
-            StructField("total_volume", DecimalType(20, 2), True),
-            StructField("avg_price", DecimalType(14, 6), True),
-            _long("commit"),
-        ]
-    ),
-    "load_log": StructType(
-        [
-            _long("seq"),
-            StructField("load_id", IntegerType(), True),
-            StructField("run_id", StringType(), True),
-            _long("first_sale"),
-            _long("last_sale"),
-            _long("fact_rows"),
-            _long("rejected_rows"),
-            _long("generation"),
-            StructField("source", StringType(), True),
-            StructField("delivered_at", TimestampType(), True),
-        ]
-    ),
-    "merged_regions": StructType([_long("region_id"), _long("survivor_id")]),
+MEASURES = "average_price decimal(10,2), total_volume decimal(10,2)"
+#: Every table's columns. ``loads`` numbers what facts came from; ``deliveries`` tells which delivery of a file is loaded.
+TABLES: dict[str, str] = {
+    "dim_date": "date_id bigint, date date",
+    "dim_product": "product_id bigint, plu_code_4046 bigint, plu_code_4225 bigint, plu_code_4770 bigint",
+    "dim_type": "type_id bigint, type string",
+    "dim_region": "region_id bigint, region string",
+    "dim_bags": "bags_id bigint, small_bags bigint, large_bags bigint, xlarge_bags bigint",
+    "dim_city": "city_id bigint, city_name string",
+    "fact_sales": "sale_id bigint, date_id bigint, product_id bigint, type_id bigint, region_id bigint, bags_id bigint, "
+    f"city_id bigint, {MEASURES}, load_id bigint, year int",
+    "type_dictionary": "type string, type_encoded int",
+    "loads": "load_id bigint, source string",
+    "deliveries": "load_id bigint, delivered_at timestamp",
 }
-
-FACT_PARTITIONS: tuple[str, ...] = ("year", "load_id", "run_id")
-FACT_COLUMNS: tuple[str, ...] = tuple(c for c in TABLE_SCHEMAS["fact_sales"].fieldNames() if c != "run_id")
+PARTITIONS: dict[str, tuple[str, ...]] = {"fact_sales": ("load_id", "year")}
 DIMENSION_TABLES: tuple[str, ...] = ("dim_date", "dim_product", "dim_type", "dim_region", "dim_bags", "dim_city")
 
 
+def ddl(rows: DataFrame) -> str:
+    """The columns of ``rows`` as they stand in a CREATE TABLE statement."""
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
+
+
 @dataclass(frozen=True)
 class Warehouse:
-    """A warehouse rooted at ``root`` (any Hadoop-compatible path)."""
+    """The tables of catalog database ``database``, whose files lie under ``root``."""
 
     spark: SparkSession
+    database: str
     root: str
 
-    def path(self, table: str) -> str:
-        return f"{self.root.rstrip('/')}/{table}"
+    def new_folder(self, name: str) -> str:
+        """A folder under the warehouse that no one else writes to."""
+        return f"{self.root}/{name}-{uuid.uuid4().hex}"
 
     def exists(self, table: str) -> bool:
-        try:
-            self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.path(table)).limit(0).collect()
-            return True
-        except AnalysisException:
-            return False
-
-    def stored(self, table: str) -> DataFrame:
-        """Scan a table with its declared schema, merged region members included."""
-        return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.path(table))
+        return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     def read(self, table: str) -> DataFrame:
-        """The rows of a table; ``dim_region`` comes without the members merged into others."""
-        rows = self.stored(table)
-        if table == "dim_region" and self.exists("merged_regions"):
-            rows = rows.join(self.stored("merged_regions"), "region_id", "left_anti")
-        return rows
-
-    def append(self, table: str, df: DataFrame) -> None:
-        """Append rows to a dimension (or another unpartitioned table)."""
-        df.select(*TABLE_SCHEMAS[table].fieldNames()).write.mode("append").parquet(self.path(table))
-
-    def write_fact(self, df: DataFrame, run_id: str) -> None:
-        """Append fact rows (with their ``load_id``) under new folders of run ``run_id``.
-
-        The rows stay invisible to ``read_fact`` until the run is committed
-        with ``commit_load``.
-        """
-        # No repartition by year: that would put a whole year in one task. Each
-        # task writes its own rows into the partition folders it touches.
-        (
-            df.select(*FACT_COLUMNS)
-            .withColumn("run_id", F.lit(run_id))
-            .write.partitionBy(*FACT_PARTITIONS)
-            .mode("append")
-            .parquet(self.path("fact_sales"))
-        )
-
-    def load_log(self) -> DataFrame:
-        return self.read("load_log") if self.exists("load_log") else self.spark.createDataFrame([], TABLE_SCHEMAS["load_log"])
-
-    def commit_load(
-        self, load_id: int, run_id: str, first_sale: int, last_sale: int, fact_rows: int, rejected_rows: int,
-        replaces_all: bool, source: str | None = None,
-    ) -> int:
-        """Commit a written run as one load; returns the commit's number."""
-        load = [(load_id, first_sale, last_sale, fact_rows, rejected_rows, source)]
-        kinds = "load_id int, first_sale bigint, last_sale bigint, fact_rows bigint, rejected_rows bigint, source string"
-        return self.commit_loads(self.spark.createDataFrame(load, kinds).withColumn("delivered_at", F.lit(None)), run_id, replaces_all)
-
-    def commit_loads(self, loads: DataFrame, run_id: str, replaces_all: bool = False) -> int:
-        """Commit the loads that a run has written, all at once, by one file in the load log.
-
-        This is the only step that readers see. ``loads`` has the log's columns
-        but for ``seq``, ``run_id`` and ``generation``. One run at a time may
-        commit to a warehouse. Returns the commit's number.
+        """The current rows of a table, including those that other sessions have added."""
+        name = f"{self.database}.{table}"
+        self.spark.catalog.refreshTable(name)
+        return self.spark.table(name)
+
+    def stored(self, table: str) -> str:
+        """The name of the stored table behind ``table``."""
+        return self.spark.sql(f"SHOW TBLPROPERTIES {self.database}.{table} ('stored')").first()["value"]
+
+    def publish(self, table: str, columns: str, path: str, partitions: Sequence[str] = (), using: str = "parquet",
+                options: Mapping[str, str] | None = None, empty: bool = False) -> None:
+        """Make the files at ``path`` the content of ``table``, in place of what it held. An ``empty`` folder need not exist."""
+        stored = f"{self.database}.{table}_{uuid.uuid4().hex[:12]}"
+        by = f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
+        quoted = lambda text: "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        how = f"OPTIONS ({', '.join(f'{quoted(k)} = {quoted(v)}' for k, v in options.items())})" if options else ""
+        self.spark.sql(f"CREATE TABLE {stored} ({columns}) USING {using} {how} {by} LOCATION {quoted(path)}")
+        if partitions and not empty:
+            self.spark.sql(f"ALTER TABLE {stored} RECOVER PARTITIONS")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{table} TBLPROPERTIES ('stored' = '{stored}') AS SELECT * FROM {stored}")
+
+    def replace(self, table: str, rows: DataFrame, partitions: Sequence[str] = ()) -> None:
+        """Make ``rows`` the content of ``table``; they may be computed from what it holds now."""
+        path = self.new_folder(table)
+        # Each task writes its own rows into the partition folders it touches, so no year lands in one task.
+        rows.write.partitionBy(*partitions).parquet(path)
+        self.publish(table, ddl(rows), path, partitions)
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add rows to a table without partitions."""
+        rows.select(*self.read(table).columns).write.insertInto(self.stored(table))
+
+    def put(self, table: str, rows: DataFrame, owners: Iterable[int]) -> None:
+        """Store ``rows`` in place of all partitions whose first key is in ``owners``.
+
+        New partitions appear all at once. Partitions that were there before
+        change one by one; if that was stopped, putting the rows again completes it.
         """
-        top = self.load_log().agg(F.coalesce(F.max("seq"), F.lit(0)).alias("seq"), F.coalesce(F.max("generation"), F.lit(0)).alias("generation")).first()
-        marks = {"seq": top.seq + 1, "run_id": run_id, "generation": top.generation + replaces_all}
-        entries = loads.withColumns({name: F.lit(value) for name, value in marks.items()})
-        typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in TABLE_SCHEMAS["load_log"].fields]
-        entries.select(*typed).coalesce(1).write.mode("append").parquet(self.path("load_log"))
-        return marks["seq"]
-
-    def current_loads(self, as_of: int | None = None) -> DataFrame:
-        """The latest committed attempt of every load of the latest generation; a replacing load begins a new one.
-
-        ``as_of`` leaves out later commits. The log has one row per commit.
-        """
-        log = self.load_log() if as_of is None else self.load_log().where(F.col("seq") <= as_of)
-        since = log.join(log.agg(F.max("generation").alias("generation")), "generation")
-        latest = since.groupBy("load_id").agg(F.max("seq").alias("seq"))
-        return since.join(latest, ["load_id", "seq"])
-
-    def read_fact(self, as_of: int | None = None) -> DataFrame:
-        """The facts of the current loads, or of those current at commit ``as_of`` (``FACT_COLUMNS``).
-
-        A semi join on the partition columns ``load_id`` and ``run_id``: Spark
-        prunes the folders of superseded and uncommitted runs before it reads them.
-        """
-        current = self.current_loads(as_of).select("load_id", "run_id")
-        return self.read("fact_sales").join(current, ["load_id", "run_id"], "left_semi").select(*FACT_COLUMNS)
-
-    def run_path(self, run_id: str, name: str) -> str:
-        """Folder for intermediate output of one run; never shared between runs."""
-        return f"{self.root.rstrip('/')}/_runs/{run_id}/{name}"
-
-
-def new_run_id() -> str:
-    return uuid.uuid4().hex
-
-
-def create_warehouse(spark: SparkSession, root: str) -> Warehouse:
-    """Create the warehouse folder and every table that is absent, empty with its schema.
-
-    Existing tables are left untouched, so this is safe to call before every
-    load. The absent tables are created concurrently.
+        stored = self.stored(table)
+        keys = [c.name for c in self.spark.catalog.listColumns(stored) if c.isPartition]
+        path = self.new_folder(table)
+        rows = rows.select(*self.read(table).columns)
+        rows.write.partitionBy(*keys).parquet(path)
+        written = self.spark.read.schema(rows.schema).parquet(path).select(*keys).distinct().collect()
+        new = {"/".join(f"{k}={r[k]}" for k in keys) for r in written}
+        mine = {f"{keys[0]}={owner}" for owner in owners}
+        old = {r["partition"] for r in self.spark.sql(f"SHOW PARTITIONS {stored}").collect() if r["partition"].split("/")[0] in mine}
+        key = lambda partition: f"PARTITION ({partition.replace('/', ', ')})"
+        for partition in sorted(old & new):
+            self.spark.sql(f"ALTER TABLE {stored} {key(partition)} SET LOCATION '{path}/{partition}'")
+        if old - new:
+            self.spark.sql(f"ALTER TABLE {stored} DROP {', '.join(map(key, sorted(old - new)))}")
+        if new - old:
+            self.spark.sql(f"ALTER TABLE {stored} ADD " + " ".join(f"{key(p)} LOCATION '{path}/{p}'" for p in sorted(new - old)))
+
+
+def open_warehouse(spark: SparkSession, database: str) -> Warehouse:
+    """An existing warehouse."""
+    about = {r["info_name"]: r["info_value"] for r in spark.sql(f"DESCRIBE DATABASE {database}").collect()}
+    return Warehouse(spark, database, about["Location"].rstrip("/"))
+
+
+def create_warehouse(spark: SparkSession, database: str, location: str | None = None) -> Warehouse:
+    """Create the database and every table that is absent, without rows.
+
+    ``location`` is the folder for a new database's files, by default one under
+    ``spark.sql.warehouse.dir``. What exists is left untouched, so this is safe
+    to call before every load.
     """
-    wh = Warehouse(spark, root)
-
-    def create(table: str) -> None:
-        if wh.exists(table):
-            return
-        empty = spark.createDataFrame([], TABLE_SCHEMAS[table])
-        if table == "fact_sales":
-            empty.write.mode("append").partitionBy(*FACT_PARTITIONS).parquet(wh.path(table))
-        else:
-            empty.write.mode("append").parquet(wh.path(table))
-
-    tables = (*DIMENSION_TABLES, "fact_sales")
-    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-        list(pool.map(create, tables))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}" + (f" LOCATION '{location}'" if location else ""))
+    wh = open_warehouse(spark, database)
+    for table, columns in TABLES.items():
+        if not wh.exists(table):
+            wh.publish(table, columns, wh.new_folder(table), PARTITIONS.get(table, ()), empty=True)
     return wh
 
 
-def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
-    """Handle on an existing warehouse."""
-    return Warehouse(spark, root)
-
-
-def register_views(wh: Warehouse, prefix: str = "") -> list[str]:
-    """Register every existing table as a temporary view for SQL users; fact_sales shows the current loads."""
-    names = []
-    for table in (*DIMENSION_TABLES, "fact_sales"):
-        if wh.exists(table):
-            rows = wh.read_fact() if table == "fact_sales" else wh.read(table)
-            rows.createOrReplaceTempView(prefix + table)
-            names.append(prefix + table)
+def name_tables(wh: Warehouse, database: str = "default") -> list[str]:
+    """Make the star schema's tables readable in another database too, by default the one of plain names."""
+    names = [*DIMENSION_TABLES, "fact_sales"]
+    for table in names:
+        wh.spark.sql(f"CREATE OR REPLACE VIEW {database}.{table} AS SELECT * FROM {wh.database}.{table}")
     return names

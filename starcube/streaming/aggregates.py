@@ -3,8 +3,9 @@
 Deliveries are cleaned as staged rows (with a fixed type dictionary, which is
 all a streaming frame allows) and folded into a Structured Streaming
 aggregate whose state lives in the checkpoint. Each micro-batch emits the
-groups it changed (update mode) to a sink (see ``starcube.streaming.sink``). A
-group's current value is the one of its latest committed micro-batch.
+groups it changed (update mode) to a warehouse table (see
+``starcube.streaming.sink``). A group's current value is the one of its latest
+micro-batch.
 
 Late and restated rows add to the group of their own week whenever they
 arrive; nothing is dropped for lateness. The state holds one row per group
@@ -16,20 +17,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starcube.plans.staging import stage_scans
-from starcube.streaming.sink import BATCH, publish, published
+from starcube.sources.warehouse import Warehouse
+from starcube.streaming.sink import BATCH, publish
 
 ROWS_TOGETHER = 10_000
 
 
-#: Types of the columns that the aggregates publish; an update without rows has no file to tell them.
-UPDATE_TYPES = {"region": "string", "date": "date", "year": "int", "quarter": "int", "volume": "bigint", "rows": "bigint"}
-
-
 def stage_stream(deliveries: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Staged rows of a streaming frame of raw text rows, encoded with a fixed ``dictionary``."""
     staged, _ = stage_scans(deliveries, dictionary, extend=False)
@@ -37,28 +35,27 @@ def stage_stream(deliveries: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 def _start(
-    aggregated: DataFrame, name: str, sink: str, checkpoint: str, available_now: bool, interval: str
+    aggregated: DataFrame, name: str, wh: Warehouse, checkpoint: str, available_now: bool, interval: str
 ) -> StreamingQuery:
     writer = (
         aggregated.writeStream.queryName(name)
         .outputMode("update")
-        .foreachBatch(lambda batch, batch_id: publish(batch, batch_id, sink))
+        .foreachBatch(lambda batch, batch_id: publish(batch, batch_id, wh, name))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 
-def latest(spark: SparkSession, sink: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Each group's values as of its latest committed micro-batch (one row per group)."""
-    kinds = ", ".join(f"{c} {UPDATE_TYPES[c]}" for c in (*keys, *values))
-    return published(spark, sink, kinds).groupBy(*keys).agg(*[F.max_by(v, BATCH).alias(v) for v in values])
+def latest(updates: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Each group's values as of its latest micro-batch (one row per group)."""
+    return updates.groupBy(*keys).agg(*[F.max_by(v, BATCH).alias(v) for v in values])
 
 
 def running_volume_stream(
     deliveries: DataFrame,
     dictionary: DataFrame,
-    sink: str,
+    wh: Warehouse,
     checkpoint: str,
     available_now: bool = True,
     interval: str = "1 minute",
@@ -67,17 +64,17 @@ def running_volume_stream(
     per_week = stage_stream(deliveries, dictionary).groupBy("region", "date").agg(
         F.sum("total_volume").alias("volume"), F.count(F.lit(1)).alias("rows")
     )
-    return _start(per_week, "running_volume", sink, checkpoint, available_now, interval)
+    return _start(per_week, "running_volume", wh, checkpoint, available_now, interval)
 
 
-def running_volume(spark: SparkSession, sink: str) -> DataFrame:
+def running_volume(wh: Warehouse) -> DataFrame:
     """(region, date, cumulative_volume), one row per staged row loaded so far.
 
     The running total is taken over the per-week totals (one row per region
     and week, so the window's frame of peers is a single row), then each week
     is repeated once per staged row it holds.
     """
-    weeks = latest(spark, sink, ["region", "date"], ["volume", "rows"])
+    weeks = latest(wh.read("running_volume"), ["region", "date"], ["volume", "rows"])
     w = Window.partitionBy("region").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = weeks.select(
         "region", "date", "rows", F.sum("volume").over(w).cast("decimal(20,2)").alias("cumulative_volume")
@@ -92,7 +89,7 @@ def running_volume(spark: SparkSession, sink: str) -> DataFrame:
 def quarter_volume_stream(
     deliveries: DataFrame,
     dictionary: DataFrame,
-    sink: str,
+    wh: Warehouse,
     checkpoint: str,
     available_now: bool = True,
     interval: str = "1 minute",
@@ -101,10 +98,10 @@ def quarter_volume_stream(
     staged = stage_stream(deliveries, dictionary)
     levels: list[Column] = [F.year("date").alias("year"), F.quarter("date").alias("quarter")]
     per_quarter = staged.groupBy(*levels).agg(F.sum("total_volume").alias("volume"))
-    return _start(per_quarter, "quarter_volume", sink, checkpoint, available_now, interval)
+    return _start(per_quarter, "quarter_volume", wh, checkpoint, available_now, interval)
 
 
-def quarter_volume(spark: SparkSession, sink: str) -> DataFrame:
+def quarter_volume(wh: Warehouse) -> DataFrame:
     """(year, quarter, total_volume) as of the latest micro-batch."""
-    quarters = latest(spark, sink, ["year", "quarter"], ["volume"])
+    quarters = latest(wh.read("quarter_volume"), ["year", "quarter"], ["volume"])
     return quarters.select("year", "quarter", F.col("volume").cast("decimal(20,2)").alias("total_volume"))

@@ -14,58 +14,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from starcube.plans.loading import load_staged, save_dictionary, saved_dictionary, stage_into
+from starcube.plans.loading import load_staged, save_dictionary, stage_into
 from starcube.plans.screening import screen
-from starcube.sources.warehouse import Warehouse, create_warehouse, new_run_id
+from starcube.sources.warehouse import Warehouse
 from starcube.streaming.sink import publish
 
 
-def seed_dictionary(wh: Warehouse, dictionary: DataFrame) -> None:
-    """Save the labels of ``dictionary`` the warehouse lacks (codes already saved never change)."""
-    save_dictionary(wh, dictionary, saved_dictionary(wh))
-
-
 def load_batch(wh: Warehouse, batch: DataFrame, batch_id: int, stream: str) -> None:
     """Load one micro-batch of raw deliveries of ``stream``."""
-    run_id = f"stream-{batch_id}-{new_run_id()}"
-    staged = stage_into(wh, batch, run_id)
-    load_staged(wh, staged, replace=False, run_id=run_id, source=f"{stream}#{batch_id}")
-
-
-def load_good_lines(wh: Warehouse, batch: DataFrame, batch_id: int, stream: str, rejects: str) -> None:
-    """Load the lines of a micro-batch that can be cleaned and publish the others to the sink ``rejects``."""
-    good, bad = screen(batch)
-    publish(bad, batch_id, rejects)
-    load_batch(wh, good, batch_id, stream)
+    load_staged(wh, stage_into(wh, batch), replace=False, source=f"{stream}#{batch_id}")
 
 
 def load_stream(
     deliveries: DataFrame,
-    root: str,
+    wh: Warehouse,
     checkpoint: str,
     dictionary: DataFrame | None = None,
     available_now: bool = True,
     interval: str = "1 minute",
     rejects: str | None = None,
 ) -> StreamingQuery:
-    """Start loading ``deliveries`` (a streaming frame of raw text rows) into the warehouse at ``root``.
+    """Start loading ``deliveries`` (a streaming frame of raw text rows) into the warehouse.
 
     ``dictionary`` (type, type_encoded) seeds the saved type codes when the
     warehouse has none for some label. With ``available_now`` the query
     processes what has landed and stops; otherwise it runs every ``interval``.
     The checkpoint at ``checkpoint`` records which deliveries were loaded.
-    Malformed lines go to the sink ``rejects``; without one they fail the query.
+    Malformed lines go to the warehouse table ``rejects``; without one they fail
+    the query.
     """
-    spark = deliveries.sparkSession
-    wh = create_warehouse(spark, root)
     if dictionary is not None:
-        seed_dictionary(wh, dictionary)
+        save_dictionary(wh, dictionary)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        if rejects is None:
-            load_batch(wh, batch, batch_id, checkpoint)
-        else:
-            load_good_lines(wh, batch, batch_id, checkpoint, rejects)
+        if rejects is not None:
+            batch, bad = screen(batch)
+            publish(bad, batch_id, wh, rejects)
+        load_batch(wh, batch, batch_id, checkpoint)
 
     writer = (
         deliveries.writeStream.queryName("scan_load")

@@ -1,36 +1,22 @@
-"""A folder that takes the output of micro-batches, each exactly once.
+"""A warehouse table that takes the output of micro-batches, each exactly once.
 
-Each attempt at a micro-batch appends its rows under a folder of its own and is
-then committed by one row in the sink's commit table. Readers take one
-committed attempt per micro-batch, so a replay doubles nothing and an attempt
-stopped before its commit is never read. Nothing is deleted.
+Every micro-batch has a partition of its own, which appears when all its rows
+are written. A replayed micro-batch takes the place of its earlier output.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BATCH = "batch_id"
-
-
-def publish(batch: DataFrame, batch_id: int, sink: str) -> None:
-    """Write and commit the rows of one micro-batch."""
-    attempt = uuid.uuid4().hex
-    marked = batch.withColumns({BATCH: F.lit(batch_id).cast("bigint"), "attempt": F.lit(attempt)})
-    marked.write.mode("append").partitionBy(BATCH, "attempt").parquet(f"{sink}/updates")
-    commit = batch.sparkSession.createDataFrame([(batch_id, attempt)], f"{BATCH} bigint, attempt string")
-    commit.coalesce(1).write.mode("append").parquet(f"{sink}/commits")
+from starcube.sources.warehouse import Warehouse
 
+BATCH = "batch_id"
 
-def published(spark: SparkSession, sink: str, schema: str) -> DataFrame:
-    """The committed rows with their ``batch_id``; ``schema`` names the columns that were published.
 
-    The commit table has one row per micro-batch, so the semi join's small side
-    grows with the number of micro-batches, not with the rows.
-    """
-    commits = spark.read.parquet(f"{sink}/commits").dropDuplicates([BATCH])
-    updates = spark.read.schema(f"{schema}, {BATCH} bigint, attempt string").parquet(f"{sink}/updates")
-    return updates.join(commits, [BATCH, "attempt"], "left_semi").drop("attempt")
+def publish(batch: DataFrame, batch_id: int, wh: Warehouse, table: str) -> None:
+    """Store the rows of one micro-batch in ``table``, which has their columns and ``batch_id``."""
+    rows = batch.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+    if not wh.exists(table):
+        wh.replace(table, rows.where("false"), [BATCH])
+    wh.put(table, rows, [batch_id])

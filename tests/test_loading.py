@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -12,8 +13,8 @@ from conftest import plan_text
 from starcube.plans.loading import facts_with_members, load_reconciliation, load_warehouse, seed_dimension
 from starcube.sources.report import Section, write_report
 from starcube.sources.scans import RAW_COLUMNS, RAW_TEXT_SCHEMA
-from starcube.sources.staged_csv import read_staged_csv, write_staged_csv
-from starcube.sources.warehouse import create_warehouse, register_views
+from starcube.sources.staged_csv import export_staged, read_export, read_staged_csv, write_staged_csv
+from starcube.sources.warehouse import create_warehouse, name_tables, open_warehouse
 from starcube.streaming.load import load_batch
 from starcube.plans.staging import clean_scans
 
@@ -49,8 +50,8 @@ def members(wh, table):
 
 
 def test_fresh_load_and_rerun(spark, scratch):
-    root = f"{scratch}/wh-fresh"
-    first = load_warehouse(spark, export(spark), root)
+    wh = create_warehouse(spark, "wh_fresh")
+    first = load_warehouse(wh, export(spark))
     facts = sorted(
         (str(r["date"]), r["region"], r["type"], r["average_price"], r["total_volume"], r["year"])
         for r in facts_with_members(first.warehouse).collect()
@@ -66,19 +67,17 @@ def test_fresh_load_and_rerun(spark, scratch):
     assert members(first.warehouse, "dim_product") == [(1, 1, 2, 0), (2, 7, 2, 0)]
     assert {r["violations"] for r in first.checks.collect()} == {0}
     before = {t: members(first.warehouse, t) for t in ("dim_date", "dim_region", "dim_product", "dim_bags", "dim_city", "dim_type")}
-    again = load_warehouse(spark, export(spark), root)
+    again = load_warehouse(wh, export(spark))
     after = {t: members(again.warehouse, t) for t in before}
     assert before == after
-    assert again.warehouse.read_fact().count() == 5
-    # The replaced facts stay on disk, unread.
-    assert again.warehouse.read("fact_sales").count() == 10
-    ids = [r["sale_id"] for r in again.warehouse.read_fact().collect()]
+    ids = [r["sale_id"] for r in again.warehouse.read("fact_sales").collect()]
+    assert len(ids) == 5
     assert len(set(ids)) == len(ids)
 
 
 def test_reconciliation_balances(spark, scratch):
     raw = export(spark)
-    result = load_warehouse(spark, raw, f"{scratch}/wh-reconcile")
+    result = load_warehouse(create_warehouse(spark, "wh_reconcile"), raw)
     (r,) = load_reconciliation(raw, result).collect()
     assert (r["raw_rows"], r["excluded_rows"], r["incomplete_rows"], r["staged_rows"]) == (7, 1, 1, 5)
     assert r["raw_rows"] == r["excluded_rows"] + r["incomplete_rows"] + r["staged_rows"]
@@ -86,28 +85,27 @@ def test_reconciliation_balances(spark, scratch):
     assert r["staged_volume"] == 1255 and r["fact_volume"] == Decimal("1255.00")
 
 
-def test_second_batch_appends_and_keeps_first_ids(spark, scratch):
-    root = f"{scratch}/wh-batches"
-    raw = export(spark)
-    split = F.lit("2018-01-01").cast("timestamp")
-    first = load_warehouse(spark, raw.where(F.col("delivered_at") < split), root, replace=True, load_id=1)
-    regions_before = members(first.warehouse, "dim_region")
-    second = load_warehouse(spark, raw.where(F.col("delivered_at") >= split), root, replace=False, load_id=2)
-    regions_after = members(second.warehouse, "dim_region")
-    assert set(regions_before) <= set(regions_after)
-    assert regions_after == regions_before + [(3, "Coastal Reach")]
-    counts = {r["load_id"]: r["count"] for r in second.warehouse.read_fact().groupBy("load_id").count().collect()}
-    assert counts == {1: 3, 2: 2}
-    # Re-running the second batch replaces its own facts.
-    load_warehouse(spark, raw.where(F.col("delivered_at") >= split), root, replace=False, load_id=2)
-    assert second.warehouse.read_fact().count() == 5
+def test_second_batch_appends_and_keeps_first_ids(spark):
+    wh, raw = create_warehouse(spark, "wh_batches"), export(spark)
+    early = F.col("delivered_at") < F.lit("2018-01-01").cast("timestamp")
+    load_warehouse(wh, raw.where(early))
+    regions_before = members(wh, "dim_region")
+    load_warehouse(wh, raw.where(~early), replace=False, source="later")
+    assert members(wh, "dim_region") == regions_before + [(3, "Coastal Reach")]
+    counts = lambda: {r["load_id"]: r["count"] for r in wh.read("fact_sales").groupBy("load_id").count().collect()}
+    assert counts() == {1: 3, 2: 2}
+    # Loading a source again replaces its own facts, also in years that it no longer has.
+    load_warehouse(wh, raw.where(~early & (F.col("week_date") < "2018")), replace=False, source="later")
+    assert counts() == {1: 3, 2: 1}
+    load_warehouse(wh, raw.where(~early), replace=False)
+    assert counts() == {1: 3, 2: 1, 3: 2}
+    assert wh.read("fact_sales").select("sale_id").distinct().count() == 6
 
 
 def test_seeded_members_keep_their_ids(spark, scratch):
-    root = f"{scratch}/wh-seeded"
-    wh = create_warehouse(spark, root)
+    wh = create_warehouse(spark, "wh_seeded")
     seed_dimension(wh, "dim_region", spark.createDataFrame([(40, "Port Alden"), (7, "Retired")], "region_id bigint, region string"), ["region"])
-    load_warehouse(spark, export(spark), root)
+    load_warehouse(wh, export(spark))
     assert members(wh, "dim_region") == [(7, "Retired"), (40, "Port Alden"), (41, "Coastal Reach"), (42, "port alden")]
 
 
@@ -122,6 +120,13 @@ def test_staged_csv_round_trip_keeps_spaces(spark, scratch):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, staged.collect()))
 
 
+def test_a_later_export_takes_the_place_of_the_first(spark):
+    wh, staged = create_warehouse(spark, "wh_exports"), clean_scans(export(spark))
+    for rows in staged, staged.where("year = 2018"):
+        export_staged(wh, rows)
+    assert sorted(map(tuple, read_export(wh).collect())) == sorted(map(tuple, staged.where("year = 2018").collect()))
+
+
 def test_report_keeps_section_and_row_order(spark, scratch):
     a = spark.createDataFrame([(2, "b"), (1, "a"), (3, None)], "n int, s string")
     empty = spark.createDataFrame([], "n int")
@@ -136,36 +141,33 @@ def test_report_keeps_section_and_row_order(spark, scratch):
     assert text[5:] == [" ==== Ranked ==== ", "(z)", "(a)", "(m)"]
 
 
-def test_load_log_gives_ids_without_scanning_facts(spark, scratch):
-    root = f"{scratch}/wh-log"
-    raw = export(spark)
-    split = F.lit("2018-01-01").cast("timestamp")
-    load_warehouse(spark, raw.where(F.col("delivered_at") < split), root)
-    second = load_warehouse(spark, raw.where(F.col("delivered_at") >= split), root, replace=False)
-    wh = second.warehouse
-    current = sorted((r["load_id"], r["first_sale"], r["last_sale"], r["fact_rows"]) for r in wh.current_loads().collect())
-    assert current == [(1, 1, 3, 3), (2, 4, 5, 2)]
-    assert sorted(r["sale_id"] for r in wh.read_fact().collect()) == [1, 2, 3, 4, 5]
-    # A re-run of load 2 commits a new attempt that supersedes the first one.
-    load_warehouse(spark, raw.where(F.col("delivered_at") >= split), root, replace=False, load_id=2)
-    assert sorted(r["sale_id"] for r in wh.read_fact().collect()) == [1, 2, 3, 4, 5]
-    assert wh.current_loads().count() == 2 and wh.load_log().count() == 3
-    # A replacing load hides every earlier one.
-    load_warehouse(spark, raw, root)
-    assert [r["load_id"] for r in wh.current_loads().collect()] == [1]
-    assert wh.read_fact().count() == 5
-
-
-def test_uncommitted_run_is_never_read(spark, scratch):
-    root = f"{scratch}/wh-uncommitted"
-    result = load_warehouse(spark, export(spark), root)
-    wh = result.warehouse
-    # Facts written by a run that stopped before its commit.
-    wh.write_fact(wh.read_fact().withColumn("load_id", F.lit(7)), "stopped-run")
-    assert wh.read("fact_sales").count() == 10
-    assert wh.read_fact().count() == 5
-    plan = plan_text(wh.read_fact())
-    assert "PartitionFilters" in plan and "run_id" in plan
+def test_any_session_reads_the_tables_by_name(spark):
+    wh = create_warehouse(spark, "wh_named")
+    other = spark.newSession()
+    facts = lambda: other.sql("SELECT count(*), count(DISTINCT sale_id) FROM fact_sales JOIN dim_region USING (region_id)").first()[:]
+    load_warehouse(wh, export(spark))
+    assert set(name_tables(wh)) == {"dim_date", "dim_product", "dim_type", "dim_region", "dim_bags", "dim_city", "fact_sales"}
+    assert facts() == (5, 5)
+    load_warehouse(open_warehouse(other, "wh_named"), export(spark).where("region = 'Port Alden'"))
+    assert facts() == (3, 3)
+    assert wh.read("fact_sales").count() == 3
+
+
+def test_a_stopped_load_is_not_seen(spark, monkeypatch):
+    wh = load_warehouse(create_warehouse(spark, "wh_stopped"), export(spark)).warehouse
+    monkeypatch.setattr(type(wh), "publish", lambda *_, **__: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        load_warehouse(wh, export(spark).limit(1))
+    assert wh.read("fact_sales").count() == 5
+
+
+def test_checks_read_the_loaded_rows_once(spark):
+    from starcube.operators.quality import check_constraints
+    from starcube.plans.loading import warehouse_rules
+
+    wh = load_warehouse(create_warehouse(spark, "wh_scans"), export(spark)).warehouse
+    plan = plan_text(check_constraints(warehouse_rules(wh, wh.read("fact_sales"))), "simple")
+    assert plan.count(wh.stored("fact_sales").split(".")[-1]) == 1
 
 
 def test_mean_prices_round_the_exact_quotient(spark):
@@ -175,15 +177,12 @@ def test_mean_prices_round_the_exact_quotient(spark):
     assert prices.agg(mean_of("price", "mean")).first()["mean"] == Decimal("0.900188")
 
 
-def test_streams_and_batch_loads_share_a_warehouse(spark, scratch):
-    root = f"{scratch}/wh-shared"
-    wh = load_warehouse(spark, export(spark), root).warehouse
+def test_streams_and_batch_loads_share_a_warehouse(spark):
+    wh = load_warehouse(create_warehouse(spark, "wh_shared"), export(spark)).warehouse
     one = export(spark).limit(1)
     for stream in ("first", "second", "second"):  # the last is a replay
         load_batch(wh, one, 0, stream)
-    assert wh.read_fact().count() == 7
-    register_views(wh, "shared_")
-    assert spark.sql("SELECT count(*), count(DISTINCT sale_id) FROM shared_fact_sales").first()[:] == (7, 7)
+    assert spark.sql("SELECT count(*), count(DISTINCT sale_id) FROM wh_shared.fact_sales").first()[:] == (7, 7)
 
 
 def test_stored_marks_number_all_rows(spark, scratch):
@@ -224,8 +223,8 @@ def test_a_file_delivered_again_replaces_only_its_own_facts(spark, scratch):
         rows = [(*scan("2017-01-08", region, "c", "organic", "1", "5", d)[:-2], file, d, line) for line, region in lines]
         return spark.createDataFrame(rows, StructType([*RAW_TEXT_SCHEMA.fields, StructField("line_id", LongType())]))
 
-    wh = create_warehouse(spark, f"{scratch}/wh-files")
-    save_dictionary(wh, spark.createDataFrame([("organic", 1)], "type string, type_encoded int"), None)
+    wh = create_warehouse(spark, "wh_files")
+    save_dictionary(wh, spark.createDataFrame([("organic", 1)], "type string, type_encoded int"))
     first = delivery("a", 1, (1, "x"), (2, "y")).union(delivery("b", 1, (3, "x")))
     again = delivery("a", 3, (4, "z"))
     assert [load_files(wh, lines) for lines in (first, again, again, first)] == [2, 1, 0, 0]
@@ -239,14 +238,42 @@ def test_merged_regions_leave_no_fact_without_a_member(spark, scratch):
     days = {"port alden": 2, "Port Alden": 1, "Port Alden ": 3, "Elsewhere": 1}
     rows = [scan("2017-01-08", name, "c", "organic", "1", "5", dt.datetime(2017, 1, day)) for name, day in days.items()]
     raw_rows = spark.createDataFrame(rows, RAW_TEXT_SCHEMA)
-    result = load_warehouse(spark, raw_rows, f"{scratch}/wh-merged")
+    result = load_warehouse(create_warehouse(spark, "wh_merged"), raw_rows)
     wh = result.warehouse
     survivors = {r["region"]: (r["survivor"], r["facts"]) for r in merge_regions(wh, result.staged).collect()}
     assert survivors == {name: ("Port Alden" if name == "port alden" else name, 1) for name in days}
-    merged = lambda: sorted(r["region"] for r in wh.read_fact().join(wh.read("dim_region"), "region_id").collect())
+    merged = lambda: sorted(r["region"] for r in wh.read("fact_sales").join(wh.read("dim_region"), "region_id").collect())
     assert merged() == ["Elsewhere", "Port Alden", "Port Alden", "Port Alden "]
-    commit = wh.current_loads().agg({"seq": "max"}).first()[0]
+    assert sorted(r["region"] for r in wh.read("dim_region").collect()) == ["Elsewhere", "Port Alden", "Port Alden "]
+    stored = wh.stored("dim_region")
     merge_regions(wh, result.staged)
-    assert wh.current_loads().agg({"seq": "max"}).first()[0] == commit
-    load_warehouse(spark, raw_rows, wh.root)
+    assert wh.stored("dim_region") == stored
+    load_warehouse(wh, raw_rows)
     assert merged() == sorted(days)
+
+
+def test_rollups_follow_loads_and_equal_a_rebuild(spark):
+    from starcube.plans.rollups import materialize_rollups, read_rollups, refresh_rollups
+
+    wh, raw = create_warehouse(spark, "wh_rollups"), export(spark)
+    materialize_rollups(wh)
+    assert read_rollups(wh).count() == 0
+    current = lambda: sorted(map(str, read_rollups(wh).collect()))
+
+    def check():
+        held = current()
+        assert held == sorted(map(str, materialize_rollups(wh).collect()))
+        return held
+
+    load_warehouse(wh, raw, replace=False, source="a")
+    first = check()
+    load_warehouse(wh, raw.where("region = 'Port Alden'"), replace=False, source="b")
+    assert check() != first
+    # The source's new delivery has no facts in 2018, and one group less in 2017.
+    load_warehouse(wh, raw.where("region = 'Port Alden'"), replace=False, source="a")
+    held = check()
+    refresh_rollups(wh, [1, 2])
+    assert current() == held
+    load_warehouse(wh, raw.where("false"), replace=False, source="b")
+    load_warehouse(wh, raw, replace=False, source="a")
+    assert check() == first

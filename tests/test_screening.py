@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from starcube.plans.loading import facts_with_members
 from starcube.plans.screening import screen
-from starcube.sources.warehouse import open_warehouse
+from starcube.sources.warehouse import create_warehouse
 from starcube.streaming.deliveries import read_deliveries
 from starcube.streaming.load import load_stream
-from starcube.streaming.sink import publish, published
+from starcube.streaming.sink import publish
 from test_loading import export
 
 # Deliberately corrupted cells, made up for the test, with the columns that they spoil.
@@ -48,18 +48,18 @@ def test_excluded_and_incomplete_lines_are_dropped(spark, cells):
 
 
 def test_stream_sets_malformed_lines_aside(spark, scratch):
-    landing, root, rejects = (f"{scratch}/screened-{x}" for x in ("landing", "wh", "rejects"))
+    landing, wh = f"{scratch}/screened-landing", create_warehouse(spark, "wh_screened")
     codes = spark.createDataFrame([("conventional", 0), ("organic", 1)], "type string, type_encoded int")
     for volume in "10.5", "tbc":
         line(spark, {"total_volume": volume}).write.mode("append").parquet(landing)
-        query = load_stream(read_deliveries(spark, landing), root, f"{scratch}/screened-cp", codes, rejects=rejects)
+        query = load_stream(read_deliveries(spark, landing), wh, f"{scratch}/screened-cp", codes, rejects="bad_lines")
         query.awaitTermination()
-    bad = published(spark, rejects, "total_volume string, bad_columns array<string>")
-    assert [(r.total_volume, r.bad_columns) for r in bad.collect()] == [("tbc", ["total_volume"])]
-    assert [int(r.total_volume) for r in facts_with_members(open_warehouse(spark, root)).collect()] == [10]
+    assert [(r.total_volume, r.bad_columns) for r in wh.read("bad_lines").collect()] == [("tbc", ["total_volume"])]
+    assert [int(r.total_volume) for r in facts_with_members(wh).collect()] == [10]
 
 
-def test_replayed_batch_is_published_once(spark, scratch):
-    for _ in range(2):
-        publish(spark.range(3), 7, f"{scratch}/replayed")
-    assert published(spark, f"{scratch}/replayed", "id bigint").count() == 3
+def test_replayed_batch_is_published_once(spark):
+    wh = create_warehouse(spark, "wh_replayed")
+    for n in 5, 3:
+        publish(spark.range(n), 7, wh, "numbers")
+    assert wh.read("numbers").count() == 3

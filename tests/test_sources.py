@@ -8,7 +8,7 @@ import pytest
 
 from starcube.plans.staging import clean_scans
 from starcube.sources.scans import RAW_COLUMNS, read_scan_csv
-from starcube.sources.warehouse import TABLE_SCHEMAS, create_warehouse, register_views
+from starcube.sources.warehouse import TABLES, create_warehouse
 
 # Made-up lines in the original export layout (blank index header, spaced names).
 CSV_TEXT = """,Date,AveragePrice,Total Volume,4046,4225,4770,Total Bags,Small Bags,Large Bags,XLarge Bags,type,year,region
@@ -37,19 +37,13 @@ def test_original_csv_layout_is_mapped_and_kept_as_text(spark, scratch):
     assert [(r["region"], r["total_volume"], r["type_encoded"]) for r in staged] == [("Port Alden ", 100, 0)]
 
 
-def test_warehouse_tables_and_views(spark, scratch):
-    wh = create_warehouse(spark, f"{scratch}/wh-views")
-    for table in ("dim_date", "dim_region", "fact_sales"):
-        assert wh.exists(table)
-        assert wh.read(table).schema == TABLE_SCHEMAS[table]
-    assert not wh.exists("type_dictionary")
-    names = register_views(wh, "v_")
-    assert "v_fact_sales" in names
-    assert spark.sql("SELECT COUNT(*) AS n FROM v_fact_sales").first()["n"] == 0
-    # Creating again leaves existing tables alone.
-    wh.append("dim_region", spark.createDataFrame([(1, "Port Alden")], TABLE_SCHEMAS["dim_region"]))
-    create_warehouse(spark, wh.root)
-    assert wh.read("dim_region").count() == 1
+def test_creating_a_warehouse_again_leaves_its_tables_alone(spark):
+    wh = create_warehouse(spark, "wh_created")
+    for table, columns in TABLES.items():
+        assert wh.read(table).schema == spark.createDataFrame([], columns).schema
+    wh.append("dim_region", spark.createDataFrame([("Port Alden", 1)], "region string, region_id bigint"))
+    create_warehouse(spark, "wh_created")
+    assert [tuple(r) for r in wh.read("dim_region").collect()] == [(1, "Port Alden")]
 
 
 def test_csv_with_quotes_and_line_breaks_needs_every_column(spark, scratch):
@@ -63,3 +57,22 @@ def test_csv_with_quotes_and_line_breaks_needs_every_column(spark, scratch):
     assert [r["city"] for r in read_scan_csv(spark, folder).collect()] == ['North, "Old"\nTown\\']
     with pytest.raises(ValueError, match="delivered_at"):
         read_scan_csv(spark, folder, every_column=True)
+
+
+def test_every_csv_file_is_read_by_its_own_header(spark, scratch):
+    import os
+
+    folder = f"{scratch}/two-headers"
+    os.makedirs(folder)
+    head, first = CSV_TEXT.splitlines()[:2]
+    files = {"a": (f"{head},city", f"{first},Milltown"), "b": (f"city,{head}", f"Sunfield,{first}")}
+    for name, lines in files.items():
+        with open(f"{folder}/{name}.csv", "w", encoding="utf-8") as fh:
+            fh.write("\n".join(lines))
+    for line_breaks in True, False:
+        rows = read_scan_csv(spark, folder, line_breaks=line_breaks).collect()
+        assert sorted((r["city"], r["region"], r["average_price"]) for r in rows) == [("Milltown", "Port Alden ", "1.00"), ("Sunfield", "Port Alden ", "1.00")]
+    with open(f"{folder}/c.csv", "w", encoding="utf-8") as fh:
+        fh.write(f"{head.replace(',region', '')}\n{first}")
+    with pytest.raises(ValueError, match="region"):
+        read_scan_csv(spark, folder)

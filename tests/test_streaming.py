@@ -12,7 +12,7 @@ from starcube.plans.cube import staged_cube
 from starcube.plans.loading import facts_with_members, load_warehouse
 from starcube.plans.reports import cumulative_volume, volume_by_quarter
 from starcube.plans.staging import clean_scans
-from starcube.sources.warehouse import open_warehouse
+from starcube.sources.warehouse import create_warehouse
 from starcube.streaming.aggregates import quarter_volume, quarter_volume_stream, running_volume, running_volume_stream
 from starcube.streaming.deliveries import read_deliveries
 from starcube.streaming.load import load_stream
@@ -43,28 +43,27 @@ def codes(spark):
 
 
 def test_stream_load_equals_batch_load(spark, scratch):
-    root, cp = f"{scratch}/stream-wh", f"{scratch}/stream-wh-cp"
-    everything = run_in_two_goes(spark, f"{scratch}/landing-load", lambda s: load_stream(s, root, cp, codes(spark)))
-    streamed = facts_with_members(open_warehouse(spark, root)).drop("load_id")
-    batch = facts_with_members(load_warehouse(spark, everything, f"{scratch}/batch-wh").warehouse).drop("load_id")
+    wh, cp = create_warehouse(spark, "wh_stream"), f"{scratch}/stream-wh-cp"
+    everything = run_in_two_goes(spark, f"{scratch}/landing-load", lambda s: load_stream(s, wh, cp, codes(spark)))
+    streamed = facts_with_members(wh).drop("load_id")
+    batch = facts_with_members(load_warehouse(create_warehouse(spark, "wh_batch"), everything).warehouse).drop("load_id")
     assert multiset(streamed.collect()) == multiset(batch.collect())
-    wh = open_warehouse(spark, root)
     regions = wh.read("dim_region")
     assert regions.count() == regions.select("region").distinct().count()
 
 
 def test_stream_running_volume_equals_batch(spark, scratch):
-    sink, cp = f"{scratch}/rv", f"{scratch}/rv-cp"
-    everything = run_in_two_goes(spark, f"{scratch}/landing-rv", lambda s: running_volume_stream(s, codes(spark), sink, cp))
+    wh, cp = create_warehouse(spark, "wh_running"), f"{scratch}/rv-cp"
+    everything = run_in_two_goes(spark, f"{scratch}/landing-rv", lambda s: running_volume_stream(s, codes(spark), wh, cp))
     want = cumulative_volume(staged_cube(clean_scans(everything), ("region", "date", "total_volume")))
-    assert multiset(running_volume(spark, sink).collect()) == multiset(want.collect())
+    assert multiset(running_volume(wh).collect()) == multiset(want.collect())
 
 
 def test_stream_quarters_equal_batch(spark, scratch):
-    sink, cp = f"{scratch}/qv", f"{scratch}/qv-cp"
-    everything = run_in_two_goes(spark, f"{scratch}/landing-qv", lambda s: quarter_volume_stream(s, codes(spark), sink, cp))
+    wh, cp = create_warehouse(spark, "wh_quarter"), f"{scratch}/qv-cp"
+    everything = run_in_two_goes(spark, f"{scratch}/landing-qv", lambda s: quarter_volume_stream(s, codes(spark), wh, cp))
     want = volume_by_quarter(staged_cube(clean_scans(everything), ("year", "quarter", "total_volume")))
-    assert multiset(quarter_volume(spark, sink).collect()) == multiset(want.collect())
+    assert multiset(quarter_volume(wh).collect()) == multiset(want.collect())
 
 
 def test_fitted_codes_match_saved_codes(spark):
