@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 
 from starcube.operators.cleaning import preview
 from starcube.operators.keys import checkpoint_root, insert_absent, lookup_key, mark_rows, new_members, number_rows
+from starcube.operators.intervals import overlapping
 from starcube.plans import delivered_files, reports
+from starcube.plans.city_history import store_city_versions, with_city_version
 from starcube.plans.cube import CUBE_COLUMNS, warehouse_cube
 from starcube.plans.dimensions import (
     BY_NAME,
@@ -30,6 +32,7 @@ from starcube.plans.dimensions import (
     dimension_member_counts as member_counts,
 )
 from starcube.plans.fact import ID_COLUMNS, coerce_measures as coerce, fact_columns, resolve_ids, split_facts
+from starcube.plans.known_at import volume_as_known
 from starcube.plans.loading import (
     LoadResult,
     facts_with_members,
@@ -49,6 +52,7 @@ from starcube.plans.staging import (
     truncate_volumes as truncate,
     week_dates,
 )
+from starcube.plans.summaries import median_prices, member_sketches, new_member_estimates, staged_members, store_price_sketches
 from starcube.sources.report import Section, write_report
 from starcube.sources.scans import read_scan_csv, read_scan_export, type_raw_scans
 from starcube.sources.staged_csv import STAGED_COLUMNS, export_staged, read_export
@@ -100,6 +104,7 @@ def raw(spark: SparkSession, input_dir: str) -> DataFrame:
 
 _staged: dict[tuple, DataFrame] = {}
 _loads: dict[tuple, LoadResult] = {}
+_landed: dict[tuple, Warehouse] = {}
 _lock = threading.RLock()
 
 
@@ -395,12 +400,72 @@ def sql_after_reload(spark: SparkSession, input_dir: str) -> DataFrame:
     return spark.sql(FACTS_BY_REGION_TYPE_YEAR)
 
 
+def landed(spark: SparkSession, input_dir: str) -> Warehouse:
+    """A warehouse of the landed delivery files, each delivery loaded in its turn, once per session and input.
+
+    Its roll-ups exist from the start, and every delivery keeps them current.
+    """
+    lines = table(spark, input_dir, "landed_scans")
+    with _lock:
+        key = input_key(spark, lines)
+        if key not in _landed:
+            wh = new_warehouse(spark)
+            save_dictionary(wh, type_codes(spark))
+            store_rollups(wh)
+            delivered_files.load_in_turn(wh, lines)
+            _landed[key] = wh
+        return _landed[key]
+
+
 def load_resent_files(spark: SparkSession, input_dir: str) -> DataFrame:
     """Facts of the landed files' newest deliveries, each delivery loaded in its turn."""
+    return delivered_files.facts_with_lines(landed(spark, input_dir))
+
+
+def city_region_history(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The periods in which each city belonged to a region, stored as a dimension with validity dates."""
+    return store_city_versions(loaded(spark, input_dir).warehouse).drop("city_version_id")
+
+
+def load_by_valid_region(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Facts of the landed files with the region that their city belonged to on their date.
+
+    The facts are stored with the id of the city's version.
+    """
+    versions, wh = store_city_versions(loaded(spark, input_dir).warehouse), landed(spark, input_dir)
+    facts = delivered_files.facts_with_lines(wh).select("line_id", "city", "date", "region", "total_volume")
+    wh.replace("sales_by_city_version", with_city_version(facts, versions).drop("valid_region"))
+    regions = versions.select("city_version_id", F.col("region").alias("valid_region"))
+    stored = wh.read("sales_by_city_version").join(regions, "city_version_id", "left")
+    return stored.select("line_id", "city", "date", "region", "valid_region", "total_volume")
+
+
+def report_as_known(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each region's yearly volume as it was known at every month's end."""
+    return volume_as_known(table(spark, input_dir, "landed_scans"))
+
+
+def overlapping_deliveries(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Files of one feed that landed at the same time, so that arrival order can't tell which is newer."""
+    rows = table(spark, input_dir, "weekly_scans")
+    files = rows.groupBy("source_file").agg(F.min("delivered_at").alias("start"), F.max("delivered_at").alias("end"))
+    pairs = overlapping(files.withColumn("feed", F.substring_index("source_file", "/", 1)), "feed", "source_file", "start", "end")
+    return pairs.withColumnsRenamed({"first": "first_file", "second": "second_file"})
+
+
+def median_price_rollups(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The approximate median price at every level of time, region and type, from stored sketches."""
+    wh = loaded(spark, input_dir).warehouse
+    store_price_sketches(wh)
+    return median_prices(wh)
+
+
+def approx_new_members(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How many members a load brings to each dimension, and how many of them are known, from stored sketches."""
+    known = {d.name: table(spark, input_dir, KNOWN_TABLES[d.name]).select(*d.members) for d in DIMENSIONS}
     wh = new_warehouse(spark)
-    save_dictionary(wh, type_codes(spark))
-    delivered_files.load_in_turn(wh, table(spark, input_dir, "landed_scans"))
-    return delivered_files.facts_with_lines(wh)
+    wh.replace("member_sketches", member_sketches(known))
+    return new_member_estimates(member_sketches(staged_members(staged(spark, input_dir))), wh.read("member_sketches"))
 
 
 def merge_region_members(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -569,8 +634,4 @@ def materialize_rollups(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def refresh_rollups(spark: SparkSession, input_dir: str) -> DataFrame:
     """The stored roll-ups after the landed deliveries were loaded in their turn, each of which kept them current."""
-    wh = new_warehouse(spark)
-    save_dictionary(wh, type_codes(spark))
-    store_rollups(wh)
-    delivered_files.load_in_turn(wh, table(spark, input_dir, "landed_scans"))
-    return read_rollups(wh)
+    return read_rollups(landed(spark, input_dir))

@@ -403,3 +403,45 @@ REFRESH_ROLLUPS_SQL = f"""
 SELECT year, quarter, month, region, type, COUNT(*) AS facts, {_VOL}, {_MEAN_PRICE} AS avg_price
 FROM (SELECT *, CAST(quarter(date) AS INTEGER) AS quarter, CAST(month(date) AS INTEGER) AS month FROM ({LOAD_RESENT_FILES_SQL}))
 GROUP BY GROUPING SETS ((), (year), (year, quarter), (year, quarter, month)), CUBE (region, type)"""
+
+_CITY_PERIODS = """
+volumes AS (SELECT city, date_trunc('quarter', date) AS quarter, region, SUM(total_volume) AS volume FROM cube GROUP BY ALL),
+homes AS (SELECT * FROM volumes QUALIFY row_number() OVER (PARTITION BY city, quarter ORDER BY volume DESC, region) = 1),
+moves AS (
+  SELECT * FROM homes QUALIFY region IS DISTINCT FROM lag(region) OVER (PARTITION BY city ORDER BY quarter)
+),
+periods AS (
+  SELECT city, region, CAST(quarter AS DATE) AS valid_from,
+    CAST(lead(quarter) OVER (PARTITION BY city ORDER BY quarter) AS DATE) - 1 AS valid_to
+  FROM moves
+)"""
+CITY_REGION_HISTORY_SQL = f"WITH {STAGED_CTES},{_CITY_PERIODS}\nSELECT * FROM periods"
+LOAD_BY_VALID_REGION_SQL = f"""WITH {STAGED_CTES},{_CITY_PERIODS}
+SELECT line_id, f.city, date, f.region, p.region AS valid_region, total_volume
+FROM ({LOAD_RESENT_FILES_SQL}) f
+LEFT JOIN periods p ON f.city = p.city AND date BETWEEN valid_from AND coalesce(valid_to, DATE '9999-12-31')"""
+
+# For each month's end, the newest deliveries by then are looked up anew.
+REPORT_AS_KNOWN_SQL = f"""
+WITH months AS (
+  SELECT last_day(CAST(unnest(generate_series(date_trunc('month', CAST(MIN(delivered_at) AS TIMESTAMP)),
+    CAST(MAX(delivered_at) AS TIMESTAMP), INTERVAL 1 MONTH)) AS DATE)) AS as_of
+  FROM landed_scans
+),
+known AS (
+  SELECT as_of, source_file, MAX(delivered_at) AS delivered_at
+  FROM months JOIN (SELECT DISTINCT source_file, delivered_at FROM landed_scans) ON CAST(delivered_at AS TIMESTAMP) < as_of + 1
+  GROUP BY ALL
+)
+SELECT as_of, region, CAST(year(CAST(week_date AS DATE)) AS INTEGER) AS year, COUNT(*) AS facts,
+  CAST(SUM(trunc(CAST(total_volume AS DOUBLE))) AS DECIMAL(20,2)) AS total_volume
+FROM ({JUDGED_LINES_SQL}) JOIN known USING (source_file, delivered_at)
+WHERE len(bad_columns) = 0 GROUP BY ALL"""
+
+OVERLAPPING_DELIVERIES_SQL = """
+WITH files AS (
+  SELECT source_file, split_part(source_file, '/', 1) AS feed, MIN(delivered_at) AS start, MAX(delivered_at) AS finish
+  FROM weekly_scans GROUP BY ALL
+)
+SELECT a.feed, a.source_file AS first_file, b.source_file AS second_file, b.start AS overlap_from, least(a.finish, b.finish) AS overlap_to
+FROM files a JOIN files b ON a.feed = b.feed AND (a.start, a.source_file) < (b.start, b.source_file) AND b.start <= a.finish"""
