@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 SHARD = 8_192
 QUERY_BLOCK = 1_024
 SCALE = 1_024
-#: Larger components are cut to this, so that sums stay exact 64-bit numbers.
-LARGEST = 1 << 27
+#: Inner products that may exceed this are computed in unbounded integers.
+LARGEST = 1 << 62
 
 
 def best_in_shard(query: np.ndarray, vectors: np.ndarray, ascending: np.ndarray, ids: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -38,7 +38,8 @@ def best_in_shard(query: np.ndarray, vectors: np.ndarray, ascending: np.ndarray,
         new = np.flatnonzero(new & ~seen)
         seen[new] = True
         scores, places = np.r_[scores, vectors[new] @ query], np.r_[places, new]
-        top = np.lexsort((ids[places], -scores))[:k]
+        by_id = np.argsort(ids[places], kind="stable")
+        top = by_id[np.argsort(-scores[by_id], kind="stable")][:k]
         scores, places = scores[top], places[top]
         depth = min(depth + step, len(vectors)) if len(used) else len(vectors)
         step *= 2
@@ -48,17 +49,33 @@ def best_in_shard(query: np.ndarray, vectors: np.ndarray, ascending: np.ndarray,
 
 
 def packed(table: pa.Table) -> tuple[bytes, bytes]:
-    """Ids and scaled components of some vectors of one length."""
-    vectors = np.stack(table.column("v").to_numpy()).astype(np.float64)
-    scaled = np.clip(np.floor(SCALE * vectors), -LARGEST, LARGEST).astype(np.int64)
-    return table.column("id").to_numpy().astype(np.int64).tobytes(), scaled.tobytes()
+    """Ids and scaled components of some vectors of one length, one for each id: the smallest, component by component."""
+    ids = table.column("id").to_numpy().astype(np.int64)
+    # A double holds the scaled component exactly, however large it is.
+    scaled = np.floor(SCALE * np.stack(table.column("v").to_numpy()).astype(np.float64))
+    if len(np.unique(ids)) < len(ids):
+        order = np.lexsort((*scaled.T[::-1], ids))
+        first = order[np.diff(ids[order], prepend=ids[order[0]] - 1) != 0]
+        ids, scaled = ids[first], scaled[first]
+    return ids.tobytes(), scaled.tobytes()
+
+
+def whole_numbers(*matrices: np.ndarray) -> list[np.ndarray]:
+    """The matrices as integers in which every inner product of their rows is exact."""
+    dim = matrices[0].shape[1]
+    largest = [int(np.abs(m).max(initial=0)) for m in matrices]
+    if max(largest) < LARGEST and largest[0] * largest[1] * dim < LARGEST:
+        return [m.astype(np.int64) for m in matrices]
+    return [np.array([int(x) for x in m.ravel()], object).reshape(m.shape) for m in matrices]
 
 
 def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` best vectors for each row that ``is_query`` picks, or all if fewer.
 
     A score is the inner product of the components' floor(1024 x). Equal scores
-    rank by the smaller id. Rows with a query's own id are not its candidates.
+    rank by the smaller id, and scores beyond 64 bits count as the last that fits.
+    Rows with a query's own id are not its candidates. Of rows that share an id,
+    the one with the smallest vector counts.
     Vectors that are null or empty or hold a null or non-finite component take
     no part, nor do rows without an id. Vectors of different lengths are not
     compared.
@@ -87,11 +104,12 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 10, id_col
             for i in range(batch.num_rows):
                 dim, ids, data, query_ids, queries = (c[i].as_py() for c in batch.columns)
                 ids, query_ids = np.frombuffer(ids, np.int64), np.frombuffer(query_ids, np.int64)
-                data, queries = (np.frombuffer(x, np.int64).reshape(-1, dim) for x in (data, queries))
+                data, queries = whole_numbers(*(np.frombuffer(x, np.float64).reshape(-1, dim) for x in (data, queries)))
                 ascending = np.argsort(data, axis=0, kind="stable")
                 found = [best_in_shard(q, data, ascending, ids, own, k) for q, own in zip(queries, query_ids)]
                 asked = np.repeat(query_ids, [len(s) for s, _ in found])
-                yield pa.RecordBatch.from_arrays([pa.array(asked), pa.array(ids[np.concatenate([p for _, p in found])]), pa.array(np.concatenate([s for s, _ in found]))], names=["query_id", "vec_id", "score"])
+                scores = np.clip(np.concatenate([s for s, _ in found]), -(1 << 63), (1 << 63) - 1).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(asked), pa.array(ids[np.concatenate([p for _, p in found])]), pa.array(scores)], names=["query_id", "vec_id", "score"])
 
     found = pairs.mapInArrow(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

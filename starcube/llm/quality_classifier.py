@@ -133,7 +133,8 @@ def train(documents: DataFrame, labels: DataFrame, usable: Column, id_col: str =
     """Fit on at most ``limit`` labelled documents of those that ``usable`` allows, in the order of their ids' hashes."""
     known = labels.where(F.col(label_col).isin(0, 1) & usable).select(F.col(id_col).alias("__id"), F.col(label_col).cast("long").alias("label"))
     chosen = known.orderBy(F.xxhash64("__id"), "label").limit(limit)
-    rows = documents.where(F.col(text_col).isNotNull()).join(F.broadcast(chosen), F.col(id_col) == F.col("__id"))
+    texts = documents.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("__doc"), F.col(text_col).alias("text"))
+    rows = texts.join(F.broadcast(chosen), F.col("__doc") == F.col("__id"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in portions(batches, "text", BATCH_BYTES):
@@ -141,7 +142,7 @@ def train(documents: DataFrame, labels: DataFrame, usable: Column, id_col: str =
             parts = np.split(x, np.cumsum(sizes)[:-1])
             yield pa.RecordBatch.from_arrays([some.column("label"), pa.array([p.tobytes() for p in parts], pa.binary())], names=["label", "x"])
 
-    found = rows.select("label", F.col(text_col).alias("text")).mapInArrow(encode, "label long, x binary").collect()
+    found = rows.select("label", "text").mapInArrow(encode, "label long, x binary").collect()
     found.sort(key=lambda r: (bytes(r.x), r.label))
     x = [np.frombuffer(r.x, np.float32).reshape(-1, FEATURES) for r in found]
     return fit(np.concatenate(x) if x else np.zeros((0, FEATURES), np.float32), np.array([len(p) for p in x], np.int64), np.array([r.label for r in found]))

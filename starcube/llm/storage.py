@@ -12,5 +12,5 @@ from starcube.operators.keys import checkpoint_root
 def written(df: DataFrame) -> DataFrame:
     """``df`` written once as compressed columns under ``spark.checkpoint.dir`` and read from there."""
     path = f"{checkpoint_root(df.sparkSession)}/tables/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -37,7 +37,8 @@ def separator_positions(spark: SparkSession, path: str, separator: int, width: i
     Tokens after a file's last separator make up a last document, which ends
     with the file. A cut-off token at a file's end is not read.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).where("length > 0").select("path", "length")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    files = files.select("path", (F.col("length") - F.col("length") % width).alias("length")).where("length > 0")
     size = block_bytes // width * width
     blocks = files.select("path", "length", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("length") - 1) / size))).alias("block"))
 

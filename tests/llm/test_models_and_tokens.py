@@ -159,3 +159,28 @@ def test_visible_text(page, text):
 def test_pages_keep_their_other_columns(spark):
     pages = spark.createDataFrame([(1, "<b>x</b>", "old"), (2, None, "old")], "page_id long, html string, text string")
     assert sorted(map(tuple, extract_text(pages).collect())) == [(1, "x"), (2, "")]
+
+
+def test_large_components_and_repeated_ids_rank_exactly(spark):
+    big = [(0, [1e5, 0.0]), (0, [1e5, 0.0]), (1, [2e5, 0.0]), (2, [3e5, 1.0]), (3, [3e5, 1.0]), (2, [9e5, 1.0]), (4, [-1e5, 1e5])]
+    table = spark.createDataFrame([(i, v, 1) for i, v in big], "vec_id long, embedding array<double>, dim int")
+    got = [tuple(r) for r in top_inner_products(table, F.col("vec_id") == 0, 3).orderBy("rank").collect()]
+    assert got == [(0, 1, 2, 102400000 * 307200000), (0, 2, 3, 102400000 * 307200000), (0, 3, 1, 102400000 * 204800000)]
+    huge = spark.createDataFrame([(0, [1e300]), (1, [1.0]), (2, [-1e-3]), (3, [0.0])], "vec_id long, embedding array<double>")
+    got = [(r.vec_id, r.score) for r in top_inner_products(huge, F.col("vec_id") == 0, 3).orderBy("rank").collect()]
+    assert got == [(1, 2**63 - 1), (3, 0), (2, -(2**63))]
+
+
+def test_a_cut_off_token_alone_in_the_last_block_hides_no_document(spark, tmp_path):
+    tokens = np.array([5, 5, 0] + [7] * 29, "<u2")
+    (tmp_path / "odd.bin").write_bytes(tokens.tobytes() + b"\x01")
+    got = document_lengths(spark, str(tmp_path), 0, 2, block_bytes=64).orderBy("document").collect()
+    assert [r.n_tokens for r in got] == [2, 29]
+
+
+def test_training_ignores_other_columns_of_the_documents(spark):
+    texts = [(i, "plain words " * 20 if i % 2 else "x1 $$ || 99 " * 20, "clash", 0) for i in range(40)]
+    documents = spark.createDataFrame(texts, "doc_id long, text string, label string, quality int")
+    labels = documents.select("doc_id", (F.col("doc_id") % 2).alias("quality"))
+    model = quality_classifier.train(documents, labels, F.lit(True))
+    assert all((r.score >= 0.5) == bool(r.doc_id % 2) for r in quality_classifier.score(documents, model).collect())
