@@ -22,15 +22,19 @@ from starcube.sources.warehouse import Warehouse
 from starcube.streaming.aggregates import stage_stream
 from starcube.streaming.sink import publish
 
-DAY = pd.Timedelta(days=1)
+#: A day in microseconds, the unit of all times inside the state.
+DAY = 86_400_000_000
 LATE = "7 days"
 FIELDS = tuple(c for c in RAW_COLUMNS if c not in ("source_file", "delivered_at"))
 
 
-def remember(state: GroupState, values: tuple, until: pd.Timestamp) -> None:
-    """Keep ``values`` for the group until the watermark has passed ``until``."""
-    state.update(values)
-    state.setTimeoutTimestamp(max(int(until.timestamp() * 1000), state.getCurrentWatermarkMs()) + 1)
+def remember(state: GroupState, rows: list[tuple], until: int) -> None:
+    """Keep ``rows`` for the group, as one array for each column, until the watermark has passed ``until``."""
+    if rows:
+        state.update(tuple(map(list, zip(*rows))))
+        state.setTimeoutTimestamp(max(until // 1000, state.getCurrentWatermarkMs()) + 1)
+    elif state.exists:
+        state.remove()
 
 
 def new_lines(lines: DataFrame, days: int = 100) -> DataFrame:
@@ -41,34 +45,30 @@ def new_lines(lines: DataFrame, days: int = 100) -> DataFrame:
     """
     span = days * DAY
     # Nulls have no field in the JSON text, so they equal nulls only.
-    told = lines.withWatermark("delivered_at", LATE).withColumn("line", F.sha2(F.to_json(F.struct(*FIELDS)), 256))
+    line = F.sha2(F.to_json(F.struct(*FIELDS)), 256).alias("__line")
+    told = lines.withWatermark("delivered_at", LATE).select("*", line, F.unix_micros("delivered_at").alias("__at"))
 
     def pass_on(_: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
         passed = dict(zip(*state.get)) if state.exists else {}
-        arrived = pd.concat(parts).sort_values(["delivered_at", "line_id"])
+        arrived = pd.concat(parts).sort_values(["__at", "line_id"])
         kept = []
-        for line, at in zip(arrived["line"], arrived["delivered_at"]):
-            kept.append(line not in passed or at - pd.Timestamp(passed[line]) > span)
+        for line, at in zip(arrived["__line"], arrived["__at"].tolist()):
+            kept.append(line not in passed or at - passed[line] > span)
             if kept[-1]:
-                passed[line] = at.isoformat()
-        watermark = pd.Timestamp(state.getCurrentWatermarkMs(), unit="ms")
-        passed = {line: at for line, at in passed.items() if pd.Timestamp(at) + span >= watermark}
-        if passed:
-            remember(state, (list(passed), list(passed.values())), max(map(pd.Timestamp, passed.values())) + span)
-        elif state.exists:
-            state.remove()
-        yield arrived[kept].drop(columns="line")
+                passed[line] = at
+        held = [(line, at) for line, at in passed.items() if at + span >= state.getCurrentWatermarkMs() * 1000]
+        remember(state, held, max((at for _, at in held), default=0) + span)
+        yield arrived[kept].drop(columns=["__line", "__at"])
 
     return told.groupBy("source_file", "region").applyInPandasWithState(
-        pass_on, lines.schema, "lines array<string>, passed array<string>", "append", GroupStateTimeout.EventTimeTimeout
+        pass_on, lines.schema, "lines array<string>, passed array<bigint>", "append", GroupStateTimeout.EventTimeTimeout
     )
 
 
 RESTATED = "date date, region string, city string, type_encoded int, delivered_at timestamp, average_price double, total_volume bigint"
-FIRST = "first_delivered_at timestamp, first_price double, first_volume bigint"
 
 
 def restatements(staged: DataFrame, days: int = 280) -> DataFrame:
@@ -81,37 +81,38 @@ def restatements(staged: DataFrame, days: int = 280) -> DataFrame:
     """
     span = days * DAY
     rows = staged.withWatermark("delivered_at", LATE).withColumn("restated", F.col("source_file").contains("/restated/"))
-    columns = [*StructType.fromDDL(RESTATED).names, "restated"]
+    columns = StructType.fromDDL(RESTATED).names
 
     def compare(_: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
-        # (city, type) -> the first row of each delivery, earliest first.
+        # (city, type) -> (time, volume, price) of the first row of each delivery, earliest first.
         weekly: dict[tuple, list[tuple]] = {}
-        for city, kind, at, volume, price in zip(*state.get) if state.exists else ():
-            weekly.setdefault((city, kind), []).append((pd.Timestamp(at), volume, price))
-        arrived = pd.concat(parts).sort_values(["delivered_at", "restated", "total_volume", "average_price"])
-        found = []
-        for row in arrived.itertuples(index=False):
-            rows_of = weekly.setdefault((row.city, row.type_encoded), [])
-            if row.restated:
-                found.append((*row[:-1], *next(((at, price, volume) for at, volume, price in rows_of if row.delivered_at - at <= span), (None, None, None))))
-            elif not rows_of or rows_of[-1][0] < row.delivered_at:
-                rows_of.append((row.delivered_at, row.total_volume, row.average_price))
-        watermark = pd.Timestamp(state.getCurrentWatermarkMs(), unit="ms")
-        held = [(city, int(kind), at.isoformat(), int(volume), float(price)) for (city, kind), rows_of in weekly.items() for at, volume, price in rows_of if at + span >= watermark]
-        if held:
-            remember(state, tuple(map(list, zip(*held))), max(pd.Timestamp(h[2]) for h in held) + span)
-        elif state.exists:
-            state.remove()
-        out = pd.DataFrame(found, columns=[*columns[:-1], "first_delivered_at", "first_price", "first_volume"])
-        yield out.astype({"first_delivered_at": "datetime64[ns]", "first_price": "float64", "first_volume": "Int64"})
-
-    return rows.select(*columns).groupBy("date", "region").applyInPandasWithState(
-        compare, f"{RESTATED}, {FIRST}", "city array<string>, kind array<int>, at array<string>, volume array<bigint>, price array<double>",
-        "append", GroupStateTimeout.EventTimeTimeout,
+        for city, kind, *row in zip(*state.get) if state.exists else ():
+            weekly.setdefault((city, kind), []).append(tuple(row))
+        arrived = pd.concat(parts).sort_values(["at", "restated", "total_volume", "average_price"])
+        first = []
+        keys = zip(arrived["city"], arrived["type_encoded"].tolist(), arrived["restated"])
+        for (city, kind, restated), row in zip(keys, zip(*(arrived[c].tolist() for c in ("at", "total_volume", "average_price")))):
+            earlier = weekly.setdefault((city, kind), [])
+            if restated:
+                first.append(next((w for w in earlier if row[0] - w[0] <= span), (None, None, None)))
+            elif not earlier or earlier[-1][0] < row[0]:
+                earlier.append(row)
+        held = [(*key, *row) for key, rows_of in weekly.items() for row in rows_of if row[0] + span >= state.getCurrentWatermarkMs() * 1000]
+        remember(state, held, max((row[2] for row in held), default=0) + span)
+        found = arrived.loc[arrived["restated"], columns].reset_index(drop=True)
+        told = pd.DataFrame(first, columns=["first_at", "first_volume", "first_price"])
+        yield found.join(told.astype({"first_at": "Int64", "first_volume": "Int64", "first_price": "float64"}))
+
+    found = rows.select(*columns, "restated", F.unix_micros("delivered_at").alias("at")).groupBy("date", "region").applyInPandasWithState(
+        compare, f"{RESTATED}, first_at bigint, first_volume bigint, first_price double",
+        "city array<string>, kind array<int>, at array<bigint>, volume array<bigint>, price array<double>", "append", GroupStateTimeout.EventTimeTimeout,
     )
+    # Pandas writes a missing number as NaN.
+    price = F.when(F.col("first_at").isNotNull(), F.col("first_price")).alias("first_price")
+    return found.select(*columns, F.timestamp_micros("first_at").alias("first_delivered_at"), price, "first_volume")
 
 
 def _start(rows: DataFrame, name: str, wh: Warehouse, checkpoint: str, available_now: bool, interval: str) -> StreamingQuery:
