@@ -15,6 +15,11 @@ JOBS_WITH_SQL = {
     "merge_region_members": (jobs.merge_region_members, sql.MERGE_REGION_MEMBERS_SQL),
     "region_hierarchy_totals": (jobs.region_hierarchy_totals, sql.REGION_HIERARCHY_TOTALS_SQL),
     "materialize_rollups": (jobs.materialize_rollups, sql.MATERIALIZE_ROLLUPS_SQL),
+    "refresh_rollups": (jobs.refresh_rollups, sql.REFRESH_ROLLUPS_SQL),
+    "city_region_history": (jobs.city_region_history, sql.CITY_REGION_HISTORY_SQL),
+    "load_by_valid_region": (jobs.load_by_valid_region, sql.LOAD_BY_VALID_REGION_SQL),
+    "report_as_known": (jobs.report_as_known, sql.REPORT_AS_KNOWN_SQL),
+    "overlapping_deliveries": (jobs.overlapping_deliveries, sql.OVERLAPPING_DELIVERIES_SQL),
     "volume_by_size": (jobs.volume_by_size, sql.VOLUME_BY_SIZE_SQL),
     "sql_after_reload": (jobs.sql_after_reload, sql.SQL_AFTER_RELOAD_SQL),
     "clean_scans": (jobs.clean_scans, sql.CLEAN_SCANS_SQL),
