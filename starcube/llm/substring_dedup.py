@@ -120,7 +120,7 @@ def pack_runs(doc_ids: np.ndarray, texts: list[bytes], window: int, heavy: np.nd
     sent = np.flatnonzero(~same)
     sent = sent[np.argsort(bucket[sent], kind="stable")]
     cuts = np.flatnonzero(np.r_[True, bucket[sent][1:] != bucket[sent][:-1]])
-    press = zstandard.ZstdCompressor(level=1)
+    press = zstandard.ZstdCompressor(level=3)
     rows = []
     for part in np.split(sent, cuts[1:]):
         text = b"\n".join(b"" if repeat[i] else runs[i] for i in part.tolist())
