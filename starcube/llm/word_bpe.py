@@ -18,7 +18,6 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructType
 from tokenizers import Regex, Tokenizer, pre_tokenizers
 
