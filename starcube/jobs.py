@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from starcube.operators.cleaning import preview
 from starcube.operators.keys import checkpoint_root, insert_absent, lookup_key, mark_rows, new_members, number_rows
 from starcube.operators.intervals import overlapping
-from starcube.plans import delivered_files, reports
+from starcube.plans import delivered_files, reports, trends
 from starcube.plans.city_history import store_city_versions, with_city_version
 from starcube.plans.cube import CUBE_COLUMNS, warehouse_cube
 from starcube.plans.dimensions import (
@@ -635,3 +635,13 @@ def materialize_rollups(spark: SparkSession, input_dir: str) -> DataFrame:
 def refresh_rollups(spark: SparkSession, input_dir: str) -> DataFrame:
     """The stored roll-ups after the landed deliveries were loaded in their turn, each of which kept them current."""
     return read_rollups(landed(spark, input_dir))
+
+
+def forecast_volume(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each region's expected weekly volume for 2018, from the years before, beside what was sold."""
+    return trends.forecast_volume(cube(spark, input_dir, ("region", "date", "total_volume")))
+
+
+def price_elasticity(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How strongly volume responds to price, for each region and type."""
+    return trends.price_elasticity(cube(spark, input_dir, ("region", "type", "average_price", "total_volume")))

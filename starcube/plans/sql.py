@@ -445,3 +445,11 @@ WITH files AS (
 )
 SELECT a.feed, a.source_file AS first_file, b.source_file AS second_file, b.start AS overlap_from, least(a.finish, b.finish) AS overlap_to
 FROM files a JOIN files b ON a.feed = b.feed AND (a.start, a.source_file) < (b.start, b.source_file) AND b.start <= a.finish"""
+
+PRICE_ELASTICITY_SQL = _with(
+    """
+SELECT region, type, count(*) AS facts,
+       CASE WHEN min(average_price) < max(average_price)
+            THEN regr_slope(ln(CAST(total_volume AS DOUBLE)), ln(CAST(average_price AS DOUBLE))) END AS elasticity
+FROM cube WHERE average_price > 0 AND total_volume > 0 GROUP BY region, type"""
+)

@@ -20,6 +20,7 @@ JOBS_WITH_SQL = {
     "load_by_valid_region": (jobs.load_by_valid_region, sql.LOAD_BY_VALID_REGION_SQL),
     "report_as_known": (jobs.report_as_known, sql.REPORT_AS_KNOWN_SQL),
     "overlapping_deliveries": (jobs.overlapping_deliveries, sql.OVERLAPPING_DELIVERIES_SQL),
+    "price_elasticity": (jobs.price_elasticity, sql.PRICE_ELASTICITY_SQL),
     "volume_by_size": (jobs.volume_by_size, sql.VOLUME_BY_SIZE_SQL),
     "sql_after_reload": (jobs.sql_after_reload, sql.SQL_AFTER_RELOAD_SQL),
     "clean_scans": (jobs.clean_scans, sql.CLEAN_SCANS_SQL),
