@@ -20,8 +20,16 @@ from starcube.llm.batches import portions
 
 BATCH_BYTES = 4_000_000
 WIDEST_COLUMN = 60
-
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|</([a-z][^\s/>]*)[^>]*>|<([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<([a-z][^\s/>]*)([^>]*)>""", re.S | re.I)
+#: Elements nested deeper than this stand beside their parents, as in browsers.
+DEEPEST_ELEMENT = 512
+#: List items are indented by at most this many columns.
+WIDEST_INDENT = 80
+#: After this many tags with an unclosed quote, quotes no longer hide a tag's end.
+UNCLOSED_QUOTES = 100
+
+_MARKUP = r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|</([a-z][^\s/>]*)[^>]*>"
+_TAG = re.compile(_MARKUP + r"""|<([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<([a-z][^\s/>]*)([^>]*)>""", re.S | re.I)
+_PLAIN_TAG = re.compile(_MARKUP + r"|<([a-z][^\s/>]*)([^>]*)>()()", re.S | re.I)
 _UNSEEN_STYLE = re.compile(r"""\bstyle\s*=\s*["']?[^"'>]*(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)""", re.I)
 _OPEN = re.compile(r"""(?:^|\s)open(?:[\s=/]|$)""", re.I)
@@ -39,9 +47,11 @@ ENDS = {
     **{part: ({"caption", "thead", "tbody", "tfoot"}, {"table"}) for part in ("thead", "tbody", "tfoot")},
 }
 
-# Layout marks inside unfinished text: a new line, a gap between paragraphs, a space and a line break that stay.
-_LINE, _GAP, _SPACE, _BREAK = "\x01", "\x02", "\x03", "\x04"
-_MARKS = re.compile("[\x01-\x04]")
+# Layout marks inside unfinished text: a new line, a gap between paragraphs, a space and a line break that stay,
+# and the column where further lines start, moved to the right and back.
+_LINE, _GAP, _SPACE, _BREAK, _RIGHT, _LEFT = "\x01", "\x02", "\x03", "\x04", "\x05", "\x06"
+_MARKS = re.compile("[\x01-\x06]")
+_INDENTS = re.compile("([\n\x04]+|\x05+|\x06+)")
 _AROUND = re.compile("[ \n\x01\x02]*[\x01\x02][ \n\x01\x02]*")
 
 
@@ -57,7 +67,38 @@ class Element:
 def settled(parts: list[str]) -> str:
     """Put parts together and replace the layout marks at their borders by line breaks."""
     text = re.sub(" *\n *", "\n", re.sub(" +", " ", "".join(parts)))
-    return _AROUND.sub(lambda m: "\n\n" if _GAP in m[0] else "\n", text).strip(" \n")
+    return indented(_AROUND.sub(lambda m: "\n\n" if _GAP in m[0] else "\n", text).strip(" \n"))
+
+
+def indented(text: str) -> str:
+    """Start every line at the column that the marks before it set."""
+    if _RIGHT not in text:
+        return text
+    out, column = [], 0
+    for piece in _INDENTS.split(text):
+        if piece[:1] == _RIGHT:
+            column += len(piece)
+        elif piece[:1] == _LEFT:
+            column -= len(piece)
+        else:
+            out.append(piece)
+            if piece[:1] in ("\n", _BREAK):
+                out.append(_SPACE * min(column, WIDEST_INDENT))
+    return "".join(out)
+
+
+def trimmed(parts: list[str]) -> list[str]:
+    """``parts`` without white space and layout marks at both ends."""
+    edge, first, last = f" \n{_LINE}{_GAP}", 0, len(parts)
+    while first < last and not parts[first].strip(edge):
+        first += 1
+    while first < last and not parts[last - 1].strip(edge):
+        last -= 1
+    kept = parts[first:last]
+    if kept:
+        kept[0] = kept[0].lstrip(edge)
+        kept[-1] = kept[-1].rstrip(edge)
+    return kept
 
 
 def aligned(rows: list[list[str]]) -> str:
@@ -98,8 +139,7 @@ def close(stack: list[Element]) -> None:
         it.parts += [_LINE, aligned([row for row in it.rows if row])]
     if it.tag == "li":
         mark = "- " if it.number is None else f"{it.number}. "
-        text = re.sub(f"([\n{_BREAK}]+)", lambda m: m[0] + _SPACE * len(mark), settled(it.parts))
-        it.parts = [mark, text]
+        it.parts = [mark, _RIGHT * len(mark), *trimmed(it.parts), _LEFT * len(mark)]
     edge = _GAP if it.tag in PARAGRAPHS and not (it.tag in ("ul", "ol") and any(e.tag == "li" for e in stack)) else _LINE if it.tag in BLOCKS else ""
     around.parts += [edge, *it.parts, edge]
 
@@ -109,6 +149,8 @@ def visible_text(page: str) -> str:
     page = _MARKS.sub("", page)
     stack, at, open_tags = [Element("", False)], 0, Counter()
     muted = 0  # open elements that aren't shown
+    last = page.rfind(">") + 1  # no tag ends after this place
+    pattern, unclosed = _TAG, 0
 
     def end(count: int) -> None:
         nonlocal muted
@@ -134,9 +176,14 @@ def visible_text(page: str) -> str:
             else:
                 stack[-1].parts.append(re.sub("[ \t\n\f\r]+", " ", text))
 
-    while tag := _TAG.search(page, at):
+    while tag := pattern.search(page, at, last):
         show(page[at : tag.start()])
         at = tag.end()
+        if page.startswith("<!--", tag.start()) and not tag[0].endswith("-->"):
+            at = len(page)
+        if tag[4]:
+            unclosed += 1
+            pattern = _TAG if unclosed < UNCLOSED_QUOTES else _PLAIN_TAG
         name = (tag[2] or tag[4] or "").lower()
         if tag[1]:
             name = tag[1].lower()
@@ -168,15 +215,17 @@ def visible_text(page: str) -> str:
                 around = next((e for e in reversed(stack) if e.tag in ("ol", "ul", "menu")), None)
                 if around and around.number is not None:
                     number, around.number = around.number, around.number + 1
+            if len(stack) > DEEPEST_ELEMENT and not muted:
+                end(1)
             stack.append(Element(name, unseen, name == "details" and not _OPEN.search(bare), number))
             open_tags[name] += 1
             muted += unseen
             if name in RAW:
-                close_tag = re.compile(f"</{name}\\b[^>]*>", re.I).search(page, at)
+                close_tag = re.compile(f"</{name}\\b[^>]*>", re.I).search(page, at, last)
                 show(page[at : close_tag.start() if close_tag else len(page)])
                 at = close_tag.end() if close_tag else len(page)
                 end(1)
-    show(page[at:])
+    show(page[at:].partition("<!--")[0])
     end(len(stack) - 1)
     text = settled(stack[0].parts).replace(_SPACE, " ").replace(_BREAK, "\n")
     return re.sub("[ \t]+\n", "\n", text).strip("\n")
@@ -187,7 +236,8 @@ def extract_text(pages: DataFrame, html_col: str = "html", out: str = "text") ->
 
     A null page gives an empty text. Broken markup is read as browsers do where
     it matters here: missing end tags are supplied, stray ones are skipped, and
-    an unfinished tag at the end is text.
+    an unfinished tag at the end is text. Time grows with a page's length only,
+    however deeply its elements are nested.
     """
     names = [c for c in pages.columns if c not in (html_col, out)]
 

@@ -25,6 +25,7 @@ from starcube.llm.batches import portions, texts_of
 
 PASSAGE_WORDS = 64
 TRAINING_DOCUMENTS = 4_000
+TRAINING_PASSAGES = 256
 BATCH_BYTES = 3_000_000
 HASHED_WORDS = 48
 HIDDEN, GATES = 24, 12
@@ -129,8 +130,13 @@ def fit(x: np.ndarray, sizes: np.ndarray, labels: np.ndarray, steps: int = 250,
     return model
 
 
-def train(documents: DataFrame, labels: DataFrame, usable: Column, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", limit: int = TRAINING_DOCUMENTS) -> PassageAttention:
-    """Fit on at most ``limit`` labelled documents of those that ``usable`` allows, in the order of their ids' hashes."""
+def train(documents: DataFrame, labels: DataFrame, usable: Column, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", limit: int = TRAINING_DOCUMENTS, passages: int = TRAINING_PASSAGES) -> PassageAttention:
+    """Fit on at most ``limit`` labelled documents of those that ``usable`` allows, in the order of their ids' hashes.
+
+    A longer document takes part with ``passages`` passages, spread evenly from
+    its first to its last, so what the driver fits on is bounded. Scores always
+    cover all passages. A document that is labelled twice counts twice.
+    """
     known = labels.where(F.col(label_col).isin(0, 1) & usable).select(F.col(id_col).alias("__id"), F.col(label_col).cast("long").alias("label"))
     chosen = known.orderBy(F.xxhash64("__id"), "label").limit(limit)
     texts = documents.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("__doc"), F.col(text_col).alias("text"))
@@ -140,6 +146,7 @@ def train(documents: DataFrame, labels: DataFrame, usable: Column, id_col: str =
         for some in portions(batches, "text", BATCH_BYTES):
             x, sizes = encode_passages(texts_of(some, "text"))
             parts = np.split(x, np.cumsum(sizes)[:-1])
+            parts = [p if len(p) <= passages else p[np.linspace(0, len(p) - 1, passages).astype(np.int64)] for p in parts]
             yield pa.RecordBatch.from_arrays([some.column("label"), pa.array([p.tobytes() for p in parts], pa.binary())], names=["label", "x"])
 
     found = rows.select("label", "text").mapInArrow(encode, "label long, x binary").collect()

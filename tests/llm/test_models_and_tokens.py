@@ -2,6 +2,7 @@
 
 import itertools
 import os
+import time
 
 import numpy as np
 import pytest
@@ -156,6 +157,23 @@ def test_visible_text(page, text):
     assert visible_text(page) == text
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<ul><li>x" * 2000, "- x\n  - x\n    - x"),
+        ("a > b " + "<a " * 30_000, "a > b <a <a"),
+        ("x <a b=\"y>z " * 8_000 + "'", "x z x z"),
+        ("<div>x" * 15_000, "x\nx\nx"),
+        ("seen<!-- not > seen " * 5_000, "seen"),
+        ("<title>t" + "</title " * 12_000, ""),
+    ],
+)
+def test_odd_pages_end_within_seconds(page, text):
+    start = time.process_time()
+    assert visible_text(page).startswith(text)
+    assert time.process_time() - start < 10
+
+
 def test_pages_keep_their_other_columns(spark):
     pages = spark.createDataFrame([(1, "<b>x</b>", "old"), (2, None, "old")], "page_id long, html string, text string")
     assert sorted(map(tuple, extract_text(pages).collect())) == [(1, "x"), (2, "")]
@@ -178,6 +196,17 @@ def test_a_cut_off_token_alone_in_the_last_block_hides_no_document(spark, tmp_pa
     assert [r.n_tokens for r in got] == [2, 29]
 
 
+def test_long_training_documents_take_part_with_a_bounded_number_of_passages(spark, monkeypatch):
+    texts = [(i, ("plain words " if i % 2 else "x1 $$ || 99 ") * (40 if i else 40_000)) for i in range(40)]
+    documents = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = documents.select("doc_id", (F.col("doc_id") % 2).alias("quality"))
+    sizes, plain = [], quality_classifier.fit
+    monkeypatch.setattr(quality_classifier, "fit", lambda x, n, labels: sizes.extend(n) or plain(x, n, labels))
+    model = quality_classifier.train(documents, labels, F.lit(True), passages=10)
+    assert len(sizes) == 40 and max(sizes) == 10
+    assert all((r.score >= 0.5) == bool(r.doc_id % 2) for r in quality_classifier.score(documents, model).collect())
+
+
 def test_training_ignores_other_columns_of_the_documents(spark):
     texts = [(i, "plain words " * 20 if i % 2 else "x1 $$ || 99 " * 20, "clash", 0) for i in range(40)]
     documents = spark.createDataFrame(texts, "doc_id long, text string, label string, quality int")
