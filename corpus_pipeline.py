@@ -1,17 +1,20 @@
 """From raw documents to packed training batches, in five stages.
 
 Each stage works on what the one before it kept. Between stages the documents
-are written as Parquet, so a stopped run can go on from the last stage.
+are written as Parquet. A run that is given a folder keeps them there, and a
+later run with the same folder goes on after the last finished stage.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcube.llm import length_buckets, quality_classifier, quality_rules, simhash_dedup, substring_dedup
 from starcube.llm.queries import held_out, table, vocabulary
-from starcube.llm.storage import written
+from starcube.llm.storage import new_folder, written
 from starcube.operators.keys import stable
 
 
@@ -61,8 +64,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document its length bucket and batch."""
-    return length_buckets.pack_by_length(stable(length_buckets.token_lengths(docs, vocabulary())))
+    """Give each document its length bucket and batch, beside its cleaned text."""
+    rows = keyed(docs).select(ROW, "doc_id", "text")
+    places = length_buckets.pack_by_length(stable(length_buckets.token_lengths(rows, vocabulary(), ROW)))
+    return places.withColumnRenamed("doc_id", ROW).join(rows, ROW).select("doc_id", *places.columns[1:], "text")
 
 
 STAGES = [
@@ -74,9 +79,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a folder and return the packed batches."""
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the documents of a folder and return the packed batches with their texts.
+
+    ``folder`` holds what each stage kept, and the table ``finished`` of stages
+    and their paths. Stages listed there are read, not run again. A stage that
+    was stopped starts anew under another path, and nothing is deleted. Without
+    ``folder``, the run has one of its own.
+    """
+    folder = folder or new_folder(spark)
+    note = lambda *rows: spark.createDataFrame(rows, "stage string, path string").coalesce(1).write.mode("append").parquet(f"{folder}/finished")
+    note()
+    finished = dict(spark.read.schema("stage string, path string").parquet(f"{folder}/finished").collect())
     docs = table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        if name in finished:
+            docs = spark.read.parquet(finished[name])
+        else:
+            path = f"{folder}/{name}-{uuid.uuid4().hex}"
+            docs = written(stage(spark, docs, sf_dir), path)
+            note((name, path))
     return docs
