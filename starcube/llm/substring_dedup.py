@@ -14,9 +14,13 @@ so a hash collision cannot remove text.
 
 What keeps buckets even:
 
-- Grams that make up a large share of a sample (a line that a third of all
-  documents hold) rank last as minimisers, so they only represent windows that
-  hold nothing else. The sample only steers the layout, never the result.
+- A gram is in up to 17 of the 20-word windows around it. Grams so frequent that
+  these windows could fill a bucket rank last as minimisers, so they only
+  represent windows that hold nothing else. That limit is a number of windows,
+  so it holds at any size of the input. A sample that grows with the input
+  finds these grams; it only steers the layout, never the result.
+- Windows that hold frequent grams only are dealt by their first and last gram
+  in the order of hashes, not by the first alone.
 - Windows with nothing else in them repeat as whole packed strings. Each task
   keeps the first of equal strings and sends the others on as plain positions,
   spread over all buckets.
@@ -39,7 +43,9 @@ GRAM = 4
 BUCKET_BYTES = 2_500_000
 BATCH_BYTES = 6_000_000
 SAMPLE_DOCUMENTS = 20_000
+SAMPLE_SHARE = 0.002
 HEAVY_SHARE = 1e-4
+MOST_HEAVY = 500_000
 
 PACKED = "bucket long, doc_ids binary, starts binary, counts binary, runs binary"
 SPANS = "doc_id long, start int, count int"
@@ -81,6 +87,16 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
 
 
+def dealing_keys(grams: np.ndarray, width: int) -> np.ndarray:
+    """What each run of ``width`` grams is dealt by: the least one, and the greatest too if all have the top bit."""
+    least = sliding_minimum(grams, width)
+    heavy = least >> np.uint64(63) == 1
+    if heavy.any():
+        greatest = ~sliding_minimum(~grams, width)
+        least[heavy] = mixed(least[heavy] * _ODD + greatest[heavy])
+    return least
+
+
 def word_hashes(words: list[bytes]) -> np.ndarray:
     """A 64-bit hash for each word, computed once for each distinct word."""
     coded = pa.array(words, pa.binary()).dictionary_encode()
@@ -102,7 +118,7 @@ def pack_runs(doc_ids: np.ndarray, texts: list[bytes], window: int, heavy: np.nd
     owner = np.repeat(np.arange(len(docs)), lengths)
     grams = sequence_hashes(word_hashes(words), GRAM) >> np.uint64(1)
     grams |= np.isin(grams, heavy).astype(np.uint64) << np.uint64(63)
-    least = sliding_minimum(grams, window - GRAM + 1)
+    least = dealing_keys(grams, window - GRAM + 1)
     starts = np.flatnonzero(owner[: len(least)] == owner[window - 1 :])
     if not len(starts):
         return pa.RecordBatch.from_pylist([], pa.schema(_PACKED_ARROW))
@@ -172,25 +188,27 @@ def repeated_spans(packed: pa.Table, window: int) -> pa.Table:
     return pa.table({"doc_id": pa.array(doc, pa.int64()), "start": pa.array(start, pa.int32()), "count": pa.array(count, pa.int32())})
 
 
-def heavy_grams(texts: DataFrame, rows: int) -> np.ndarray:
-    """Hashes of grams that make up at least ``HEAVY_SHARE`` of a sample: no more than 1 / ``HEAVY_SHARE``."""
+def heavy_grams(texts: DataFrame, rows: int, buckets: int, window: int) -> np.ndarray:
+    """Hashes of the grams whose windows could fill one of the ``buckets``, or that make up ``HEAVY_SHARE`` of all.
+
+    At most ``MOST_HEAVY`` are returned, the most frequent ones.
+    """
+    share = min(HEAVY_SHARE, 1 / (buckets * (window - GRAM + 1)))
 
     def count(batches):
         for part in portions(batches, "text", BATCH_BYTES):
-            kinds, n = [np.empty(0, np.uint64)], 0
-            for text in texts_of(part, "text"):
-                grams = sequence_hashes(word_hashes(text.split()), GRAM) >> np.uint64(1)
-                kinds.append(np.unique(grams))
-                n += len(grams)
-            gram, k = np.unique(np.concatenate(kinds), return_counts=True)
-            often = k > 1
-            yield pa.RecordBatch.from_arrays([pa.array(np.r_[gram[often].astype(np.int64), -1]), pa.array(np.r_[k[often], n])], names=["gram", "n"])
-
-    sample = texts.sample(min(1.0, SAMPLE_DOCUMENTS / max(rows, 1)), seed=1)
+            grams = [sequence_hashes(word_hashes(text.split()), GRAM) >> np.uint64(1) for text in texts_of(part, "text")]
+            gram, k = np.unique(np.concatenate(grams or [np.empty(0, np.uint64)]), return_counts=True)
+            # What all parts leave out of one gram adds up to a quarter of the limit at most.
+            often = k > share * k.sum() / 4
+            yield pa.RecordBatch.from_arrays([pa.array(np.r_[gram[often].astype(np.int64), -1]), pa.array(np.r_[k[often], k.sum()])], names=["gram", "n"])
+
+    sample = texts.sample(min(1.0, max(SAMPLE_DOCUMENTS / max(rows, 1), SAMPLE_SHARE)), seed=1)
     counts = sample.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    # Gram -1 counts all grams, so it comes first and tells how many others can matter.
-    most, *rest = counts.orderBy(F.desc("n"), "gram").limit(1 + round(1 / HEAVY_SHARE)).collect() or [None]
-    return np.array([r.gram for r in rest if r.n > 20 and r.n >= HEAVY_SHARE * most.n], np.uint64)
+    # Gram -1 counts all grams, so it comes first.
+    most = counts.orderBy(F.desc("n"), "gram").limit(1 + MOST_HEAVY).toArrow()
+    gram, n = (most.column(c).to_numpy() for c in ("gram", "n"))
+    return gram[(gram >= 0) & (n > 20) & (n >= 0.75 * share * n.max(initial=0))].astype(np.uint64)
 
 
 def repeated_windows(documents: DataFrame, window: int = 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -199,7 +217,8 @@ def repeated_windows(documents: DataFrame, window: int = 20, id_col: str = "doc_
         F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text")
     )
     rows, size = texts.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
-    buckets, heavy = 1 + size // BUCKET_BYTES, heavy_grams(texts, rows)
+    buckets = 1 + size // BUCKET_BYTES
+    heavy = heavy_grams(texts, rows, buckets, window)
 
     def pack(batches):
         for part in portions(batches, "text", BATCH_BYTES):

@@ -9,7 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from starcube.llm import quality_rules
+from starcube.llm import quality_rules, substring_dedup
 from starcube.llm.components import connected_components
 from starcube.llm.quality_rules import apply_rules
 from starcube.llm.simhash_dedup import close_links, linked_fingerprints, near_duplicates, star
@@ -63,6 +63,35 @@ def test_rows_repeating_an_id_or_without_one_keep_their_words(spark):
     assert Counter((r.doc_id, r.n_removed) for r in kept.collect()) == {(1, 0): 2, (None, 0): 1, (2, 30): 1}
 
 
+@pytest.mark.parametrize("kinds, planned", [(400_000, 2), (10, 2), (3, 4)])
+def test_a_very_common_phrase_overfills_no_bucket(spark, monkeypatch, kinds, planned):
+    """Every 16th to 20th word starts the same phrase, with words of so many ``kinds`` between.
+
+    No bucket holds more than ``planned`` times its share. With three kinds all
+    grams are frequent, so the windows spread less evenly.
+    """
+    monkeypatch.setattr(substring_dedup, "HEAVY_SHARE", 1.0)
+    rng = np.random.default_rng(5)
+    first_gram = lambda phrase: int(substring_dedup.sequence_hashes(substring_dedup.word_hashes(phrase.encode().split()), 4)[0])
+    phrase = min((f"as we all know{i}" for i in range(2_000)), key=first_gram)
+    filler = lambda: " ".join(f"x{i}" for i in rng.integers(0, kinds, rng.integers(12, 17)))
+    texts = [" ".join(f"{phrase} {filler()}" for _ in range(50)) for _ in range(400)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    buckets = 20
+    heavy = substring_dedup.heavy_grams(table.select("doc_id", F.col("text").cast("binary").alias("text")), len(texts), buckets, 20)
+    packed = substring_dedup.pack_runs(np.arange(len(texts)), [t.encode() for t in texts], 20, heavy, buckets)
+    windows = Counter()
+    for row in packed.to_pylist():
+        windows[row["bucket"]] += int(np.frombuffer(row["counts"], np.int32).sum())
+    assert max(windows.values()) <= planned * sum(len(t.split()) - 19 for t in texts) / buckets
+
+
+def test_a_very_long_text_is_cut_like_a_short_one(spark):
+    words = [f"w{i}" for i in range(200_000)]
+    kept = remove_repeated_passages(spark.createDataFrame([(1, " ".join(words)), (2, " ".join(["new", *words, "end"]))], "doc_id long, text string"))
+    assert {r.doc_id: (r.n_words, r.n_removed) for r in kept.collect()} == {1: (200_000, 0), 2: (200_002, 200_000)}
+
+
 def plain_fingerprint(text):
     words = (text or "").encode().lower().split()
     if not words:
