@@ -19,31 +19,39 @@ from pyspark.sql import functions as F
 
 SHARD = 8_192
 QUERY_BLOCK = 1_024
+#: Blocks of queries that a task holds at once.
+BLOCKS_TOGETHER = 32
 SCALE = 1_024
-#: Inner products that may exceed this are computed in unbounded integers.
+#: Up to this, doubles hold every inner product exactly. Beyond the second, it takes unbounded integers.
+EXACT_DOUBLE = 1 << 53
 LARGEST = 1 << 62
 
 
 def best_in_shard(query: np.ndarray, vectors: np.ndarray, ascending: np.ndarray, ids: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
     """(scores, positions) of the ``k`` best vectors, equal scores by id, without those of id ``own``."""
     used = np.flatnonzero(query)
-    lists = np.where(query[used] > 0, ascending[::-1, used], ascending[:, used])
+    favoured = query > 0
+    if len(used) < len(query):
+        ascending, favoured = ascending[:, used], favoured[used]
     seen = ids == own
-    scores, places = np.empty(0, np.int64), np.empty(0, np.int64)
+    scores, places = np.empty(0, vectors.dtype), np.empty(0, np.int64)
     depth, step = 0, max(k, 16)
-    while depth < len(vectors):
-        met = lists[depth : depth + step].ravel() if len(used) else np.arange(len(vectors))
+    while depth < len(vectors) and not seen.all():
+        lists = np.where(favoured, ascending[::-1][depth : depth + step], ascending[depth : depth + step])
+        met = lists.ravel() if len(used) else np.arange(len(vectors))
         new = np.zeros(len(vectors), bool)
         new[met] = True
         new = np.flatnonzero(new & ~seen)
         seen[new] = True
         scores, places = np.r_[scores, vectors[new] @ query], np.r_[places, new]
-        by_id = np.argsort(ids[places], kind="stable")
+        # Only scores that reach the k-th best need an order.
+        high = np.flatnonzero(scores >= np.partition(scores, -k)[-k]) if len(scores) > k else np.arange(len(scores))
+        by_id = high[np.argsort(ids[places[high]], kind="stable")]
         top = by_id[np.argsort(-scores[by_id], kind="stable")][:k]
         scores, places = scores[top], places[top]
         depth = min(depth + step, len(vectors)) if len(used) else len(vectors)
         step *= 2
-        if len(scores) == k and depth < len(vectors) and scores[-1] > query[used] @ vectors[lists[depth - 1, np.arange(len(used))], used]:
+        if len(scores) == k and depth < len(vectors) and scores[-1] > query[used] @ vectors[lists[-1], used]:
             break
     return scores, places
 
@@ -61,9 +69,11 @@ def packed(table: pa.Table) -> tuple[bytes, bytes]:
 
 
 def whole_numbers(*matrices: np.ndarray) -> list[np.ndarray]:
-    """The matrices as integers in which every inner product of their rows is exact."""
+    """The matrices, given as doubles, in a type in which every inner product of their rows is exact."""
     dim = matrices[0].shape[1]
     largest = [int(np.abs(m).max(initial=0)) for m in matrices]
+    if largest[0] * largest[1] * dim < EXACT_DOUBLE:
+        return list(matrices)
     if max(largest) < LARGEST and largest[0] * largest[1] * dim < LARGEST:
         return [m.astype(np.int64) for m in matrices]
     return [np.array([int(x) for x in m.ravel()], object).reshape(m.shape) for m in matrices]
@@ -95,9 +105,11 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 10, id_col
         return some.withColumn(name, F.pmod(F.hash("id"), F.lit(blocks))).groupBy("dim", name).applyInArrow(pack, schema)
 
     asked = rows.where("asks")
-    queries = dealt(asked, "block", 1 + asked.count() // QUERY_BLOCK).withColumnsRenamed({"ids": "query_ids", "data": "queries"})
-    queries = queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    pairs = dealt(rows, "shard", shards).join(queries, ["dim", "shard"]).select("dim", "ids", "data", "query_ids", "queries")
+    blocks = 1 + asked.count() // QUERY_BLOCK
+    queries = dealt(asked, "block", blocks).withColumnsRenamed({"ids": "query_ids", "data": "queries"})
+    # Every shard meets every block. Tasks fetch the blocks from where they lie, so they are neither copied for each shard nor sent to the driver.
+    queries = queries.repartition(1 + blocks // BLOCKS_TOGETHER, "block").hint("shuffle_replicate_nl")
+    pairs = dealt(rows, "shard", shards).join(queries, "dim").select("dim", "ids", "data", "query_ids", "queries")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -110,6 +110,17 @@ def test_search_equals_brute_force(spark, monkeypatch):
     assert sorted(map(tuple, got)) == want
 
 
+def test_queries_are_neither_copied_for_each_shard_nor_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("starcube.llm.exact_topk.SHARD", 10)
+    monkeypatch.setattr("starcube.llm.exact_topk.QUERY_BLOCK", 2)
+    rows = spark.range(100).select(F.col("id").alias("vec_id"), F.array(F.col("id") % 7 * 4e5, F.lit(1.0)).alias("embedding"))
+    found = top_inner_products(rows, F.col("vec_id") % 10 == 0, 2)
+    best = {r.query_id: r.vec_id for r in found.where("rank = 1").collect()}
+    assert best[10] == 6 and best[20] == 6 and len(best) == 10
+    plan = found._jdf.queryExecution().toString()
+    assert "CartesianProduct" in plan and "Generate" not in plan and "Broadcast" not in plan
+
+
 def test_documents_are_stitched_across_blocks(spark, tmp_path):
     rng = np.random.default_rng(4)
     want = []
