@@ -115,3 +115,17 @@ def test_preview_is_repeatable_top_k(spark):
     b = [r["k"] for r in preview(df.repartition(3), 5, ["k"]).collect()]
     assert a == b == [0, 1, 2, 3, 4]
     assert "TakeOrderedAndProject" in plan_text(preview(df, 5, ["k"]))
+
+
+def test_rows_stay_in_place_while_their_labels_are_encoded(spark):
+    from conftest import plan_text
+    from starcube.operators.cleaning import encode_labels
+
+    rows = spark.range(1000).select(F.when(F.col("id") % 2 == 0, "organic").otherwise("conventional").alias("type"), "id")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        encoded = encode_labels(rows, fit_label_dictionary(rows, "type", "code"), "type", "code")
+        assert {tuple(r) for r in encoded.select("type", "code").distinct().collect()} == {("conventional", 0), ("organic", 1)}
+        assert "SortMergeJoin" not in plan_text(encoded)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
