@@ -70,3 +70,15 @@ def test_fitted_codes_match_saved_codes(spark):
     assert {tuple(r) for r in fit_label_dictionary(export(spark), "type", "type_encoded").collect()} == {
         tuple(r) for r in codes(spark).collect()
     }
+
+
+def test_many_small_files_make_one_micro_batch(spark, scratch):
+    landing, sizes = f"{scratch}/landing-parts", []
+    export(spark).repartition(4).write.parquet(landing)
+    for limit in 512 << 20, 1:
+        rows = read_deliveries(spark, landing, bytes_per_trigger=limit)
+        query = rows.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count())).option("checkpointLocation", f"{scratch}/parts-{limit}").trigger(availableNow=True).start()
+        query.awaitTermination()
+        assert query.exception() is None
+    total = export(spark).count()
+    assert sizes[0] == total and sum(sizes[1:]) == total and len(sizes) > 2
