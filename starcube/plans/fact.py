@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcube.functions import strict_cast
 from starcube.operators.keys import lookup_key, split_resolved
-from starcube.plans.dimensions import DIMENSIONS, Dimension, with_type_code
+from starcube.plans.dimensions import BAGS, CITY, DATE, DIMENSIONS, PRODUCT, REGION, TYPE, Dimension, with_type_code
+from starcube.sources.staged_csv import STAGED_COLUMNS
 
 ID_COLUMNS: tuple[str, ...] = tuple(d.id_col for d in DIMENSIONS)
 MONEY = "decimal(10,2)"
+#: Small dimensions first: their keys need not travel with the rows when those are shuffled for the triples.
+LOOKUP_ORDER: tuple[Dimension, ...] = (DATE, TYPE, REGION, CITY, PRODUCT, BAGS)
 
 
 def price_decimal(df: DataFrame) -> Column:
@@ -34,7 +39,7 @@ def coerce_measures(staged: DataFrame) -> DataFrame:
     )
 
 
-def resolve_ids(staged: DataFrame, dims: dict[str, DataFrame], specs: tuple[Dimension, ...] = DIMENSIONS) -> DataFrame:
+def resolve_ids(staged: DataFrame, dims: dict[str, DataFrame], specs: tuple[Dimension, ...] = LOOKUP_ORDER) -> DataFrame:
     """Staged rows plus the id of each dimension member equal to the row's key (null when absent).
 
     Six left equi-joins. Small dimensions (date, type, region, city) are
@@ -48,6 +53,19 @@ def resolve_ids(staged: DataFrame, dims: dict[str, DataFrame], specs: tuple[Dime
     return out
 
 
+def resolve_loaded(staged: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """What facts are made of, for staged rows whose members ``dims`` holds: date, measures and the six ids.
+
+    Such a row lacks an id only if a part of that key is null. These rows carry
+    all their staged columns in ``unresolved``; the others leave theirs behind,
+    as the joins shuffle and sort every row.
+    """
+    price = "average_price_text" if "average_price_text" in staged.columns else "average_price"
+    incomplete = reduce(Column.__or__, (F.col(c).isNull() for d in DIMENSIONS for c in d.staged))
+    marked = with_type_code(staged).withColumn("unresolved", F.when(incomplete, F.struct(*STAGED_COLUMNS)))
+    return resolve_ids(marked, dims).select("date", price, "total_volume", *ID_COLUMNS, "unresolved")
+
+
 def split_facts(resolved: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rows with all six ids, rejected rows with their staged columns)."""
     return split_resolved(resolved, ID_COLUMNS)

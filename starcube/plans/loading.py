@@ -32,11 +32,10 @@ from starcube.operators.keys import mark_rows, next_id, number_rows, stable
 from starcube.operators.quality import TableRules, check_constraints
 from starcube.plans.cube import warehouse_cube
 from starcube.plans.dimensions import DIMENSIONS, load_dimensions, read_dimensions
-from starcube.plans.fact import ID_COLUMNS, fact_columns, resolve_ids, split_facts
+from starcube.plans.fact import ID_COLUMNS, fact_columns, resolve_loaded, split_facts
 from starcube.plans.rollups import materialize_rollups, refresh_rollups
 from starcube.plans.staging import EXCLUDED_YEAR, clean_labelled, encode_type, fit_type_dictionary
 from starcube.sources.scans import RAW_COLUMNS
-from starcube.sources.staged_csv import STAGED_COLUMNS
 from starcube.sources.warehouse import PARTITIONS, Warehouse
 
 #: A load numbers its facts from its own multiple of this, so no load has to look at another's facts.
@@ -100,7 +99,7 @@ def load_staged(wh: Warehouse, staged: DataFrame, replace: bool = True, source:
     # The checks, the fact table and the rejects all read this one copy. Each
     # row's place is stored with it, so its sale id can't change.
     resolved_path = wh.new_folder("resolved")
-    mark_rows(resolve_ids(staged, read_dimensions(wh))).write.parquet(resolved_path)
+    mark_rows(resolve_loaded(staged, read_dimensions(wh))).write.parquet(resolved_path)
     resolved = number_rows(wh.spark.read.parquet(resolved_path), "sale_id", (load_id - 1) * SALES_PER_LOAD + 1)
     kept, rejected = split_facts(resolved)
     facts = fact_columns(kept, load_id)
@@ -113,7 +112,7 @@ def load_staged(wh: Warehouse, staged: DataFrame, replace: bool = True, source:
     else:
         wh.put("fact_sales", facts, [load_id])
         refresh_rollups(wh, [load_id])
-    return LoadResult(wh, load_id, staged, rejected.select(*STAGED_COLUMNS, *ID_COLUMNS), checks, added)
+    return LoadResult(wh, load_id, staged, rejected.select("unresolved.*", *ID_COLUMNS), checks, added)
 
 
 def stage_into(wh: Warehouse, raw_text: DataFrame, year: int = EXCLUDED_YEAR) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from conftest import plan_text
 from starcube import jobs
 
@@ -55,3 +57,16 @@ def test_id_lookups_are_equi_joins(spark, small_dir):
     assert plan.count("Join") >= 6
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_only_rows_without_a_key_carry_their_staged_columns(spark, small_dir):
+    from starcube.plans.dimensions import read_dimensions
+    from starcube.plans.fact import resolve_loaded
+
+    wh, staged = jobs.loaded(spark, small_dir).warehouse, jobs.staged(spark, small_dir).limit(10)
+    rows = staged.unionByName(staged.limit(1).withColumns({"region": F.lit(None).cast("string"), "source_file": F.lit("odd")}))
+    resolved = resolve_loaded(rows, read_dimensions(wh))
+    assert "source_file" not in resolved.columns
+    got = resolved.select("region_id", "city_id", "unresolved.source_file").collect()
+    assert sorted((r.region_id is None, r.city_id is None, r.source_file) for r in got if r.region_id is None or r.source_file) == [(True, False, "odd")]
+    assert len(got) == 11
