@@ -37,10 +37,10 @@ CUBE_COLUMNS: tuple[str, ...] = (
 _DATE_LEVELS = {"date", "quarter", "month"}
 
 
-def warehouse_cube(wh: Warehouse, columns: Sequence[str] = CUBE_COLUMNS) -> DataFrame:
-    """Fact rows with ``columns`` (from ``CUBE_COLUMNS`` plus ``load_id`` and ``sale_id``), one row per fact."""
+def warehouse_cube(wh: Warehouse, columns: Sequence[str] = CUBE_COLUMNS, facts: DataFrame | None = None) -> DataFrame:
+    """``columns`` of all facts or the given ones (from ``CUBE_COLUMNS`` plus those of ``fact_sales``), one row per fact."""
     wanted = set(columns)
-    cube = wh.read("fact_sales")
+    cube = wh.read("fact_sales") if facts is None else facts
     if wanted & _DATE_LEVELS:
         cube = cube.join(wh.read(DATE.table), DATE.id_col)
     if "region" in wanted:

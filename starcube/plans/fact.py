@@ -71,14 +71,15 @@ def split_facts(resolved: DataFrame) -> tuple[DataFrame, DataFrame]:
     return split_resolved(resolved, ID_COLUMNS)
 
 
-def fact_columns(resolved: DataFrame, load_id: int | Column) -> DataFrame:
-    """Fact columns of numbered, resolved rows: ids, decimal measures, calendar year of the date, load id."""
+def fact_columns(resolved: DataFrame, load_id: int, delivery_id: Column | None = None) -> DataFrame:
+    """Fact columns of numbered, resolved rows: ids, decimal measures, calendar year of the date, load id, and delivery if any."""
     measured = coerce_measures(resolved)
     return measured.select(
         "sale_id",
         *ID_COLUMNS,
         "average_price",
         "total_volume",
+        F.lit(delivery_id).cast("bigint").alias("delivery_id"),
         F.lit(load_id).cast("bigint").alias("load_id"),
         F.year("date").alias("year"),
     )

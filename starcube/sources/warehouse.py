@@ -22,7 +22,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 MEASURES = "average_price decimal(10,2), total_volume decimal(10,2)"
-#: Every table's columns. ``loads`` numbers what facts came from; ``deliveries`` tells which delivery of a file is loaded.
+#: Every table's columns. ``loads`` numbers what facts came from; ``deliveries`` holds the loaded deliveries of files,
+#: whose facts carry their ``delivery_id``.
 TABLES: dict[str, str] = {
     "dim_date": "date_id bigint, date date",
     "dim_product": "product_id bigint, plu_code_4046 bigint, plu_code_4225 bigint, plu_code_4770 bigint",
@@ -31,10 +32,10 @@ TABLES: dict[str, str] = {
     "dim_bags": "bags_id bigint, small_bags bigint, large_bags bigint, xlarge_bags bigint",
     "dim_city": "city_id bigint, city_name string",
     "fact_sales": "sale_id bigint, date_id bigint, product_id bigint, type_id bigint, region_id bigint, bags_id bigint, "
-    f"city_id bigint, {MEASURES}, load_id bigint, year int",
+    f"city_id bigint, {MEASURES}, delivery_id bigint, load_id bigint, year int",
     "type_dictionary": "type string, type_encoded int",
     "loads": "load_id bigint, source string",
-    "deliveries": "load_id bigint, delivered_at timestamp",
+    "deliveries": "delivery_id bigint, source_file string, delivered_at timestamp",
 }
 PARTITIONS: dict[str, tuple[str, ...]] = {"fact_sales": ("load_id", "year")}
 DIMENSION_TABLES: tuple[str, ...] = ("dim_date", "dim_product", "dim_type", "dim_region", "dim_bags", "dim_city")
@@ -80,7 +81,12 @@ class Warehouse:
         self.spark.sql(f"CREATE TABLE {stored} ({columns}) USING {using} {how} {by} LOCATION {quoted(path)}")
         if partitions and not empty:
             self.spark.sql(f"ALTER TABLE {stored} RECOVER PARTITIONS")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{table} TBLPROPERTIES ('stored' = '{stored}') AS SELECT * FROM {stored}")
+        self.show(table, stored)
+
+    def show(self, table: str, stored: str, where: str = "true") -> None:
+        """Let ``table`` be the rows of the stored table ``stored`` that meet a condition, by default all."""
+        view = f"{self.database}.{table} TBLPROPERTIES ('stored' = '{stored}')"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {stored} WHERE {where}")
 
     def replace(self, table: str, rows: DataFrame, partitions: Sequence[str] = ()) -> None:
         """Make ``rows`` the content of ``table``; they may be computed from what it holds now."""

@@ -214,19 +214,27 @@ def test_running_total_keeps_rows_without_a_key(spark):
     assert sorted(r["total"] for r in got) == [5, 7, 11]
 
 
-def test_a_file_delivered_again_replaces_only_its_own_facts(spark, scratch):
-    from starcube.plans.delivered_files import facts_with_lines, load_files
-    from starcube.plans.loading import save_dictionary
+def delivery(spark, file, day, *lines):
+    """Made-up lines (number, region) of one file, as landed on a day."""
+    d = dt.datetime(2017, 2, day)
+    rows = [(*scan("2017-01-08", region, "c", "organic", "1", "5", d)[:-2], file, d, line) for line, region in lines]
+    return spark.createDataFrame(rows, StructType([*RAW_TEXT_SCHEMA.fields, StructField("line_id", LongType())]))
 
-    def delivery(file, day, *lines):
-        d = dt.datetime(2017, 2, day)
-        rows = [(*scan("2017-01-08", region, "c", "organic", "1", "5", d)[:-2], file, d, line) for line, region in lines]
-        return spark.createDataFrame(rows, StructType([*RAW_TEXT_SCHEMA.fields, StructField("line_id", LongType())]))
 
-    wh = create_warehouse(spark, "wh_files")
+def files_warehouse(spark, name):
+    from starcube.plans.loading import save_dictionary
+
+    wh = create_warehouse(spark, name)
     save_dictionary(wh, spark.createDataFrame([("organic", 1)], "type string, type_encoded int"))
-    first = delivery("a", 1, (1, "x"), (2, "y")).union(delivery("b", 1, (3, "x")))
-    again = delivery("a", 3, (4, "z"))
+    return wh
+
+
+def test_a_file_delivered_again_replaces_only_its_own_facts(spark, scratch):
+    from starcube.plans.delivered_files import facts_with_lines, load_files
+
+    wh = files_warehouse(spark, "wh_files")
+    first = delivery(spark, "a", 1, (1, "x"), (2, "y")).union(delivery(spark, "b", 1, (3, "x")))
+    again = delivery(spark, "a", 3, (4, "z"))
     assert [load_files(wh, lines) for lines in (first, again, again, first)] == [2, 1, 0, 0]
     got = sorted((r["line_id"], r["source_file"], r["region"]) for r in facts_with_lines(wh).collect())
     assert got == [(3, "b", "x"), (4, "a", "z")]
@@ -277,3 +285,19 @@ def test_rollups_follow_loads_and_equal_a_rebuild(spark):
     load_warehouse(wh, raw.where("false"), replace=False, source="b")
     load_warehouse(wh, raw, replace=False, source="a")
     assert check() == first
+
+
+def test_a_stopped_delivery_is_not_seen_and_can_be_repeated(spark, monkeypatch):
+    from starcube.plans.delivered_files import facts_with_lines, load_files
+
+    wh = files_warehouse(spark, "wh_stopped_files")
+    lines = lambda: sorted(r["line_id"] for r in facts_with_lines(wh).collect())
+    load_files(wh, delivery(spark, "a", 1, (1, "x"), (2, "x")))
+    append = type(wh).append
+    with monkeypatch.context() as stopped:
+        stopped.setattr(type(wh), "append", lambda wh, table, rows: 1 / 0 if table == "deliveries" else append(wh, table, rows))
+        with pytest.raises(ZeroDivisionError):
+            load_files(wh, delivery(spark, "a", 2, (3, "x")))
+    assert lines() == [1, 2] and wh.read("fact_sales").count() == 2
+    load_files(wh, delivery(spark, "a", 2, (3, "x")))
+    assert lines() == [3] and wh.read("fact_sales").count() == 1
