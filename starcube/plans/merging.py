@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starcube.functions.text import fold_text
 from starcube.operators.keys import stable
-from starcube.plans.rollups import refresh_rollups
+from starcube.plans.rollups import materialize_rollups, refresh_rollups
 from starcube.sources.warehouse import Warehouse
 
 
@@ -47,6 +47,10 @@ def merge_regions(wh: Warehouse, staged: DataFrame) -> DataFrame:
     if loads:
         moved = facts.where(F.col("load_id").isin(loads)).join(merged, "region_id", "left")
         wh.put("fact_sales", moved.withColumn("region_id", F.coalesce("survivor_id", "region_id")), loads)
-        refresh_rollups(wh, loads)
+        if wh.exists("sales_rollups") and wh.read("deliveries").take(1):
+            # The sums of such loads allow for facts that they replaced, so they can't be renewed one by one.
+            materialize_rollups(wh)
+        else:
+            refresh_rollups(wh, loads)
     wh.replace("dim_region", wh.read("dim_region").join(merged, "region_id", "left_anti"))
     return report

@@ -287,6 +287,29 @@ def test_rollups_follow_loads_and_equal_a_rebuild(spark):
     assert check() == first
 
 
+def test_files_loaded_together_share_folders_and_keep_rollups_current(spark):
+    from starcube.plans.delivered_files import load_files
+    from starcube.plans.merging import merge_regions
+    from starcube.plans.rollups import materialize_rollups, read_rollups
+
+    wh = files_warehouse(spark, "wh_shared_folders")
+    materialize_rollups(wh)
+    files = [delivery(spark, f"file {i}", 1, (i, "x")) for i in range(4)]
+    load_files(wh, files[0].union(files[1]).union(files[2]).union(files[3]))
+    for table in "fact_sales", "load_sums":
+        assert spark.sql(f"SHOW PARTITIONS {wh.stored(table)}").count() == 1
+    load_files(wh, delivery(spark, "file 0", 2, (5, "y")).union(delivery(spark, "file 1", 2, (6, "x"), (7, "x"))))
+    held = sorted(map(str, read_rollups(wh).collect()))
+    assert {r["region"]: r["facts"] for r in read_rollups(wh).where("month IS NOT NULL AND type IS NOT NULL").collect()} == {None: 5, "x": 4, "y": 1}
+    assert held == sorted(map(str, materialize_rollups(wh).collect()))
+    # Merging changes the facts of a load that also replaced some.
+    load_files(wh, delivery(spark, "file 2", 3, (8, "X")))
+    merge_regions(wh, spark.createDataFrame([("x", dt.datetime(2017, 2, 1))], "region string, delivered_at timestamp"))
+    held = sorted(map(str, read_rollups(wh).collect()))
+    assert read_rollups(wh).where("year IS NULL AND region = 'x' AND type IS NULL").first()["facts"] == 4
+    assert held == sorted(map(str, materialize_rollups(wh).collect()))
+
+
 def test_a_stopped_delivery_is_not_seen_and_can_be_repeated(spark, monkeypatch):
     from starcube.plans.delivered_files import facts_with_lines, load_files
 
