@@ -6,6 +6,7 @@ Rows here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.errors import PySparkException
@@ -18,8 +19,8 @@ from starcube.operators.cleaning import (
     fit_label_dictionary,
     preview,
 )
-from starcube.plans.staging import clean_scans, complete_rows, exclude_year, stage_scans
-from starcube.sources.scans import RAW_COLUMNS, RAW_TEXT_SCHEMA
+from starcube.plans.staging import clean_labelled, clean_scans, complete_rows, exclude_year, stage_scans
+from starcube.sources.scans import RAW_COLUMNS, RAW_TEXT_SCHEMA, read_scan_export
 
 DELIVERED = dt.datetime(2017, 3, 1, 12, 0, 0)
 
@@ -129,3 +130,10 @@ def test_rows_stay_in_place_while_their_labels_are_encoded(spark):
         assert "SortMergeJoin" not in plan_text(encoded)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_cleaning_code_is_small_enough_for_the_jvm_to_compile(spark, small_dir):
+    """The JVM interprets a Java method of more than 8,000 bytes for ever, which makes cleaning several times slower."""
+    cleaned = clean_labelled(read_scan_export(spark, f"{small_dir}/weekly_scans.parquet"), keep_price_text=True)
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", plan_text(cleaned, "codegen"))]
+    assert sizes and max(sizes) < 8000
