@@ -25,7 +25,10 @@ from starcube.streaming.sink import publish
 #: A day in microseconds, the unit of all times inside the state.
 DAY = 86_400_000_000
 LATE = "7 days"
-FIELDS = tuple(c for c in RAW_COLUMNS if c not in ("source_file", "delivered_at"))
+FIELDS = tuple(c for c in RAW_COLUMNS if c != "delivered_at")
+#: Lines are remembered in this many groups of files, each in this many parts. A group costs time however few lines it has,
+#: so their number must not grow with that of the files; the parts spread a very large file.
+FILE_GROUPS, FILE_PARTS = 512, 16
 
 
 def remember(state: GroupState, rows: list[tuple], until: int) -> None:
@@ -47,6 +50,7 @@ def new_lines(lines: DataFrame, days: int = 100) -> DataFrame:
     # Nulls have no field in the JSON text, so they equal nulls only.
     line = F.sha2(F.to_json(F.struct(*FIELDS)), 256).alias("__line")
     told = lines.withWatermark("delivered_at", LATE).select("*", line, F.unix_micros("delivered_at").alias("__at"))
+    group = {"__files": F.pmod(F.xxhash64("source_file"), F.lit(FILE_GROUPS)), "__part": F.pmod(F.xxhash64("__line"), F.lit(FILE_PARTS))}
 
     def pass_on(_: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
@@ -59,11 +63,12 @@ def new_lines(lines: DataFrame, days: int = 100) -> DataFrame:
             kept.append(line not in passed or at - passed[line] > span)
             if kept[-1]:
                 passed[line] = at
-        held = [(line, at) for line, at in passed.items() if at + span >= state.getCurrentWatermarkMs() * 1000]
+        oldest = state.getCurrentWatermarkMs() * 1000 - span
+        held = [(line, at) for line, at in passed.items() if at >= oldest]
         remember(state, held, max((at for _, at in held), default=0) + span)
-        yield arrived[kept].drop(columns=["__line", "__at"])
+        yield arrived[kept].drop(columns=["__line", "__at", "__files", "__part"])
 
-    return told.groupBy("source_file", "region").applyInPandasWithState(
+    return told.withColumns(group).groupBy(*group).applyInPandasWithState(
         pass_on, lines.schema, "lines array<string>, passed array<bigint>", "append", GroupStateTimeout.EventTimeTimeout
     )
 

@@ -14,7 +14,7 @@ from starcube.operators.intervals import overlapping, with_valid_version
 from starcube.plans.city_history import region_periods
 from starcube.plans.summaries import member_sketches, median_prices, new_member_estimates, store_price_sketches
 from starcube.sources.warehouse import create_warehouse
-from starcube.streaming.corrections import new_lines_stream, restatement_stream
+from starcube.streaming.corrections import FILE_PARTS, new_lines_stream, restatement_stream
 from starcube.streaming.deliveries import read_deliveries
 from test_loading import export, scan
 
@@ -100,6 +100,21 @@ def test_a_repeated_line_is_passed_on_again_only_after_the_span(spark, scratch):
     assert sorted(r.line_id for r in wh.read("new_lines").collect()) == [1, 5, 7, 8]
 
 
+def test_lines_of_many_regions_are_remembered_in_few_groups(spark, scratch):
+    # Made up for the test: one line for each of 60 regions, in two files, of which the first is delivered again.
+    regions = spark.range(60).select("id", F.concat(F.lit("Region "), "id").alias("region"))
+    line = export(spark).limit(1).drop("region", "source_file").crossJoin(regions)
+    files = spark.createDataFrame([(0, "a.csv"), (100, "b.csv"), (200, "a.csv")], "start bigint, source_file string")
+    lines = line.crossJoin(files).withColumn("line_id", F.col("start") + F.col("id")).drop("start", "id")
+    lines.write.parquet(f"{scratch}/few-groups")
+    wh = create_warehouse(spark, "wh_few_groups")
+    query = new_lines_stream(read_deliveries(spark, f"{scratch}/few-groups", 100, lines.schema), wh, f"{scratch}/few-groups-cp")
+    query.awaitTermination()
+    assert query.exception() is None
+    assert sorted(r.line_id for r in wh.read("new_lines").collect()) == [*range(60), *range(100, 160)]
+    assert 0 < max(p.stateOperators[0].numRowsTotal for p in query.recentProgress) <= 2 * FILE_PARTS
+
+
 def test_restated_rows_stand_beside_their_first_delivery(spark, scratch):
     day = lambda n: dt.datetime(2017, 1, 10) + dt.timedelta(days=n)
     weekly = lambda volume, n, city="c": scan("2017-01-08", "r", city, "organic", "1.5", volume, day(n))
