@@ -76,3 +76,27 @@ def test_every_csv_file_is_read_by_its_own_header(spark, scratch):
         fh.write(f"{head.replace(',region', '')}\n{first}")
     with pytest.raises(ValueError, match="region"):
         read_scan_csv(spark, folder)
+
+
+def test_only_csv_files_with_line_breaks_are_read_whole(spark, scratch):
+    import os
+
+    # Made-up rows with quotes and commas; those of the last file hold line breaks too.
+    folder = f"{scratch}/csv-parts"
+    os.makedirs(folder)
+    head, first = CSV_TEXT.splitlines()[:2]
+    cities = {"a": [f'{i}, ""Old""' for i in range(40)], "b": [f'{i}, ""Old""\n{i}' for i in range(40)], "c": ['x\ry"",""z']}
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    try:
+        parts = {}
+        for name, end in ("a", "\r\n"), ("b", "\n"), ("c", "\n"):
+            os.makedirs(f"{folder}/{name}")
+            with open(f"{folder}/{name}/{name}.csv", "w", encoding="utf-8", newline="") as fh:
+                fh.write(end.join([f"{head},city", *(f'{first},"{city}"' for city in cities[name])]))
+            rows = read_scan_csv(spark, f"{folder}/{name}")
+            parts[name] = rows.rdd.getNumPartitions()
+            assert sorted(r["city"] for r in rows.collect()) == sorted(city.replace('""', '"') for city in cities[name])
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert parts["a"] > 5 and parts["b"] == parts["c"] == 1
